@@ -1,0 +1,32 @@
+-- Counted quote rows: readable local time, NaN prices as NULL, identical rows once,
+-- only the latest delivery per symbol, source and local time.
+WITH trimmed AS (
+    SELECT *, regexp_replace(ts, '^\s+|\s+$', '', 'g') AS t FROM quotes
+), parts AS (
+    SELECT *,
+        regexp_extract(t, '^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?(?:([+-])(\d{2}):(\d{2}))?$',
+                       ['y', 'mo', 'd', 'h', 'mi', 's', 'sg', 'oh', 'om']) AS m,
+        regexp_full_match(t, '(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?(?:([+-])(\d{2}):(\d{2}))?') AS ok
+    FROM trimmed
+), parsed AS (
+    SELECT *,
+        CASE WHEN ok AND coalesce(nullif(m.s, ''), '00')::INT < 60 THEN
+            try_strptime(m.y || '-' || m.mo || '-' || m.d || ' ' || coalesce(nullif(m.h, ''), '00') || ':'
+                         || coalesce(nullif(m.mi, ''), '00') || ':' || coalesce(nullif(m.s, ''), '00'),
+                         '%Y-%m-%d %H:%M:%S')
+        END AS local_ts
+    FROM parts
+), normalized AS (
+    SELECT DISTINCT symbol, source, local_ts, CAST(local_ts AS DATE) AS local_date,
+        CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+        CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+        CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+        CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+        CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+        CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume,
+        dividends, stock_splits, received_at
+    FROM parsed WHERE local_ts IS NOT NULL
+)
+SELECT * EXCLUDE (latest) FROM (
+    SELECT *, max(received_at) OVER (PARTITION BY symbol, source, local_ts) AS latest FROM normalized
+) WHERE received_at = latest

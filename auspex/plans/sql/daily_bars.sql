@@ -1,0 +1,34 @@
+-- Gap-free filled daily bars from counted quote rows (view counted_quotes).
+WITH resolved AS (
+    SELECT c.* REPLACE (CASE WHEN f.has_close THEN c.close ELSE c.adj_close END AS close)
+    FROM counted_quotes c
+    JOIN (SELECT symbol, source, count(close) > 0 AS has_close FROM counted_quotes GROUP BY ALL) f
+      USING (symbol, source)
+), daily AS (
+    SELECT symbol, local_date AS date, avg(open) AS open, avg(high) AS high, avg(low) AS low,
+           avg(close) AS close, avg(volume) AS volume, count(*) AS n_rows
+    FROM resolved GROUP BY ALL
+), span AS (
+    SELECT symbol, min(date) AS first_date, max(date) AS last_date FROM daily GROUP BY ALL
+), grid AS (
+    SELECT symbol, CAST(g.d AS DATE) AS date
+    FROM span, LATERAL (SELECT unnest(generate_series(first_date, last_date, INTERVAL 1 DAY)) AS d) g
+), joined AS (
+    SELECT g.symbol, g.date, d.open, d.high, d.low, d.close, d.volume
+    FROM grid g LEFT JOIN daily d USING (symbol, date)
+), ffilled AS (
+    SELECT symbol, date,
+        last_value(open IGNORE NULLS) OVER w AS open, last_value(high IGNORE NULLS) OVER w AS high,
+        last_value(low IGNORE NULLS) OVER w AS low, last_value(close IGNORE NULLS) OVER w AS close,
+        last_value(volume IGNORE NULLS) OVER w AS volume
+    FROM joined
+    WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, date,
+    coalesce(open, first_value(open IGNORE NULLS) OVER w) AS open,
+    coalesce(high, first_value(high IGNORE NULLS) OVER w) AS high,
+    coalesce(low, first_value(low IGNORE NULLS) OVER w) AS low,
+    coalesce(close, first_value(close IGNORE NULLS) OVER w) AS close,
+    coalesce(volume, first_value(volume IGNORE NULLS) OVER w) AS volume
+FROM ffilled
+WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
