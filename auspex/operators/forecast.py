@@ -253,3 +253,34 @@ def forecast_summary(
         change.alias("change_pct"),
         F.when(change > 0, F.lit("up")).when(change.isNotNull(), F.lit("down")).alias("direction"),
     )
+
+
+def history_with_forecast(
+    bars: DataFrame,
+    chosen: DataFrame,
+    fx_bars: DataFrame,
+    unit: str = units.USD_OUNCE,
+    n: int = 90,
+) -> DataFrame:
+    """Each symbol's last ``n`` actual closes and its chosen forecast on one time axis in
+    one unit, tagged ``actual`` or ``forecast``. A date may appear in both parts."""
+    unit = units.canonical_unit(unit)
+    actual = tail_rows(bars, n).select(
+        "symbol",
+        "date",
+        F.lit("actual").alias("kind"),
+        F.col("close").alias("_v"),
+        F.lit(None).cast("string").alias("model"),
+    )
+    ahead = chosen.select(
+        "symbol", "date", F.lit("forecast").alias("kind"), F.col("value").alias("_v"), "model"
+    )
+    rated = fx.with_usd_try_rate(actual.unionByName(ahead), fx_bars)
+    return rated.select(
+        "symbol",
+        "date",
+        "kind",
+        units.in_unit(F.col("_v"), unit, F.col("rate")).alias("value"),
+        F.lit(unit).alias("unit"),
+        "model",
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from auspex.functions import units
 from auspex.operators import fx
 from auspex.operators.forecast import MAX_HORIZON, MIN_HORIZON, line_anchors
+from auspex.sources import storage
 
 MAX_ORDER = 5
 MAX_DIFFERENCING = 2
@@ -95,3 +96,49 @@ def request_linear_forecasts(
         "unit",
         units.in_unit_column(value, F.col("unit"), F.col("rate")).alias("value"),
     )
+
+
+def serve_forecast_requests(valid: DataFrame, bars: DataFrame, fx_bars: DataFrame) -> DataFrame:
+    """Answer every valid request with its own orders, horizon, start date and unit.
+
+    Each distinct (symbol, p, d, q) is fitted once with the full fallback chain (ARIMA,
+    seasonal, straight line) up to the longest horizon asked for it; requests then take
+    their own steps, dates and unit. ``model`` records the model actually used and
+    ``refreshed`` whether the request asked for freshly rebuilt data (bars are always
+    rebuilt from the landed quotes when this job runs)."""
+    from auspex.operators import models
+
+    specs = valid.groupBy("symbol", "p", "d", "q").agg(F.max("horizon_days").alias("_h"))
+    # The fits are the expensive part: materialise them once in the shared checkpoint
+    # folder so the join below, retries and lost executors never refit.
+    storage.checkpoint_dir(valid.sparkSession)
+    paths = models.forecasts_by_spec(bars, specs).checkpoint(eager=True)
+    cond = (
+        (valid["symbol"] == paths["symbol"])
+        & (valid["p"] == paths["p"])
+        & valid["d"].eqNullSafe(paths["d"])
+        & (valid["q"] == paths["q"])
+        & (paths["step"] <= valid["horizon_days"])
+    )
+    joined = valid.join(paths, cond, "inner").select(
+        valid["request_id"],
+        valid["symbol"],
+        valid["unit"],
+        valid["start_date"],
+        valid["refresh"],
+        paths["step"],
+        paths["value"],
+        paths["model"],
+        paths["last_date"],
+    )
+    rated = fx.with_usd_try_rate(joined, fx_bars)
+    return rated.select(
+        "request_id",
+        "symbol",
+        F.col("step").cast("int").alias("step"),
+        _request_date().alias("date"),
+        "unit",
+        units.in_unit_column(F.col("value"), F.col("unit"), F.col("rate")).alias("value"),
+        "model",
+        F.coalesce(F.col("refresh"), F.lit(False)).alias("refreshed"),
+    )

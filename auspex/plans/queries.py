@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auspex.functions import units
-from auspex.operators import daily, forecast, fx, indicators, quotes, reports, requests
+from auspex.operators import (
+    daily,
+    forecast,
+    fx,
+    indicators,
+    models,
+    quotes,
+    reports,
+    requests,
+    stationarity,
+)
 from auspex.sources import landed
 
 
@@ -269,3 +279,87 @@ def request_linear_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_linear_forecasts(
         valid, bars_of(spark, data_dir), fx_bars_of(spark, data_dir)
     )
+
+
+def serve_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = requests.valid_requests(
+        landed.read_forecast_requests(spark, data_dir), landed.read_instruments(spark, data_dir)
+    )
+    return requests.serve_forecast_requests(
+        valid, bars_of(spark, data_dir), fx_bars_of(spark, data_dir)
+    )
+
+
+# ---- model inputs and stationarity -------------------------------------------------------------------
+
+
+def positive_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stationarity.positive_shift(bars_of(spark, data_dir))
+
+
+def log_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stationarity.log_prices(bars_of(spark, data_dir))
+
+
+def series_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stationarity.series_eligibility(bars_of(spark, data_dir))
+
+
+def adf_test(spark: SparkSession, data_dir: str, series: str = "levels") -> DataFrame:
+    return stationarity.adf_test(log_prices(spark, data_dir), series)
+
+
+def make_stationary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stationarity.make_stationary(log_prices(spark, data_dir))
+
+
+# ---- fitted models ---------------------------------------------------------------------------------------
+
+
+def arima_fit(spark: SparkSession, data_dir: str, p: int = 1, d: int | None = None, q: int = 1) -> DataFrame:
+    return models.arima_fit(bars_of(spark, data_dir), p, d, q)
+
+
+def arima_forecast(
+    spark: SparkSession, data_dir: str, h: int = forecast.DEFAULT_HORIZON, start_date=None
+) -> DataFrame:
+    return models.arima_forecast(arima_fit(spark, data_dir), h, start_date)
+
+
+def arima_fixed_order(
+    spark: SparkSession, data_dir: str, p: int = 1, d: int = 1, q: int = 1,
+    h: int = forecast.DEFAULT_HORIZON,
+) -> DataFrame:
+    return models.arima_fixed_order(bars_of(spark, data_dir), p, d, q, h)
+
+
+def seasonal_forecast(
+    spark: SparkSession, data_dir: str, h: int = forecast.DEFAULT_HORIZON, start_date=None
+) -> DataFrame:
+    return models.seasonal_forecast(bars_of(spark, data_dir), h, start_date)
+
+
+def forecast_with_fallback(
+    spark: SparkSession, data_dir: str, h: int = forecast.DEFAULT_HORIZON, start_date=None
+) -> DataFrame:
+    return models.forecast_with_fallback(bars_of(spark, data_dir), h, start_date=start_date)
+
+
+def forecast_summary(
+    spark: SparkSession, data_dir: str, h: int = forecast.DEFAULT_HORIZON, unit: str = units.USD_OUNCE
+) -> DataFrame:
+    bars = bars_of(spark, data_dir)
+    chosen = models.forecast_with_fallback(bars, h)
+    return forecast.forecast_summary(chosen, bars, fx_bars_of(spark, data_dir), unit)
+
+
+def history_with_forecast(
+    spark: SparkSession, data_dir: str, h: int = forecast.DEFAULT_HORIZON, unit: str = units.USD_OUNCE
+) -> DataFrame:
+    bars = bars_of(spark, data_dir)
+    chosen = models.forecast_with_fallback(bars, h)
+    return forecast.history_with_forecast(bars, chosen, fx_bars_of(spark, data_dir), unit)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, h: int = forecast.DEFAULT_HORIZON) -> DataFrame:
+    return models.forecast_backtest(bars_of(spark, data_dir), h)

@@ -51,3 +51,19 @@ def ship_for(df: DataFrame) -> DataFrame:
     """Ship the package to the workers of ``df``'s session and return ``df`` unchanged."""
     ship_package(df.sparkSession)
     return df
+
+
+def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` over the cluster's full parallelism before a
+    compute-heavy grouped pandas step.
+
+    Model fitting is heavy in CPU but light in bytes, so adaptive execution would
+    otherwise coalesce its small shuffle into a few partitions and fit many series one
+    after another in a single task. An explicit partition count is kept as asked, and the
+    grouped step reuses this partitioning without another shuffle."""
+    spark = df.sparkSession
+    parts = max(
+        spark.sparkContext.defaultParallelism,
+        int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+    )
+    return ship_for(df).repartition(parts, *keys)
