@@ -36,7 +36,7 @@ def canonical_unit(unit: str | None) -> str:
 def unit_column(text: Column) -> Column:
     """Canonical unit of user text: trimmed, case-insensitive; NULL text means dollars per
     ounce and unknown text gives NULL."""
-    cleaned = F.lower(F.trim(text))
+    cleaned = F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
     out = F.when(text.isNull(), F.lit(USD_OUNCE))
     for known in UNITS:
         out = out.when(cleaned == known.lower(), F.lit(known))
