@@ -11,7 +11,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from auspex.operators import daily, fx, quotes
 from auspex.sources import landed, schemas, storage
@@ -85,8 +93,22 @@ def on_time_daily(landed_quotes: DataFrame) -> DataFrame:
 # ---- jobs ----------------------------------------------------------------------------------------
 
 BARS_OUT = schemas.BARS
-def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+_TYPES = {
+    "string": StringType(),
+    "long": LongType(),
+    "double": DoubleType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def _schema(spec: str) -> StructType:
+    """Schema from ``"name type, name type"`` with the simple types used here."""
+    fields = []
+    for part in spec.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, _TYPES[kind]))
+    return StructType(fields)
 
 
 LATEST_PRICE_OUT = _schema("symbol string, local_ts timestamp_ntz, close double, n_sources long")
