@@ -25,9 +25,17 @@ REASON_FORMAT = "bad_format"
 REASON_CALENDAR = "bad_calendar"
 
 
+# The white-space characters trimmed from landed text: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_space(text: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (spaces, tabs, line breaks).
+
+    A character-set trim rather than a regular expression: parsing repeats it in several
+    places of one expression, and it must stay small enough for generated code."""
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def _field(text: Column, pos: int, length: int) -> Column:

@@ -3,8 +3,7 @@
 Reports apply one rate to a whole history: the latest daily close of the currency pair.
 This is deliberately not an as-of conversion. The latest-rate table has one row per
 currency pair, a size bounded by the number of currencies rather than by the data, so it
-is broadcast; the single dollar-lira rate is joined on a constant key as a one-row
-broadcast.
+is broadcast; the single dollar-lira rate is a scalar subquery evaluated once.
 """
 
 from __future__ import annotations
@@ -25,22 +24,26 @@ def latest_fx_rate(fx_bars: DataFrame) -> DataFrame:
 
 
 def usd_try_rate(fx_bars: DataFrame, default: float = units.DEFAULT_USDTRY_RATE) -> DataFrame:
-    """One row: ``_rate_key``, the dollar-lira ``rate`` (default when missing) and
-    ``rate_defaulted``. Always exactly one row, even for an empty rates table."""
+    """One row: the dollar-lira ``rate`` (default when missing) and ``rate_defaulted``.
+    Always exactly one row, even for an empty rates table."""
     latest = latest_fx_rate(fx_bars.where(F.col("pair") == USDTRY)).agg(
         F.max("rate").alias("_r")
     )
     return latest.select(
-        F.lit(1).alias("_rate_key"),
         F.coalesce(F.col("_r"), F.lit(default)).alias("rate"),
         F.col("_r").isNull().alias("rate_defaulted"),
     )
 
 
 def with_usd_try_rate(df: DataFrame, fx_bars: DataFrame) -> DataFrame:
-    """Attach ``rate`` and ``rate_defaulted`` (the single dollar-lira rate) to every row."""
-    rate = F.broadcast(usd_try_rate(fx_bars))
-    return df.withColumn("_rate_key", F.lit(1)).join(rate, "_rate_key", "left").drop("_rate_key")
+    """Attach ``rate`` and ``rate_defaulted`` (the single dollar-lira rate) to every row.
+
+    The rate is a scalar subquery: computed once from the rates table and applied to all
+    rows as a value, with no join."""
+    rate = usd_try_rate(fx_bars).select(F.struct("rate", "rate_defaulted")).scalar()
+    return df.withColumn("_rate", rate).select(
+        "*", F.col("_rate.rate").alias("rate"), F.col("_rate.rate_defaulted").alias("rate_defaulted")
+    ).drop("_rate")
 
 
 def ounce_to_gram(bars: DataFrame) -> DataFrame:

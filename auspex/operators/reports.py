@@ -167,7 +167,7 @@ def market_snapshot(
 
     The last ``n`` bars give the last price, daily change and volatility; the last ``m``
     give support, resistance and pivot; the trend uses the full unconverted history. One
-    numbering pass and one aggregate; the dollar-lira rate joins as a one-row broadcast.
+    numbering pass and one aggregate; the dollar-lira rate is a scalar subquery.
     """
     unit = units.canonical_unit(unit)
     keep = max(n, m, max(TREND_SIZES))
@@ -281,26 +281,19 @@ def format_report(snapshot: DataFrame, unit: str = units.USD_OUNCE) -> DataFrame
 
 def freshness_report(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per symbol: last date and close, bar count, days behind the freshest symbol, and
-    master data. The overall latest date is a one-row aggregate joined as a broadcast."""
+    master data. The overall latest date is a scalar subquery, computed once."""
     obs = latest_observation(bars)
-    freshest = F.broadcast(
-        obs.agg(F.max("last_date").alias("_freshest")).withColumn("_k", F.lit(1))
-    )
+    freshest = obs.agg(F.max("last_date")).scalar()
     master = instruments.select("symbol", "name", "asset_class", "currency")
-    return (
-        obs.withColumn("_k", F.lit(1))
-        .join(freshest, "_k", "left")
-        .join(master, "symbol", "left")
-        .select(
-            "symbol",
-            "last_date",
-            "last_close",
-            "n_bars",
-            F.datediff("_freshest", "last_date").alias("days_behind"),
-            "name",
-            "asset_class",
-            "currency",
-        )
+    return obs.join(master, "symbol", "left").select(
+        "symbol",
+        "last_date",
+        "last_close",
+        "n_bars",
+        F.datediff(freshest, F.col("last_date")).alias("days_behind"),
+        "name",
+        "asset_class",
+        "currency",
     )
 
 
