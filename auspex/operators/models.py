@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 from auspex.operators import estimators
 from auspex.operators.forecast import DEFAULT_HORIZON, LINE_BARS, LINE_DIVISOR, check_horizon
 from auspex.operators.stationarity import MIN_MODEL_POINTS
-from auspex.session import ship_for, spread_groups
+from auspex.session import apply_per_group, ship_for
 
 DEFAULT_ORDER = (1, None, 1)
 
@@ -234,8 +234,8 @@ def _models_group(p: int, d: int | None, q: int, log: bool):
 
 def arima_fit(bars: DataFrame, p: int = 1, d: int | None = None, q: int = 1, log: bool = True) -> DataFrame:
     """The models table: ARIMA(p, d, q) per symbol, ``d`` by ADF unless given."""
-    df = spread_groups(bars.select("symbol", "date", "close"), "symbol")
-    return df.groupBy("symbol").applyInPandas(_models_group(p, d, q, log), MODELS_SCHEMA)
+    series = bars.select("symbol", "date", "close")
+    return apply_per_group(series, ["symbol"], _models_group(p, d, q, log), MODELS_SCHEMA)
 
 
 def arima_forecast(models: DataFrame, h: int = DEFAULT_HORIZON, start_date=None) -> DataFrame:
@@ -301,9 +301,9 @@ def seasonal_forecast(bars: DataFrame, h: int = DEFAULT_HORIZON, start_date=None
     """Trend plus yearly and weekly seasonality on shifted closes, per symbol with at
     least ten bars; negative values become the last close."""
     check_horizon(h)
-    df = spread_groups(bars.select("symbol", "date", "close"), "symbol")
-    return df.groupBy("symbol").applyInPandas(
-        _forecast_group("seasonal", 0, None, 0, h, start_date), FORECAST_SCHEMA
+    series = bars.select("symbol", "date", "close")
+    return apply_per_group(
+        series, ["symbol"], _forecast_group("seasonal", 0, None, 0, h, start_date), FORECAST_SCHEMA
     )
 
 
@@ -317,9 +317,9 @@ def forecast_with_fallback(
     per series in a single grouped pass (each model is fitted at most once)."""
     check_horizon(h)
     p, d, q = order
-    df = spread_groups(bars.select("symbol", "date", "close"), "symbol")
-    return df.groupBy("symbol").applyInPandas(
-        _forecast_group("fallback", p, d, q, h, start_date), FORECAST_SCHEMA
+    series = bars.select("symbol", "date", "close")
+    return apply_per_group(
+        series, ["symbol"], _forecast_group("fallback", p, d, q, h, start_date), FORECAST_SCHEMA
     )
 
 
@@ -382,8 +382,8 @@ def forecasts_by_spec(bars: DataFrame, specs: DataFrame) -> DataFrame:
         "_fit_d", F.coalesce(F.col("d"), F.col("_adf_d"))
     )
     series = bars.select("symbol", "date", "close")
-    joined = spread_groups(series.join(resolved, "symbol", "inner"), "symbol", "p", "d", "q")
-    return joined.groupBy("symbol", "p", "d", "q").applyInPandas(_spec_group, SPEC_FORECAST_SCHEMA)
+    joined = series.join(resolved, "symbol", "inner")
+    return apply_per_group(joined, ["symbol", "p", "d", "q"], _spec_group, SPEC_FORECAST_SCHEMA)
 
 
 def forecast_backtest(bars: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
@@ -406,3 +406,14 @@ def forecast_backtest(bars: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
         F.first("n_train").cast("long").alias("n_train"),
         *_errors(F.col("value"), F.col("_actual")),
     )
+
+
+def forecast_accuracy_by_model(backtest: DataFrame) -> DataFrame:
+    """Backtest accuracy summed up per model actually used: how many instruments fell to
+    each model and their mean errors."""
+    return backtest.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n_symbols"),
+        F.avg("mae").alias("mean_mae"),
+        F.avg("bias").alias("mean_bias"),
+        F.avg("mape").alias("mean_mape"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auspex.operators import estimators
-from auspex.session import spread_groups
+from auspex.session import apply_per_group
 
 MIN_MODEL_POINTS = 10
 
@@ -74,8 +74,8 @@ def adf_test(log_series: DataFrame, series: str = "levels") -> DataFrame:
     first differences (``diff1``)."""
     if series not in ("levels", "diff1"):
         raise ValueError("series must be 'levels' or 'diff1'")
-    df = spread_groups(log_series.select("symbol", "date", "log_close"), "symbol")
-    return df.groupBy("symbol").applyInPandas(_adf_group(series), ADF_SCHEMA)
+    df = log_series.select("symbol", "date", "log_close")
+    return apply_per_group(df, ["symbol"], _adf_group(series), ADF_SCHEMA)
 
 
 STATIONARITY_SCHEMA = (
@@ -93,5 +93,5 @@ def _stationarity_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def make_stationary(log_series: DataFrame) -> DataFrame:
     """Differencing order per symbol from ADF on levels and, if needed, differences."""
-    df = spread_groups(log_series.select("symbol", "date", "log_close"), "symbol")
-    return df.groupBy("symbol").applyInPandas(_stationarity_group, STATIONARITY_SCHEMA)
+    df = log_series.select("symbol", "date", "log_close")
+    return apply_per_group(df, ["symbol"], _stationarity_group, STATIONARITY_SCHEMA)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auspex.functions import units
 from auspex.operators import daily, quotes, reports
@@ -70,3 +71,34 @@ def daily_analysis_refresh(
     report_path = table_location(spark, data_dir, "market_report")
     tables.write_table(reports.market_snapshot(bars, fx_bars, unit), report_path, ("symbol",))
     return spark.read.parquet(report_path)
+
+
+def forecast_export(
+    spark: SparkSession,
+    data_dir: str,
+    unit: str = units.USD_OUNCE,
+    h: int = 30,
+    location: str | None = None,
+) -> DataFrame:
+    """Write the chosen forecasts (ARIMA, else seasonal, else line) as a dated table of
+    predicted prices in ``unit``, sorted by instrument and date, and read it back."""
+    from auspex.operators import fx, models
+
+    unit = units.canonical_unit(unit)
+    location = location or table_location(spark, data_dir, "forecast_export")
+    bars = daily.daily_bars(landed.read_quotes(spark, data_dir))
+    fx_bars = daily.fx_daily_bars(landed.read_fx_quotes(spark, data_dir))
+    # Fits run once: materialise them in the shared checkpoint folder before the global
+    # sort, whose range sampling would otherwise evaluate the fits a second time.
+    storage.checkpoint_dir(spark)
+    fitted = models.forecast_with_fallback(bars, h).checkpoint(eager=True)
+    chosen = fx.with_usd_try_rate(fitted, fx_bars)
+    table = chosen.select(
+        "symbol",
+        "date",
+        units.in_unit(F.col("value"), unit, F.col("rate")).alias("value"),
+        F.lit(unit).alias("unit"),
+        "model",
+    )
+    tables.write_table(table.orderBy("symbol", "date"), location)
+    return spark.read.parquet(location)

@@ -363,3 +363,16 @@ def history_with_forecast(
 
 def forecast_backtest(spark: SparkSession, data_dir: str, h: int = forecast.DEFAULT_HORIZON) -> DataFrame:
     return models.forecast_backtest(bars_of(spark, data_dir), h)
+
+
+def forecast_accuracy_by_model(
+    spark: SparkSession, data_dir: str, h: int = forecast.DEFAULT_HORIZON
+) -> DataFrame:
+    return models.forecast_accuracy_by_model(forecast_backtest(spark, data_dir, h))
+
+
+def quarantined_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed quote rows whose timestamp text is unreadable, with the reason."""
+    return quotes.unreadable_rows(landed.read_quotes(spark, data_dir)).select(
+        "symbol", "source", "ts", "received_at", "reason"
+    )

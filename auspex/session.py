@@ -13,6 +13,7 @@ import threading
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _lock = threading.Lock()
 _shipped: set[str] = set()
@@ -53,17 +54,27 @@ def ship_for(df: DataFrame) -> DataFrame:
     return df
 
 
-def spread_groups(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` over the cluster's full parallelism before a
-    compute-heavy grouped pandas step.
+SLOT = "_slot"
+
+
+def apply_per_group(df: DataFrame, keys: list[str], fn, schema) -> DataFrame:
+    """``groupBy(keys).applyInPandas(fn, schema)`` for compute-heavy groups, spread over
+    the cluster's full parallelism.
 
     Model fitting is heavy in CPU but light in bytes, so adaptive execution would
-    otherwise coalesce its small shuffle into a few partitions and fit many series one
-    after another in a single task. An explicit partition count is kept as asked, and the
-    grouped step reuses this partitioning without another shuffle."""
+    coalesce its small shuffle into a few partitions and fit many series one after another
+    in one task. Rows are therefore placed by a slot derived from the group keys with an
+    explicit partition count, which adaptive execution keeps as asked and which is never
+    mistaken for an existing partitioning. Grouping by the keys plus their slot forms the
+    same groups and needs no further shuffle; the slot column reaches ``fn`` and is
+    ignored there."""
     spark = df.sparkSession
+    # A few long series can dominate; several slots per core balance the load.
     parts = max(
-        spark.sparkContext.defaultParallelism,
+        4 * spark.sparkContext.defaultParallelism,
         int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
     )
-    return ship_for(df).repartition(parts, *keys)
+    slotted = ship_for(df).withColumn(
+        SLOT, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(parts))
+    )
+    return slotted.repartition(parts, SLOT).groupBy(*keys, SLOT).applyInPandas(fn, schema)
