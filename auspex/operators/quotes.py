@@ -233,3 +233,15 @@ def quote_validation_report(quotes: DataFrame) -> DataFrame:
         ).alias("high_below_low"),
         rows_where(readable & (F.col("received_at") >= late_limit)).alias("late"),
     )
+
+
+def remerge_curated(curated: DataFrame) -> DataFrame:
+    """Re-apply the merge rule to rows already in curated form (local time instead of the
+    landed text): identical rows once, latest delivery per symbol, source and local time."""
+    bar_key = Window.partitionBy("symbol", "source", "local_ts")
+    return (
+        curated.distinct()
+        .withColumn("_latest", F.max("received_at").over(bar_key))
+        .where(F.col("received_at") == F.col("_latest"))
+        .drop("_latest")
+    )

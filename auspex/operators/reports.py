@@ -169,13 +169,35 @@ def market_snapshot(
     give support, resistance and pivot; the trend uses the full unconverted history. One
     numbering pass and one aggregate; the dollar-lira rate is a scalar subquery.
     """
-    unit = units.canonical_unit(unit)
+    return snapshot_in_units(bars, fx_bars, [units.canonical_unit(unit)], n, m)
+
+
+def snapshot_all_units(bars: DataFrame, fx_bars: DataFrame) -> DataFrame:
+    """The analysis report in all three display units, one row per symbol and unit."""
+    return snapshot_in_units(bars, fx_bars, list(units.UNITS))
+
+
+def snapshot_in_units(
+    bars: DataFrame,
+    fx_bars: DataFrame,
+    unit_list: list[str],
+    n: int = ANALYSIS_BARS,
+    m: int = LEVEL_BARS,
+) -> DataFrame:
+    """The analysis report for each symbol in each unit of ``unit_list``, from one pass:
+    the bars are numbered once, then each kept bar is priced in every unit and the
+    report is aggregated per symbol and unit on the same partitioning."""
     keep = max(n, m, max(TREND_SIZES))
     nb = fx.with_usd_try_rate(numbered(bars).where(in_last(keep)), fx_bars)
-    price = units.in_unit(F.col("close"), unit, F.col("rate"))
-    prev_price = F.lag(price).over(series_window())
+    if len(unit_list) == 1:
+        nb = nb.withColumn("unit", F.lit(unit_list[0]))
+    else:
+        nb = nb.withColumn("unit", F.explode(F.array(*[F.lit(u) for u in unit_list])))
+    price = units.in_unit_column(F.col("close"), F.col("unit"), F.col("rate"))
+    prev_price = F.lag(price).over(Window.partitionBy("symbol", "unit").orderBy("date"))
     staged = nb.select(
         "symbol",
+        "unit",
         "date",
         "close",
         "_rn",
@@ -188,7 +210,7 @@ def market_snapshot(
     )
     is_last = F.col("_rn") == F.col("_n")
     level = F.when(in_last(m), F.col("_price"))
-    out = staged.groupBy("symbol").agg(
+    out = staged.groupBy("symbol", "unit").agg(
         F.max("date").alias("last_date"),
         F.max(F.when(is_last, F.col("_price"))).alias("last_price"),
         F.max("_prev_price").alias("_previous"),
@@ -202,7 +224,7 @@ def market_snapshot(
     pivot = (F.col("resistance") + F.col("support") + F.col("last_price")) / 3.0
     return out.select(
         "symbol",
-        F.lit(unit).alias("unit"),
+        "unit",
         "last_date",
         "last_price",
         pct_diff(F.col("last_price"), F.col("_previous")).alias("change_pct"),
@@ -211,20 +233,11 @@ def market_snapshot(
         pivot.alias("pivot"),
         "resistance",
         trend_label(F.col("ma20"), F.col("ma50"), F.col("ma200")).alias("trend"),
-        (F.col("_rate") if unit == units.TRY_GRAM else F.lit(None).cast("double")).alias("rate"),
+        F.when(F.col("unit") == F.lit(units.TRY_GRAM), F.col("_rate")).alias("rate"),
         "rate_defaulted",
     )
 
 
-def snapshot_all_units(bars: DataFrame, fx_bars: DataFrame) -> DataFrame:
-    """The analysis report in all three display units, one row per symbol and unit."""
-    out = None
-    for unit in units.UNITS:
-        part = market_snapshot(bars, fx_bars, unit)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def analysis_window(
     bars: DataFrame, fx_bars: DataFrame, unit: str = units.USD_OUNCE, n: int = ANALYSIS_BARS
 ) -> DataFrame:

@@ -143,6 +143,21 @@ SELECT symbol, source, local_ts, close FROM (
     FROM quotes_counted c JOIN feeds f USING (symbol, source)
 ) WHERE close IS NOT NULL"""
 
+CLEAN_BARS_SQL = "WITH " + QUOTE_CTES + """,
+feeds AS (SELECT symbol, source, count(close) > 0 AS has_close FROM quotes_counted GROUP BY ALL),
+resolved AS (
+    SELECT c.* REPLACE (CASE WHEN f.has_close THEN c.close ELSE c.adj_close END AS close)
+    FROM quotes_counted c JOIN feeds f USING (symbol, source)
+)
+SELECT symbol, source, local_ts,
+    last_value(open IGNORE NULLS) OVER w AS open, last_value(high IGNORE NULLS) OVER w AS high,
+    last_value(low IGNORE NULLS) OVER w AS low, last_value(close IGNORE NULLS) OVER w AS close,
+    last_value(volume IGNORE NULLS) OVER w AS volume
+FROM resolved
+WINDOW w AS (PARTITION BY symbol ORDER BY local_ts, source, received_at, close NULLS FIRST, open NULLS FIRST,
+             high NULLS FIRST, low NULLS FIRST, volume NULLS FIRST
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 SERIES_COVERAGE_SQL = "WITH " + BARS_CTES + """,
 raw AS (SELECT symbol, count(*) AS raw_rows FROM quotes GROUP BY ALL),
 runs AS (
@@ -497,6 +512,7 @@ BY_NAME = {
     "resolve_close": RESOLVE_CLOSE_SQL,
     "merge_quote_revisions": MERGE_QUOTE_REVISIONS_SQL,
     "drop_missing": DROP_MISSING_SQL,
+    "clean_bars": CLEAN_BARS_SQL,
     "quote_validation_report": QUOTE_VALIDATION_REPORT_SQL,
     "resample_daily": RESAMPLE_DAILY_SQL,
     "forward_fill": FORWARD_FILL_SQL,

@@ -296,3 +296,20 @@ def test_summary_direction(spark):
     line = forecast.linear_forecast(flat, 7)
     row = forecast.forecast_summary(line, flat, fx_df(spark, [30.0])).where("symbol = 'AAA'").collect()[0]
     assert row["change_pct"] == 0.0 and row["direction"] == "down"
+
+
+def test_snapshot_units_agree(spark):
+    closes = [100.0 + (i % 7) * 3.0 - i * 0.1 for i in range(240)]
+    bars = bars_df(spark, closes)
+    rates = fx_df(spark, [31.5, 32.25])
+    rows = {(r["symbol"], r["unit"]): r for r in reports.snapshot_all_units(bars, rates).collect()}
+    ons, gram, lira = rows[("AAA", "USD/Ons")], rows[("AAA", "USD/Gram")], rows[("AAA", "TL/Gram")]
+    for money in ("last_price", "support", "pivot", "resistance"):
+        assert close_to(gram[money], ons[money] / 31.1035)
+        assert close_to(lira[money], gram[money] * 32.25)
+    for same in ("change_pct", "volatility_pct", "last_date", "trend"):
+        assert ons[same] == gram[same] or close_to(ons[same], gram[same])
+        assert ons[same] == lira[same] or close_to(ons[same], lira[same])
+    assert lira["rate"] == 32.25 and ons["rate"] is None and not lira["rate_defaulted"]
+    single = reports.market_snapshot(bars, rates, "TL/Gram").where("symbol = 'AAA'").collect()[0]
+    assert close_to(single["last_price"], lira["last_price"])

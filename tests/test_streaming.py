@@ -64,3 +64,17 @@ def test_stream_fx_latest_rate_equals_batch(spark, small_dir, landing):
     got = streams.stream_fx_latest_rate(spark, landing, buckets=2).collect()
     expected = fx.latest_fx_rate(daily.fx_daily_bars(landed.read_fx_quotes(spark, small_dir))).collect()
     assert not differences(got, expected)
+
+
+def test_curated_merge_is_order_and_batch_insensitive(spark, small_dir):
+    from auspex.plans import jobs
+
+    raw = landed.read_quotes(spark, small_dir)
+    whole = quotes.merge_quote_revisions(raw).collect()
+    location = tempfile.mkdtemp(prefix="auspex-curated-")
+    first, second = raw.randomSplit([0.5, 0.5], seed=11)
+    jobs.merge_into_curated(spark, second, location)
+    merged = jobs.merge_into_curated(spark, first, location).collect()
+    assert not differences(merged, whole)
+    again = jobs.merge_into_curated(spark, raw, location).collect()
+    assert not differences(again, whole)
