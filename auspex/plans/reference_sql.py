@@ -458,27 +458,48 @@ SELECT coalesce(m.symbol, q.symbol) AS symbol, m.symbol IS NOT NULL AS in_master
        coalesce(q.raw_rows, 0) AS raw_rows, m.name_status
 FROM m FULL OUTER JOIN q ON m.symbol = q.symbol"""
 
-REQUEST_VALIDATION_SQL = """
-WITH r AS (
+REQUEST_CTES = """
+requests_resolved AS (
     SELECT *, upper(regexp_replace(symbol_text, '^\\s+|\\s+$', '', 'g')) AS sym,
         CASE WHEN unit IS NULL THEN 'USD/Ons'
              WHEN lower(regexp_replace(unit, '^\\s+|\\s+$', '', 'g')) = 'usd/ons' THEN 'USD/Ons'
              WHEN lower(regexp_replace(unit, '^\\s+|\\s+$', '', 'g')) = 'usd/gram' THEN 'USD/Gram'
              WHEN lower(regexp_replace(unit, '^\\s+|\\s+$', '', 'g')) = 'tl/gram' THEN 'TL/Gram' END AS u
     FROM forecast_requests
-), d AS (
+), requests_ordered AS (
     SELECT *, lag(requested_at) OVER (PARTITION BY sym, u, p, d, q, horizon_days, start_date, refresh
                                       ORDER BY requested_at, request_id) AS prev_at
-    FROM r
+    FROM requests_resolved
+), requests_graded AS (
+    SELECT *,
+        CASE WHEN sym NOT IN (SELECT symbol FROM instruments WHERE symbol IS NOT NULL) THEN 'unknown_symbol'
+             WHEN u IS NULL THEN 'bad_unit'
+             WHEN p NOT BETWEEN 0 AND 5 OR q NOT BETWEEN 0 AND 5 OR (d IS NOT NULL AND d NOT BETWEEN 0 AND 2) THEN 'bad_order'
+             WHEN horizon_days NOT BETWEEN 7 AND 60 THEN 'bad_horizon'
+             WHEN prev_at IS NOT NULL AND requested_at <= prev_at + INTERVAL 10 SECOND THEN 'duplicate'
+             ELSE 'ok' END AS status
+    FROM requests_ordered
+)"""
+
+REQUEST_VALIDATION_SQL = "WITH " + REQUEST_CTES + """
+SELECT request_id, sym AS symbol, u AS unit, status FROM requests_graded"""
+
+REQUEST_LINEAR_FORECASTS_SQL = "WITH " + BARS_CTES + "," + FX_CTES + "," + USDTRY_CTE + "," + REQUEST_CTES + """,
+anchors AS (
+    SELECT symbol, max(date) AS last_date, arg_max_null(close, date) AS last_close,
+           (arg_max_null(close, date) - arg_min_null(close, date)) / 6 AS slope
+    FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rk FROM bars) WHERE rk <= 7
+    GROUP BY symbol
 )
-SELECT request_id, sym AS symbol, u AS unit,
-    CASE WHEN sym NOT IN (SELECT symbol FROM instruments WHERE symbol IS NOT NULL) THEN 'unknown_symbol'
-         WHEN u IS NULL THEN 'bad_unit'
-         WHEN p NOT BETWEEN 0 AND 5 OR q NOT BETWEEN 0 AND 5 OR (d IS NOT NULL AND d NOT BETWEEN 0 AND 2) THEN 'bad_order'
-         WHEN horizon_days NOT BETWEEN 7 AND 60 THEN 'bad_horizon'
-         WHEN prev_at IS NOT NULL AND requested_at <= prev_at + INTERVAL 10 SECOND THEN 'duplicate'
-         ELSE 'ok' END AS status
-FROM d"""
+SELECT g.request_id, g.sym AS symbol, CAST(t.s AS INT) AS step,
+    CAST(CASE WHEN g.start_date IS NOT NULL THEN g.start_date + CAST(t.s - 1 AS INT)
+              ELSE a.last_date + CAST(t.s AS INT) END AS DATE) AS date,
+    g.u AS unit,
+    CASE g.u WHEN 'USD/Gram' THEN (a.last_close + (t.s - 1) * a.slope) / 31.1035
+             WHEN 'TL/Gram' THEN (a.last_close + (t.s - 1) * a.slope) / 31.1035 * x.rate
+             ELSE a.last_close + (t.s - 1) * a.slope END AS value
+FROM requests_graded g JOIN anchors a ON a.symbol = g.sym, range(1, 61) AS t(s), usdtry x
+WHERE g.status = 'ok' AND t.s <= g.horizon_days"""
 
 ANALYSIS_WINDOW_SQL = "WITH " + BARS_CTES + """
 SELECT symbol, date, 'USD/Ons' AS unit, close,
@@ -553,4 +574,5 @@ BY_NAME = {
     "freshness_report": FRESHNESS_REPORT_SQL,
     "instrument_master_check": INSTRUMENT_MASTER_CHECK_SQL,
     "request_validation": REQUEST_VALIDATION_SQL,
+    "request_linear_forecasts": REQUEST_LINEAR_FORECASTS_SQL,
 }
