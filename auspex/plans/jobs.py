@@ -70,7 +70,7 @@ def daily_analysis_refresh(
     fx_bars = ingest_fx(spark, data_dir)
     report_path = table_location(spark, data_dir, "market_report")
     tables.write_table(reports.market_snapshot(bars, fx_bars, unit), report_path, ("symbol",))
-    return spark.read.parquet(report_path)
+    return tables.read_current(spark, report_path)
 
 
 def forecast_export(
@@ -101,24 +101,7 @@ def forecast_export(
         "model",
     )
     tables.write_table(table.orderBy("symbol", "date"), location)
-    return spark.read.parquet(location)
-
-
-CURATED_VERSION = "version"
-
-
-def _latest_version(spark: SparkSession, location: str) -> int | None:
-    if not tables.table_exists(spark, location):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{CURATED_VERSION}="):
-            versions.append(int(name.split("=", 1)[1]))
-    return max(versions) if versions else None
+    return tables.read_current(spark, location)
 
 
 def merge_into_curated(
@@ -127,18 +110,16 @@ def merge_into_curated(
     """Upsert landed quotes into the curated quote table at ``location``.
 
     The curated table keeps, per symbol, source and local time, the latest delivery. A
-    merge writes a new version folder holding the merge of the previous version and the
-    landed rows (a Parquet table cannot be rewritten in place while it is read); readers
-    use the newest complete version. Merging is a set operation, so any order or batching
-    of the same rows, and merging them again, give the same table."""
-    merged_new = quotes.merge_quote_revisions(landed_quotes)
-    current = _latest_version(spark, location)
-    if current is not None:
-        previous = spark.read.parquet(os.path.join(location, f"{CURATED_VERSION}={current}"))
-        merged_new = quotes.remerge_curated(previous.unionByName(merged_new))
-    target = os.path.join(location, f"{CURATED_VERSION}={(current or 0) + 1}")
-    tables.write_table(merged_new, target, ("symbol", "source", "local_ts"))
-    return spark.read.parquet(target)
+    merge adds a new version holding the merge of the current version and the landed rows
+    (a Parquet table cannot be rewritten in place while it is read). Merging is a set
+    operation, so any order or batching of the same rows, and merging them again, give
+    the same table."""
+    merged = quotes.merge_quote_revisions(landed_quotes)
+    if tables.table_exists(spark, location):
+        previous = tables.read_current(spark, location)
+        merged = quotes.remerge_curated(previous.unionByName(merged))
+    tables.write_table(merged, location, ("symbol", "source", "local_ts"))
+    return tables.read_current(spark, location)
 
 
 def merge_quote_revisions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

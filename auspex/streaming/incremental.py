@@ -4,12 +4,13 @@ Every streaming job here has the same shape:
 
 * the landed feed is read as a file stream (``readStream`` with the declared schema);
 * each micro-batch is landed in a bucketed copy of the feed under the job's state folder,
-  in a folder named after the batch id, so a replayed batch overwrites itself instead of
-  adding rows twice;
+  in a new folder per write attempt named after the batch id; readers take one committed
+  attempt per batch id, so a replayed batch never adds rows twice and nothing is
+  overwritten;
 * the buckets the batch touched (a bucket is ``pmod(xxhash64(key), buckets)``) are
   recomputed from all landed rows of those buckets with the same batch operator the
-  batch jobs use, and replace those buckets of the output table (dynamic partition
-  overwrite);
+  batch jobs use, and written as a new result version of those buckets; readers take each
+  bucket from its newest committed result;
 * progress is kept in the streaming checkpoint, so a stopped job resumes after the last
   committed batch without skipping or repeating rows.
 
@@ -22,17 +23,19 @@ the history of the series it touches, not of the whole feed.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from auspex.sources import tables
 
 DEFAULT_BUCKETS = 16
 BUCKET = "landing_bucket"
 BATCH = "landing_batch"
+RESULT = "result_version"
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -50,6 +53,30 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _attempt(batch_id: int) -> str:
+    """Folder value of one write attempt for a batch: the batch id (zero-padded, so names
+    sort by batch) and a unique suffix, so no attempt ever overwrites another."""
+    return f"{batch_id:012d}_{uuid.uuid4().hex[:12]}"
+
+
+def _committed(spark: SparkSession, root: str, column: str) -> list[str]:
+    """Values of ``column`` whose folder under ``root`` holds a committed write."""
+    out = []
+    for name in tables.list_dirs(spark, root):
+        if name.startswith(f"{column}=") and tables.is_committed(spark, os.path.join(root, name)):
+            out.append(name.split("=", 1)[1])
+    return out
+
+
+def _one_per_batch(attempts: list[str]) -> list[str]:
+    """One committed attempt per batch id (a replayed batch may have several, all with the
+    same rows)."""
+    chosen: dict[str, str] = {}
+    for value in sorted(attempts):
+        chosen.setdefault(value.split("_", 1)[0], value)
+    return list(chosen.values())
+
+
 class BucketedRecompute:
     """``foreachBatch`` handler: land the batch, recompute the touched buckets."""
 
@@ -72,27 +99,26 @@ class BucketedRecompute:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staged = batch.withColumn(BUCKET, bucket_of(self.key, self.buckets))
-        # One folder per batch id: a replay of the same batch replaces its own rows.
-        batch_dir = os.path.join(self.landed_dir, f"{BATCH}={batch_id}")
-        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(batch_dir)
+        attempt_dir = os.path.join(self.landed_dir, f"{BATCH}={_attempt(batch_id)}")
+        staged.write.mode("errorifexists").partitionBy(BUCKET).parquet(attempt_dir)
         # At most ``buckets`` small integers reach the driver.
         touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
         if not touched:
             return
+        landed_schema = StructType(list(self.schema.fields)).add(BATCH, StringType()).add(
+            BUCKET, IntegerType()
+        )
         history = (
-            spark.read.schema(StructType(list(self.schema.fields)).add(BATCH, LongType()).add(BUCKET, IntegerType()))
+            spark.read.schema(landed_schema)
             .option("basePath", self.landed_dir)
             .parquet(self.landed_dir)
+            .where(F.col(BATCH).isin(_one_per_batch(_committed(spark, self.landed_dir, BATCH))))
             .where(F.col(BUCKET).isin(touched))
             .drop(BATCH, BUCKET)
         )
         result = self.compute(history).withColumn(BUCKET, bucket_of(self.key, self.buckets))
-        (
-            result.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.output_dir)
-        )
+        result_dir = os.path.join(self.output_dir, f"{RESULT}={_attempt(batch_id)}")
+        result.write.mode("errorifexists").partitionBy(BUCKET).parquet(result_dir)
 
 
 def run_to_completion(
@@ -120,8 +146,18 @@ def run_to_completion(
 
 
 def read_output(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
-    """The maintained table (empty before the first batch)."""
-    if not tables.table_exists(spark, output_dir):
+    """The maintained table: for each bucket, its rows from the newest committed
+    recompute (empty before the first batch)."""
+    newest: dict[int, str] = {}
+    for version in sorted(_committed(spark, output_dir, RESULT)):
+        for name in tables.list_dirs(spark, os.path.join(output_dir, f"{RESULT}={version}")):
+            if name.startswith(f"{BUCKET}="):
+                newest[int(name.split("=", 1)[1])] = version
+    if not newest:
         return spark.createDataFrame([], schema)
-    full = StructType([*schema.fields]).add(BUCKET, IntegerType())
-    return spark.read.schema(full).parquet(output_dir).drop(BUCKET)
+    full = StructType(list(schema.fields)).add(RESULT, StringType()).add(BUCKET, IntegerType())
+    pick = F.lit(False)
+    for bucket, version in newest.items():
+        pick = pick | ((F.col(BUCKET) == bucket) & (F.col(RESULT) == version))
+    stored = spark.read.schema(full).option("basePath", output_dir).parquet(output_dir)
+    return stored.where(pick).drop(RESULT, BUCKET)

@@ -40,11 +40,15 @@ def test_csv_round_trip(spark, small_dir):
     assert back.columns == ["date", "symbol", "open", "high", "low", "close", "volume"]
     bars = queries.bars_of(spark, small_dir).select(*back.columns).collect()
     assert not differences(back.collect(), bars)
-    header = [f for f in os.listdir(location) if f.endswith(".csv")]
-    with open(os.path.join(location, header[0]), encoding="utf-8") as fh:
+    written = tables.latest_version(spark, location)
+    header = [f for f in os.listdir(written) if f.endswith(".csv")]
+    with open(os.path.join(written, header[0]), encoding="utf-8") as fh:
         assert fh.readline().strip() == "date,symbol,open,high,low,close,volume"
     missing = tables.read_bars_csv(spark, os.path.join(location, "nothing_here"))
     assert missing.count() == 0 and missing.schema == schemas.BARS_CSV
+    # Writing again adds a version; the earlier one is kept.
+    jobs.bars_csv_roundtrip(spark, small_dir, location)
+    assert len(tables.list_dirs(spark, location)) == 2
 
 
 def test_csv_dates_with_offsets_keep_written_date(spark):
