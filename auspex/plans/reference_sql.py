@@ -104,6 +104,8 @@ usdtry AS (
 
 BARS_SQL = "WITH " + BARS_CTES + " SELECT * FROM bars"
 
+FX_BARS_SQL = "WITH " + FX_CTES + " SELECT * FROM fx_bars"
+
 RESAMPLE_DAILY_SQL = "WITH " + BARS_CTES + " SELECT * FROM quotes_resampled"
 
 FORWARD_FILL_SQL = "WITH " + BARS_CTES + """
@@ -540,6 +542,7 @@ BY_NAME = {
     "backward_fill": BACKWARD_FILL_SQL,
     "series_coverage": SERIES_COVERAGE_SQL,
     "ingest_prices": BARS_SQL,
+    "ingest_fx": FX_BARS_SQL,
     "latest_fx_rate": LATEST_FX_RATE_SQL,
     "latest_observation": LATEST_OBSERVATION_SQL,
     "latest_change": LATEST_CHANGE_SQL,

@@ -17,8 +17,9 @@ TABLES = ("quotes", "fx_quotes", "instruments", "forecast_requests")
 QUERY_FUNCTIONS = {
     "ingest_prices": jobs.ingest_prices,
     "merge_quote_revisions": jobs.merge_quote_revisions,
+    "ingest_fx": jobs.ingest_fx,
     **{name: getattr(queries, name) for name in reference_sql.BY_NAME
-       if name not in ("ingest_prices", "merge_quote_revisions")},
+       if name not in ("ingest_prices", "merge_quote_revisions", "ingest_fx")},
 }
 
 
