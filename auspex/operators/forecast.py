@@ -163,7 +163,7 @@ def restore_levels(diffs: DataFrame, anchors: DataFrame, d: int = 1) -> DataFram
     )
 
 
-def _errors(forecast: Column, actual: Column) -> list[Column]:
+def forecast_errors(forecast: Column, actual: Column) -> list[Column]:
     err = forecast - actual
     ape = F.when(actual != 0, F.abs(err) / F.abs(actual) * 100.0)
     return [
@@ -173,7 +173,7 @@ def _errors(forecast: Column, actual: Column) -> list[Column]:
     ]
 
 
-def _holdout_frame(bars: DataFrame, h: int) -> DataFrame:
+def holdout_frame(bars: DataFrame, h: int) -> DataFrame:
     """Numbered bars of symbols with more than ``h`` bars and no missing close, with
     ``_cut`` = number of history bars."""
     nb = numbered(bars)
@@ -191,7 +191,7 @@ def _close_at(position: Column) -> Column:
 def linear_forecast_backtest(bars: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
     """Accuracy of the straight line on each symbol's last ``h`` bars, forecast from the
     bars before them."""
-    frame = _holdout_frame(bars, h)
+    frame = holdout_frame(bars, h)
     cut = F.col("_cut")
     last = _close_at(cut)
     first = _close_at(F.greatest(cut - (LINE_BARS - 1), F.lit(1)))
@@ -199,14 +199,14 @@ def linear_forecast_backtest(bars: DataFrame, h: int = DEFAULT_HORIZON) -> DataF
     held = staged.where(F.col("_rn") > cut)
     forecast = F.col("_last") + (F.col("_rn") - cut - 1) * F.col("_slope")
     return held.groupBy("symbol").agg(
-        F.first("_cut").cast("long").alias("n_train"), *_errors(forecast, F.col("close"))
+        F.first("_cut").cast("long").alias("n_train"), *forecast_errors(forecast, F.col("close"))
     )
 
 
 def drift_forecast_backtest(bars: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
     """Accuracy of the seven-day drift on each symbol's last ``h`` bars, forecast from the
     bars before them; needs at least ``h + 8`` bars."""
-    frame = _holdout_frame(bars, h).where(F.col("_n") >= h + DRIFT_BARS)
+    frame = holdout_frame(bars, h).where(F.col("_n") >= h + DRIFT_BARS)
     cut = F.col("_cut")
     last = _close_at(cut)
     base = _close_at(cut - (DRIFT_BARS - 1))
@@ -214,7 +214,7 @@ def drift_forecast_backtest(bars: DataFrame, h: int = DEFAULT_HORIZON) -> DataFr
     held = staged.where(F.col("_rn") > cut)
     forecast = F.col("_last") + (F.col("_rn") - cut) * F.col("_slope")
     return held.groupBy("symbol").agg(
-        F.first("_cut").cast("long").alias("n_train"), *_errors(forecast, F.col("close"))
+        F.first("_cut").cast("long").alias("n_train"), *forecast_errors(forecast, F.col("close"))
     )
 
 

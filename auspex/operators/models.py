@@ -392,9 +392,9 @@ def forecast_backtest(bars: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
 
     Only symbols with more than ``h`` bars and no missing close take part. The forecast
     dates are the held-out dates, since bars are one per calendar day."""
-    from auspex.operators.forecast import _errors, _holdout_frame
+    from auspex.operators.forecast import forecast_errors, holdout_frame
 
-    frame = _holdout_frame(bars, h)
+    frame = holdout_frame(bars, h)
     history = frame.where(F.col("_rn") <= F.col("_cut")).select("symbol", "date", "close")
     held = frame.where(F.col("_rn") > F.col("_cut")).select(
         "symbol", "date", F.col("close").alias("_actual"), F.col("_cut").alias("n_train")
@@ -404,7 +404,7 @@ def forecast_backtest(bars: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
     return scored.groupBy("symbol").agg(
         F.first("model").alias("model"),
         F.first("n_train").cast("long").alias("n_train"),
-        *_errors(F.col("value"), F.col("_actual")),
+        *forecast_errors(F.col("value"), F.col("_actual")),
     )
 
 

@@ -9,7 +9,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from auspex.operators import estimators, models, stationarity
 from auspex.sources import schemas
