@@ -107,7 +107,7 @@ def choose_differencing(y: np.ndarray) -> dict:
 
 # ---- ARMA by conditional least squares -------------------------------------------------------
 
-MAX_ITERATIONS = 200
+MAX_ITERATIONS = 1000
 TOLERANCE = 1e-10
 
 

@@ -2,8 +2,8 @@
 
 Reports apply one rate to a whole history: the latest daily close of the currency pair.
 This is deliberately not an as-of conversion. The latest-rate table has one row per
-currency pair, a size bounded by the number of currencies rather than by the data, so it
-is broadcast; the single dollar-lira rate is a scalar subquery evaluated once.
+currency pair; joins to it are left to adaptive execution, which broadcasts it after
+measuring its size. The single dollar-lira rate is a scalar subquery evaluated once.
 """
 
 from __future__ import annotations
@@ -75,9 +75,9 @@ def convert_currency(
 
     Bars of symbols missing from the master are left out. Lira quotes use rate 1; a
     currency without a usable rate uses ``default`` and is flagged."""
-    rates = F.broadcast(
-        latest_fx_rate(fx_bars).select(F.col("pair").alias("_pair"), F.col("rate").alias("_rate"))
-    )
+    # One row per currency pair: adaptive execution broadcasts it after measuring its
+    # actual size, and falls back to a shuffled join if it were ever large.
+    rates = latest_fx_rate(fx_bars).select(F.col("pair").alias("_pair"), F.col("rate").alias("_rate"))
     master = instruments.select("symbol", "currency")
     joined = bars.join(master, "symbol", "inner").join(
         rates, F.concat(F.col("currency"), F.lit("TRY")) == F.col("_pair"), "left"
