@@ -174,3 +174,28 @@ def series_coverage(quotes: DataFrame) -> DataFrame:
         F.col("raw_rows").cast("long").alias("raw_rows"),
         "counted_rows",
     )
+
+
+def intraday_range(quotes_df: DataFrame) -> DataFrame:
+    """Per symbol and local day with counted rows: the highest high, the lowest low, their
+    spread and the spread as a percent of the day's mean (resolved) close. Daily bars
+    average these away; this keeps the day's true range."""
+    from auspex.operators.quotes import with_resolved_close
+
+    rows = with_resolved_close(counted_rows(quotes_df, "symbol"))
+    day = rows.groupBy("symbol", F.col("local_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.avg("close").alias("_mean_close"),
+    )
+    spread = F.col("high") - F.col("low")
+    return day.select(
+        "symbol",
+        "date",
+        "n_rows",
+        "high",
+        "low",
+        spread.alias("range"),
+        (F.try_divide(spread, F.nullif(F.col("_mean_close"), F.lit(0.0))) * 100.0).alias("range_pct"),
+    )

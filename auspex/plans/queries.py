@@ -376,3 +376,7 @@ def quarantined_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.unreadable_rows(landed.read_quotes(spark, data_dir)).select(
         "symbol", "source", "ts", "received_at", "reason"
     )
+
+
+def intraday_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.intraday_range(landed.read_quotes(spark, data_dir))

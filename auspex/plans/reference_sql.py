@@ -160,6 +160,16 @@ WINDOW w AS (PARTITION BY symbol ORDER BY local_ts, source, received_at, close N
              high NULLS FIRST, low NULLS FIRST, volume NULLS FIRST
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
+INTRADAY_RANGE_SQL = "WITH " + QUOTE_CTES + """,
+feeds AS (SELECT symbol, source, count(close) > 0 AS has_close FROM quotes_counted GROUP BY ALL)
+SELECT symbol, date, n_rows, high, low, high - low AS range,
+       (high - low) / nullif(mean_close, 0) * 100 AS range_pct
+FROM (
+    SELECT c.symbol, c.local_date AS date, count(*) AS n_rows, max(c.high) AS high, min(c.low) AS low,
+           avg(CASE WHEN f.has_close THEN c.close ELSE c.adj_close END) AS mean_close
+    FROM quotes_counted c JOIN feeds f USING (symbol, source) GROUP BY ALL
+)"""
+
 SERIES_COVERAGE_SQL = "WITH " + BARS_CTES + """,
 raw AS (SELECT symbol, count(*) AS raw_rows FROM quotes GROUP BY ALL),
 runs AS (
@@ -541,6 +551,7 @@ BY_NAME = {
     "forward_fill": FORWARD_FILL_SQL,
     "backward_fill": BACKWARD_FILL_SQL,
     "series_coverage": SERIES_COVERAGE_SQL,
+    "intraday_range": INTRADAY_RANGE_SQL,
     "ingest_prices": BARS_SQL,
     "ingest_fx": FX_BARS_SQL,
     "latest_fx_rate": LATEST_FX_RATE_SQL,
