@@ -4,8 +4,6 @@ they need."""
 
 from __future__ import annotations
 
-import os
-
 from auspex.plans import queries
 
 
@@ -45,9 +43,10 @@ def test_scan_prunes_columns(spark, small_dir):
 
 
 def test_daily_bars_shuffle_count(spark, small_dir):
-    """Dedupe, latest-delivery, feed-day aggregate and one per-series repartition."""
-    df = queries.bars_of(spark, small_dir)
-    df._jdf.queryExecution().executedPlan()
-    plan = df._jdf.queryExecution().sparkPlan().toString()
-    assert plan.count("Exchange") <= 4
-    assert os.path.basename(small_dir) in plan_text(df)
+    """Exactly four shuffles: map-side-combined distinct, latest delivery on the bar key,
+    feed-day aggregate, and the single per-series repartition; every later step reuses it."""
+    plan = plan_text(queries.bars_of(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 4
+    assert "Exchange hashpartitioning(symbol#" in plan
+    snapshot = plan_text(queries.technical_indicators(spark, small_dir))
+    assert snapshot.count("Exchange hashpartitioning") == 4
