@@ -102,25 +102,49 @@ def rsi(bars: DataFrame, n: int = RSI_SIZE) -> DataFrame:
     return with_delta.select("symbol", "date", _rsi_of_delta(n).alias("rsi"))
 
 
-def _ema(values: np.ndarray, span: int) -> np.ndarray:
-    """``e[0] = x[0]``, ``e[t] = a x[t] + (1 - a) e[t-1]`` with ``a = 2 / (span + 1)``.
+EMA_BLOCK = 32
 
-    A missing value keeps the previous average (pandas ``ignore_na=False`` weights aside,
-    filled bars have no gaps after their first close); values before the first close stay
-    missing.
-    """
-    alpha = 2.0 / (span + 1.0)
+
+def _ema_with_gaps(values: np.ndarray, alpha: float) -> np.ndarray:
+    """Recursion for series with missing values: a missing value keeps the previous
+    average; values before the first known one stay missing."""
     out = np.full(values.shape, np.nan)
     current = np.nan
     for i, x in enumerate(values):
-        if np.isnan(x):
-            out[i] = current
-            continue
-        current = x if np.isnan(current) else alpha * x + (1.0 - alpha) * current
+        if not np.isnan(x):
+            current = x if np.isnan(current) else alpha * x + (1.0 - alpha) * current
         out[i] = current
     return out
 
 
+def _ema(values: np.ndarray, span: int) -> np.ndarray:
+    """``e[0] = x[0]``, ``e[t] = a x[t] + (1 - a) e[t-1]`` with ``a = 2 / (span + 1)``.
+
+    Vectorised in blocks of ``EMA_BLOCK`` values: inside a block the recursion is a
+    lower-triangular matrix product, and only the carry from one block to the next is
+    sequential (one step per block). Series with missing values use the plain recursion.
+    """
+    values = np.asarray(values, dtype="float64")
+    alpha = 2.0 / (span + 1.0)
+    n = len(values)
+    if n == 0 or np.isnan(values).any():
+        return _ema_with_gaps(values, alpha)
+    decay = 1.0 - alpha
+    block = EMA_BLOCK
+    padded = np.concatenate([values, np.zeros((-n) % block)])
+    chunks = padded.reshape(-1, block)
+    lag = np.arange(block)[:, None] - np.arange(block)[None, :]
+    weights = np.where(lag >= 0, alpha * decay ** np.maximum(lag, 0), 0.0)
+    local = chunks @ weights.T  # each block's response from a zero start
+    carry_weight = decay ** np.arange(1, block + 1)
+    out = np.empty_like(chunks)
+    previous = values[0]  # e[-1] = x[0] makes e[0] = x[0]
+    for i in range(len(chunks)):
+        out[i] = local[i] + carry_weight * previous
+        previous = out[i, -1]
+    return out.reshape(-1)[:n]
+
+
 EMA_COLUMNS = ("ema12", "ema26", "macd", "signal")
 
 

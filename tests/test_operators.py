@@ -313,3 +313,20 @@ def test_snapshot_units_agree(spark):
     assert lira["rate"] == 32.25 and ons["rate"] is None and not lira["rate_defaulted"]
     single = reports.market_snapshot(bars, rates, "TL/Gram").where("symbol = 'AAA'").collect()[0]
     assert close_to(single["last_price"], lira["last_price"])
+
+
+def test_blockwise_ema_equals_recursion():
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    for n in (1, 2, 31, 32, 33, 100, 1001):
+        x = np.cumsum(rng.normal(size=n)) * 10 - 3
+        for span in (9, 12, 26):
+            a = 2.0 / (span + 1.0)
+            expected = [x[0]]
+            for v in x[1:]:
+                expected.append(a * v + (1 - a) * expected[-1])
+            assert indicators._ema(x, span) == pytest.approx(expected, rel=1e-12, abs=1e-9)
+    gappy = np.array([np.nan, 2.0, np.nan, 4.0])
+    got = indicators._ema(gappy, 3)
+    assert np.isnan(got[0]) and got[1] == 2.0 and got[2] == 2.0 and got[3] == 3.0
