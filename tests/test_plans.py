@@ -50,3 +50,19 @@ def test_daily_bars_shuffle_count(spark, small_dir):
     assert "Exchange hashpartitioning(symbol#" in plan
     snapshot = plan_text(queries.technical_indicators(spark, small_dir))
     assert snapshot.count("Exchange hashpartitioning") == 4
+
+
+def test_rate_filter_reaches_the_scan(spark, small_dir):
+    """The single-rate lookup filters on the pair; the filter passes through the per-pair
+    windows and aggregates down to the Parquet scan."""
+    from auspex.operators import fx
+
+    plan = plan_text(fx.usd_try_rate(queries.fx_bars_of(spark, small_dir)))
+    assert "EqualTo(pair,USDTRY)" in plan
+
+
+def test_symbol_filter_reaches_the_scan(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    plan = plan_text(queries.bars_of(spark, small_dir).where(F.col("symbol") == "AUQ1.ZX"))
+    assert "EqualTo(symbol,AUQ1.ZX)" in plan
