@@ -34,8 +34,12 @@ def daily_means(counted: DataFrame, key: str = "symbol", columns=BAR_COLUMNS) ->
         *[F.count(c).alias(f"_n_{c}") for c in needed],
         F.count(F.lit(1)).alias("_rows"),
     )
-    # Every later step is per series: partition once on the key and keep it.
-    feed_day = feed_day.repartition(key)
+    # Every later step is per series: partition once on the key and keep it. The count is
+    # the configured shuffle parallelism rather than left to size-based coalescing: the
+    # per-series steps (calendar expansion, long windows, recursions) are heavy in CPU but
+    # light in shuffled bytes, and would otherwise be packed into a few tasks.
+    parts = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    feed_day = feed_day.repartition(parts, key)
     flagged = feed_day.withColumn(
         "_has_close", F.sum("_n_close").over(Window.partitionBy(key, "source")) > 0
     )
