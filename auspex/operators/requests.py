@@ -24,22 +24,49 @@ DUPLICATE_WINDOW_SECONDS = 10
 REQUEST_FIELDS = ("symbol", "unit", "p", "d", "q", "horizon_days", "start_date", "refresh")
 
 
+def _epoch_seconds(ts):
+    """Seconds since 1970 of a wall-clock timestamp, independent of the session zone."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def _with_repeat_flag(resolved: DataFrame) -> DataFrame:
+    """Add ``_dup``: true when an earlier request (by time, then id) with the same fields was submitted
+    at most ten seconds before.
+
+    Requests are grouped by their fields and a ten-second time bucket, so even one request
+    submitted very many times is spread over buckets. The nearest earlier submission is
+    either the previous one in the same bucket or the last one of the bucket before; the
+    latter comes from a per-bucket aggregate joined back (a join that adaptive execution
+    can split if skewed)."""
+    bucket = F.floor(_epoch_seconds(F.col("requested_at")) / DUPLICATE_WINDOW_SECONDS)
+    staged = resolved.withColumn("_bucket", bucket)
+    same = Window.partitionBy(*REQUEST_FIELDS, "_bucket").orderBy("requested_at", "request_id")
+    staged = staged.withColumn("_prev_at", F.lag("requested_at").over(same))
+    last = staged.groupBy(*REQUEST_FIELDS, "_bucket").agg(F.max("requested_at").alias("_last_at"))
+    last = last.select(
+        *[F.col(c).alias(f"_p_{c}") for c in REQUEST_FIELDS],
+        (F.col("_bucket") + 1).alias("_p_bucket"),
+        "_last_at",
+    )
+    cond = [staged[c].eqNullSafe(last[f"_p_{c}"]) for c in REQUEST_FIELDS]
+    cond.append(staged["_bucket"] == last["_p_bucket"])
+    joined = staged.join(last, cond, "left")
+    nearest = F.coalesce(F.col("_prev_at"), F.col("_last_at"))
+    limit = nearest + F.make_interval(secs=F.lit(DUPLICATE_WINDOW_SECONDS))
+    return joined.select(*resolved.columns, (F.col("requested_at") <= limit).alias("_dup"))
+
+
 def request_validation(requests: DataFrame, instruments: DataFrame) -> DataFrame:
     """Resolve symbol and unit of every request and give its status: the first of
     unknown_symbol, bad_unit, bad_order, bad_horizon, duplicate, else ok.
 
     A duplicate repeats an earlier request's fields (NULL equal to NULL) at most ten
-    seconds later. Requests are compared within their own field group, ordered by
-    submission time and id, so only the nearest earlier submission needs checking."""
+    seconds later; only the nearest earlier submission needs checking."""
     symbol = F.upper(F.regexp_replace(F.col("symbol_text"), r"(?U)^\s+|\s+$", ""))
     resolved = requests.withColumn("symbol", symbol).withColumn("unit", units.unit_column(F.col("unit")))
     known = instruments.select("symbol").distinct().withColumn("_known", F.lit(True))
-    tagged = resolved.join(known, "symbol", "left")
-    same = Window.partitionBy(*REQUEST_FIELDS).orderBy("requested_at", "request_id")
-    limit = F.lag("requested_at").over(same) + F.make_interval(
-        secs=F.lit(DUPLICATE_WINDOW_SECONDS)
-    )
-    tagged = tagged.withColumn("_dup", F.col("requested_at") <= limit)
+    tagged = _with_repeat_flag(resolved).join(known, "symbol", "left")
     order_bad = (
         ~F.col("p").between(0, MAX_ORDER)
         | ~F.col("q").between(0, MAX_ORDER)

@@ -330,3 +330,27 @@ def test_blockwise_ema_equals_recursion():
     gappy = np.array([np.nan, 2.0, np.nan, 4.0])
     got = indicators._ema(gappy, 3)
     assert np.isnan(got[0]) and got[1] == 2.0 and got[2] == 2.0 and got[3] == 3.0
+
+
+def test_duplicates_across_time_buckets(spark):
+    from auspex.operators import requests as req
+
+    base = dt.datetime(2026, 3, 1, 12, 0, 0)
+
+    def request(rid, seconds, unit="USD/Ons", d=None):
+        at = base + dt.timedelta(seconds=seconds)
+        return (rid, " auq1.zx", 1, d, 1, 30, unit, None, False, at)
+
+    rows = [
+        request(1, 9.0),  # first
+        request(2, 12.0),  # 3 s later, next ten-second bucket: duplicate
+        request(3, 22.0),  # exactly 10 s after 2: duplicate
+        request(4, 32.5),  # 10.5 s after 3: new
+        request(5, 33.0, unit="tl/gram"),  # other unit: new
+        request(6, 33.0, d=1),  # other d: new
+        request(7, 32.5),  # same time as 4, larger id: duplicate
+    ]
+    reqs = spark.createDataFrame(rows, schemas.FORECAST_REQUESTS)
+    master = spark.createDataFrame([(1, "AUQ1.ZX")], "instrument_id long, symbol string")
+    status = {r["request_id"]: r["status"] for r in req.request_validation(reqs, master).collect()}
+    assert status == {1: "ok", 2: "duplicate", 3: "duplicate", 4: "ok", 5: "ok", 6: "ok", 7: "duplicate"}
