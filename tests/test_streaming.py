@@ -78,3 +78,22 @@ def test_curated_merge_is_order_and_batch_insensitive(spark, small_dir):
     assert not differences(merged, whole)
     again = jobs.merge_into_curated(spark, raw, location).collect()
     assert not differences(again, whole)
+
+
+def test_replayed_batch_is_not_counted_twice(spark, small_dir):
+    from auspex.sources import schemas
+    from auspex.streaming.incremental import BucketedRecompute, read_output
+
+    base = tempfile.mkdtemp(prefix="auspex-replay-")
+    handler = BucketedRecompute(
+        os.path.join(base, "state"), os.path.join(base, "out"), "symbol",
+        quotes.quote_validation_report, schemas.QUOTES, buckets=4,
+    )
+    raw = landed.read_quotes(spark, small_dir)
+    first, second = raw.randomSplit([0.6, 0.4], seed=3)
+    handler(first, 0)
+    handler(first, 0)  # the same batch again, as after a failure before its commit
+    handler(second, 1)
+    out_schema = quotes.quote_validation_report(raw).schema
+    got = read_output(spark, os.path.join(base, "out"), out_schema).collect()
+    assert not differences(got, quotes.quote_validation_report(raw).collect())
