@@ -169,14 +169,13 @@ def clean_bars(quotes: DataFrame) -> DataFrame:
         "source",
         "local_ts",
         "local_date",
+        F.row_number().over(Window.partitionBy("symbol", "local_date").orderBy(*order)).alias("_pos"),
         *[F.last(c, ignorenulls=True).over(in_day).alias(c) for c in BAR_COLUMNS],
     )
-    ordinal = F.struct(*[F.col(c) for c in order])
-    day_last = rows.groupBy("symbol", "local_date").agg(
-        *[
-            F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordinal)).alias(c)
-            for c in BAR_COLUMNS
-        ]
+    # The last row of each day already carries the day's last known values; reading them
+    # off the filled rows reuses the within-day partitioning instead of scanning again.
+    day_last = filled_in_day.groupBy("symbol", "local_date").agg(
+        *[F.max_by(F.col(c), F.col("_pos")).alias(c) for c in BAR_COLUMNS]
     )
     before_day = Window.partitionBy("symbol").orderBy("local_date").rowsBetween(
         Window.unboundedPreceding, -1
