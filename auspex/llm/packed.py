@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -102,41 +103,37 @@ class Record:
 #: another character, and between a letter and a full stop or comma.
 _PIECES = re.compile(r"[ \n]*(?:[^ \n.,]+(?:(?<=[A-Za-z])(?=[.,])|[^ \n]*)|[^ \n]+)|[ \n]+").findall
 #: Other white space before a space or line feed may belong together with it.
-_TOGETHER = re.compile(r"[^\S \n][ \n]|[\x1c-\x1f\x85᠎​﻿]").search
+_TOGETHER = re.compile(r"[^\S \n][ \n]").search
 
 
-class Encoder:
+class Encoder(dict):
     """Byte-level BPE of whole texts, which encodes every different word once.
 
     The tokenizer splits texts into words before it merges bytes, so a text's ids are those of its
     words, one after another. Special tokens' strings in a text are ordinary text."""
 
-    KEPT = 400_000
+    #: Words remembered; the frequent ones come up early, and others are encoded again.
+    KEPT = 1_000_000
 
     def __init__(self, tokenizer_json: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(self) < self.KEPT:
+            self[piece] = ids
+        return ids
 
-    def __call__(self, text: str) -> bytes:
+    def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit numbers."""
-        if _TOGETHER(text):
-            return self._encode([text])[0]
-        pieces = _PIECES(text)
-        new = list(set(pieces) - self.known.keys())
-        if new:
-            if len(self.known) + len(new) > self.KEPT:
-                self.known = {}
-                new = list(set(pieces))
-            self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, pieces))
+        return b"".join(map(self.__getitem__, [text] if _TOGETHER(text) else _PIECES(text)))
 
 
 def _records(batches: Iterator[pd.DataFrame], tokenizer_json: str) -> Iterator[pd.DataFrame]:
-    encode, end = Encoder(tokenizer_json), struct.pack("<I", END)
+    encode, end = Encoder(tokenizer_json).encode, struct.pack("<I", END)
     doc_ids, lengths, parts, size = [], [], [], 0
 
     def record() -> pd.DataFrame:
