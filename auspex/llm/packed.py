@@ -23,6 +23,7 @@ import re
 import struct
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -100,8 +101,9 @@ class Record:
 
 
 #: A text in pieces that the tokenizer always separates: before a space or line feed that follows
-#: another character, and between a letter and a full stop or comma.
-_PIECES = re.compile(r"[ \n]*(?:[^ \n.,]+(?:(?<=[A-Za-z])(?=[.,])|[^ \n]*)|[^ \n]+)|[ \n]+").findall
+#: another character, and between a letter and an ASCII sign other than an apostrophe.
+_SIGN = r"!-&(-/:-@\[-`{-~"
+_PIECES = re.compile(rf"[ \n]*(?:[^ \n{_SIGN}]+(?:(?<=[A-Za-z])(?=[{_SIGN}])|[^ \n]*)|[^ \n]+)|[ \n]+").findall
 #: Other white space before a space or line feed may belong together with it.
 _TOGETHER = re.compile(r"[^\S \n][ \n]").search
 
@@ -113,27 +115,36 @@ class Encoder(dict):
     words, one after another. Special tokens' strings in a text are ordinary text."""
 
     #: Words remembered; the frequent ones come up early, and others are encoded again.
-    KEPT = 1_000_000
+    KEPT = 600_000
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.rare: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        if len(self) < self.KEPT:
-            self[piece] = ids
-        return ids
+        return self.rare[piece]
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit numbers."""
-        return b"".join(map(self.__getitem__, [text] if _TOGETHER(text) else _PIECES(text)))
+        pieces = [text] if _TOGETHER(text) else _PIECES(text)
+        new = list({piece for piece in pieces if piece not in self})
+        if new:
+            ids = [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.rare = dict(zip(new, ids))
+            if len(self) < self.KEPT:
+                self.update(self.rare)
+        return b"".join(map(self.__getitem__, pieces))
+
+
+#: Kept from task to task, as a worker's next texts have many of the same words.
+_encoder = lru_cache(maxsize=1)(Encoder)
 
 
 def _records(batches: Iterator[pd.DataFrame], tokenizer_json: str) -> Iterator[pd.DataFrame]:
-    encode, end = Encoder(tokenizer_json).encode, struct.pack("<I", END)
+    encode, end = _encoder(tokenizer_json).encode, struct.pack("<I", END)
     doc_ids, lengths, parts, size = [], [], [], 0
 
     def record() -> pd.DataFrame:
