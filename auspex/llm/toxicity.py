@@ -25,6 +25,8 @@ FEATURE_BITS = 18
 STEMS = (4, 5)
 #: Texts are read in pieces of about this many bytes.
 PIECE = 1 << 20
+#: Texts whose features are worked on at a time in training.
+BLOCK = 250
 
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[[10, 33, 46, 63]] = True  # line feed ! . ?
@@ -78,6 +80,22 @@ class SentenceModel:
         return float(-np.expm1(-np.logaddexp(0, self.sentence_scores(text)[0]).sum()))
 
 
+def _block(texts: list[bytes], place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of ``texts`` that have a ``place``, as pairs of sentence and place, and the text
+    of every sentence."""
+    sentences, found, owners, count = [], [], [], 0
+    for n, text in enumerate(texts):
+        features, sentence, _ = sentence_features(text)
+        if len(sentence):
+            local = np.cumsum(np.diff(sentence, prepend=sentence[0]) > 0, dtype=np.int32)
+            row, column = np.nonzero(place[features] >= 0)
+            sentences.append(local[row] + np.int32(count))
+            found.append(place[features[row, column]])
+            owners.append(np.full(local[-1] + 1, n, np.int32))
+            count += len(owners[-1])
+    return tuple(np.concatenate([*x, np.zeros(0, np.int32)]) for x in (sentences, found, owners))
+
+
 def train(texts: list[bytes], labels: np.ndarray, least_share: float = 1 / 300, steps: int = 250, rate: float = 0.1, decay: float = 3e-5) -> SentenceModel:
     """Fit the sentence model to document labels 0 and 1 by Adam on the noisy-or's log loss.
     Features in less than ``least_share`` of the texts (or in under three) are left at 0, as chance
@@ -85,37 +103,32 @@ def train(texts: list[bytes], labels: np.ndarray, least_share: float = 1 / 300,
     weights, bias = np.zeros(1 << FEATURE_BITS), -9.0
     if len(set(labels)) < 2:
         return SentenceModel(weights, 40.0 if len(labels) and labels[0] else -40.0)
-    rows = [sentence_features(t)[:2] for t in texts]
     seen = np.zeros(1 << FEATURE_BITS, np.int64)
-    for features, _ in rows:
-        seen[np.unique(features)] += 1
-    # The words of all texts, as pairs of sentence and feature, with the text of every sentence.
-    sentences, found, owner = [], [], []
-    for n, (features, sentence) in enumerate(rows):
-        if len(sentence):
-            _, local = np.unique(sentence, return_inverse=True)
-            row, column = np.nonzero(seen[features] >= max(3, least_share * len(texts)))
-            sentences.append(local[row] + len(owner))
-            found.append(features[row, column])
-            owner += [n] * (local[-1] + 1)
-    sentences, found, owner = np.concatenate(sentences), np.concatenate(found), np.array(owner)
-    used, found = np.unique(found, return_inverse=True)
-    fitted = np.zeros(len(used) + 1)
-    fitted[-1] = bias
+    for text in texts:
+        seen[np.unique(sentence_features(text)[0])] += 1
+    used = np.flatnonzero(seen >= max(3, least_share * len(texts)))
+    place = np.full(1 << FEATURE_BITS, -1, np.int32)
+    place[used] = np.arange(len(used))
+    blocks = [_block(texts[n : n + BLOCK], place) for n in range(0, len(texts), BLOCK)]
+    fitted = np.append(np.zeros(len(used)), bias)
     first, second = np.zeros_like(fitted), np.zeros_like(fitted)
     for step in range(1, steps + 1):
-        odds = np.bincount(sentences, fitted[found], minlength=len(owner)) + fitted[-1]
-        none = np.bincount(owner, np.logaddexp(0, odds), minlength=len(labels))  # -log P(no sentence is toxic)
-        by_none = np.where(labels > 0, -1 / np.expm1(np.clip(none, 1e-9, 500)), 1.0)
-        by_odds = by_none[owner] / (1 + np.exp(-np.clip(odds, -500, 500))) / len(labels)
-        by = np.append(np.bincount(found, by_odds[sentences], minlength=len(used)) + decay * fitted[:-1], by_odds.sum())
+        by = np.append(decay * fitted[:-1], 0.0)
+        for n, (sentences, found, owner) in enumerate(blocks):
+            toxic = labels[n * BLOCK : (n + 1) * BLOCK] > 0
+            odds = np.bincount(sentences, fitted[found], minlength=len(owner)) + fitted[-1]
+            none = np.bincount(owner, np.logaddexp(0, odds), minlength=len(toxic))  # -log P(no sentence is toxic)
+            by_none = np.where(toxic, -1 / np.expm1(np.clip(none, 1e-9, 500)), 1.0)
+            by_odds = by_none[owner] / (1 + np.exp(-np.clip(odds, -500, 500))) / len(labels)
+            by[:-1] += np.bincount(found, by_odds[sentences], minlength=len(used))
+            by[-1] += by_odds.sum()
         first, second = 0.9 * first + 0.1 * by, 0.99 * second + 0.01 * by**2
         fitted -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-7)
     weights[used] = fitted[:-1]
     return SentenceModel(weights.astype(np.float32), float(fitted[-1]))
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> SentenceModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> SentenceModel:
     """Learn ``labels.toxic`` from at most ``sample_rows`` labelled documents that aren't held out."""
     sample = training_sample(docs, labels, "toxic", sample_rows)
     return train([t.encode() for t in sample["text"]], sample["label"].to_numpy(dtype=np.float64))
