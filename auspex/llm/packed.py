@@ -108,6 +108,14 @@ _PIECES = re.compile(rf"[ \n]*(?:[^ \n{_SIGN}]+(?:(?<=[A-Za-z])(?=[{_SIGN}])|[^
 _TOGETHER = re.compile(r"[^\S \n][ \n]").search
 
 
+#: A single word of Latin letters needs no splitting, only its bytes merged.
+_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+#: The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves,
+#: the others, in turn, those from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+
+
 class Encoder(dict):
     """Byte-level BPE of whole texts, which encodes every different word once.
 
@@ -122,6 +130,7 @@ class Encoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
         self.rare: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
@@ -132,8 +141,11 @@ class Encoder(dict):
         pieces = [text] if _TOGETHER(text) else _PIECES(text)
         new = list({piece for piece in pieces if piece not in self})
         if new:
-            ids = [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.rare = dict(zip(new, ids))
+            words = [piece for piece in new if _WORD(piece)]
+            others = [piece for piece in new if not _WORD(piece)]
+            tokens = [[t.id for t in self.merge(w.encode().decode("latin-1").translate(_BYTES))] for w in words]
+            tokens += [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+            self.rare = {piece: array("I", ids).tobytes() for piece, ids in zip(words + others, tokens)}
             if len(self) < self.KEPT:
                 self.update(self.rare)
         return b"".join(map(self.__getitem__, pieces))
