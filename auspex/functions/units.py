@@ -23,14 +23,8 @@ LIRA_SIGN = "₺"
 
 
 def canonical_unit(unit: str | None) -> str:
-    """The display unit a caller asked for; unknown text falls back to dollars per ounce."""
-    if unit is None:
-        return USD_OUNCE
-    cleaned = unit.strip().lower()
-    for known in UNITS:
-        if cleaned == known.lower():
-            return known
-    return USD_OUNCE
+    """The display unit a caller asked for, spelled exactly; any other text means dollars per ounce."""
+    return unit if unit in UNITS else USD_OUNCE
 
 
 def unit_column(text: Column) -> Column:

@@ -285,7 +285,10 @@ WEEKLY_PERIOD, WEEKLY_ORDER = 7.0, 3
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 CHANGEPOINT_SCALE = 0.05
-SEASONALITY_SCALE = 10.0
+SEASONALITY_SCALE = 0.5
+LEVEL_SCALE = 5.0
+# Noise of an observation, as a share of the series' largest magnitude.
+NOISE_SCALE = 0.05
 
 
 def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -294,54 +297,41 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
 
 
 def seasonal_fit_predict(days: np.ndarray, y: np.ndarray, future_days: np.ndarray) -> np.ndarray:
-    """Fit ``y`` (on day numbers ``days``) with a piecewise-linear trend plus yearly and,
-    given two weeks of history, weekly Fourier terms, and predict at ``future_days``.
-
-    Time is scaled to [0, 1] and ``y`` by its largest magnitude. Up to 25 trend
-    changepoints sit evenly in the first 80% of the history; their slope changes carry a
-    Laplace (L1) penalty and the seasonal terms a normal (L2) penalty, solved by
-    coordinate descent on the Gram matrix."""
+    """Fit ``y`` (on day numbers ``days``) with a piecewise-linear trend plus yearly and weekly
+    Fourier terms, and predict at ``future_days``.
+
+    Time is scaled to [0, 1] and ``y`` by its largest magnitude. Up to 25 trend changepoints
+    sit evenly in the first 80% of the history. Slope changes and seasonal terms have normal
+    priors against the noise of the observations, so the fit is one linear system with an
+    exact solution. A season's prior narrows with the share of its period that the history
+    covers, which keeps short histories from inventing a season."""
     days = np.asarray(days, dtype="float64")
     y = np.asarray(y, dtype="float64")
     t0, span = days[0], max(days[-1] - days[0], 1.0)
     scale = max(np.max(np.abs(y)), 1e-12)
-    ys = y / scale
-
-    def design(d: np.ndarray, cps: np.ndarray) -> np.ndarray:
-        t = (d - t0) / span
-        cols = [np.ones_like(t), t]
-        cols += [np.maximum(t - s, 0.0) for s in cps]
-        blocks = [np.column_stack(cols)]
-        if YEARLY_ORDER:
-            blocks.append(_fourier(d, YEARLY_PERIOD, YEARLY_ORDER))
-        if use_weekly:
-            blocks.append(_fourier(d, WEEKLY_PERIOD, WEEKLY_ORDER))
-        return np.column_stack(blocks)
-
-    use_weekly = span >= 14
     n_cp = min(N_CHANGEPOINTS, max(len(days) - 2, 0))
     cut = max(int(len(days) * CHANGEPOINT_RANGE), 1)
-    cp_idx = np.unique(np.linspace(0, cut - 1, n_cp + 1).round().astype(int)[1:]) if n_cp else []
-    cps = (days[cp_idx] - t0) / span if len(cp_idx) else np.empty(0)
-    x = design(days, cps)
-    n, k = x.shape
-    gram = x.T @ x / n
-    corr = x.T @ ys / n
-    l1 = np.zeros(k)
-    l2 = np.zeros(k)
-    l1[2 : 2 + len(cps)] = 1.0 / (CHANGEPOINT_SCALE * n)
-    l2[2 + len(cps) :] = 1.0 / (SEASONALITY_SCALE**2 * n)
-    beta = np.zeros(k)
-    for _ in range(500):
-        biggest = 0.0
-        for j in range(k):
-            rho = corr[j] - gram[j] @ beta + gram[j, j] * beta[j]
-            denom = gram[j, j] + 2.0 * l2[j]
-            if denom <= 0:
-                continue
-            new = np.sign(rho) * max(abs(rho) - l1[j], 0.0) / denom
-            biggest = max(biggest, abs(new - beta[j]))
-            beta[j] = new
-        if biggest < 1e-9:
-            break
-    return design(np.asarray(future_days, dtype="float64"), cps) @ beta * scale
+    cp_idx = np.unique(np.linspace(0, cut - 1, n_cp + 1).round().astype(int)[1:])
+    cps = (days[cp_idx] - t0) / span
+
+    def design(d: np.ndarray) -> np.ndarray:
+        t = (d - t0) / span
+        trend = np.column_stack([np.ones_like(t), t, *(np.maximum(t - s, 0.0) for s in cps)])
+        yearly = _fourier(d, YEARLY_PERIOD, YEARLY_ORDER)
+        weekly = _fourier(d, WEEKLY_PERIOD, WEEKLY_ORDER)
+        return np.column_stack([trend, yearly, weekly])
+
+    def season(period: float, order: int) -> list[float]:
+        return [SEASONALITY_SCALE * min(1.0, span / period) ** 2] * (2 * order)
+
+    priors = np.array(
+        [LEVEL_SCALE, LEVEL_SCALE]
+        + [CHANGEPOINT_SCALE] * len(cps)
+        + season(YEARLY_PERIOD, YEARLY_ORDER)
+        + season(WEEKLY_PERIOD, WEEKLY_ORDER)
+    )
+    # Least squares over the observations and, as further rows, the priors.
+    rows = np.vstack([design(days) / NOISE_SCALE, np.diag(1.0 / priors)])
+    wanted = np.append(y / scale / NOISE_SCALE, np.zeros(len(priors)))
+    beta = np.linalg.lstsq(rows, wanted, rcond=None)[0]
+    return design(np.asarray(future_days, dtype="float64")) @ beta * scale

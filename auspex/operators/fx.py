@@ -94,3 +94,37 @@ def convert_currency(
         defaulted.alias("rate_defaulted"),
         (F.col("close") * rate).alias("close_try"),
     )
+
+
+def cross_rates(latest: DataFrame) -> DataFrame:
+    """Lira per unit of every currency in ``latest`` (pair, rate, last_date): by its own pair with
+    the lira, else through the dollar, else NULL. ``rate_date`` is the oldest date used.
+
+    Every pair offers each of its currencies at most one way to a lira or dollar rate, so one
+    aggregate over a few rows per pair collects them all."""
+    base, quote = F.substring("pair", 1, 3), F.substring("pair", 4, 3)
+    good = F.when(F.col("rate") > 0, F.col("rate"))
+
+    def way(currency, rate, to, rank):
+        return F.struct(
+            currency.alias("currency"), to.alias("to"), rate.alias("rate"), F.lit(rank).alias("rank"), F.col("last_date").alias("day")
+        )
+
+    ways = latest.where(F.length("pair") == 6).select(
+        F.explode(F.array(way(base, good, quote, 0), way(quote, 1 / good, base, 1))).alias("way")
+    ).select("way.*")
+    # A lira pair counts in one direction only; the dollar needs no rate to itself.
+    usable = F.col("rate").isNotNull()
+    direct = F.when(usable & (F.col("to") == "TRY") & (F.col("rank") == 0), F.struct("rate", "day"))
+    dollars = F.when(usable & (F.col("to") == "USD"), F.struct("rank", "rate", "day"))
+    rates = ways.groupBy("currency").agg(F.min(direct).alias("direct"), F.min(dollars).alias("dollars"))
+    lira = rates.where(F.col("currency") == "USD").select("direct").scalar()
+    via = F.when(lira.isNotNull() & F.col("dollars").isNotNull(), F.col("dollars.rate") * lira["rate"])
+    return rates.where(F.col("currency") != "TRY").select(
+        "currency",
+        F.coalesce("direct.rate", via).alias("rate_try"),
+        F.when(F.col("direct").isNotNull(), "direct").when(via.isNotNull(), "via_usd").alias("route"),
+        F.when(F.col("direct").isNotNull(), F.col("direct.day"))
+        .when(via.isNotNull(), F.least(F.col("dollars.day"), lira["day"]))
+        .alias("rate_date"),
+    )

@@ -253,7 +253,7 @@ def arima_forecast(models: DataFrame, h: int = DEFAULT_HORIZON, start_date=None)
                 if path is None:
                     continue
                 path = repair_path(path, rec["last_close"])
-                label = _label(rec["p"], rec["d"], rec["q"])
+                label = _label(int(rec["p"]), int(rec["d"]), int(rec["q"]))
                 for step, (day, value) in enumerate(
                     zip(_dates(rec["last_date"], start_date, h), path), start=1
                 ):

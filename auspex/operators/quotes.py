@@ -15,7 +15,7 @@ so price and rate feeds share one implementation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auspex.functions import timeparse
@@ -37,6 +37,13 @@ def with_local_time(df: DataFrame) -> DataFrame:
     )
 
 
+def utc_instant(df: DataFrame, column: str) -> Column:
+    """A UTC wall-clock column as an instant, whatever the session's time zone."""
+    if df.schema[column].dataType.typeName() == "timestamp_ntz":
+        return F.concat(F.col(column).cast("string"), F.lit("Z")).cast("timestamp")
+    return F.col(column)
+
+
 def strip_timezone(quotes: DataFrame) -> DataFrame:
     """One row per landed row: its local wall-clock time and written UTC offset."""
     return quotes.select(
@@ -45,7 +52,7 @@ def strip_timezone(quotes: DataFrame) -> DataFrame:
         "ts",
         timeparse.local_timestamp(F.col("ts")).alias("local_ts"),
         timeparse.offset_minutes(F.col("ts")).alias("offset_minutes"),
-        F.col("received_at").cast("timestamp").alias("received_at"),
+        utc_instant(quotes, "received_at").alias("received_at"),
     )
 
 
@@ -104,7 +111,7 @@ def merge_quote_revisions(quotes: DataFrame) -> DataFrame:
         "volume",
         "dividends",
         "stock_splits",
-        "received_at",
+        utc_instant(quotes, "received_at").alias("received_at"),
     )
 
 

@@ -54,6 +54,20 @@ def load_or_refresh_bars(
     return ingest_prices(spark, data_dir, bars_path=location)
 
 
+def load_or_refresh_rates(
+    spark: SparkSession, data_dir: str, location: str | None = None, refresh: bool = False
+) -> DataFrame:
+    """Serve the stored daily exchange rates at ``location``; rebuild them from landed quotes
+    only when the table is missing or ``refresh`` is asked. Without any readable quote the
+    result is empty and a stored table stays as it was."""
+    location = location or table_location(spark, data_dir, "served_fx_bars")
+    if not refresh and tables.table_exists(spark, location):
+        return tables.read_table(spark, location, schemas.FX_BARS)
+    if quotes.with_local_time(landed.read_fx_quotes(spark, data_dir)).where("local_ts IS NOT NULL").isEmpty():
+        return spark.createDataFrame([], schemas.FX_BARS)
+    return ingest_fx(spark, data_dir, rates_path=location)
+
+
 def bars_csv_roundtrip(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the bars table as headed CSV (date first) and read it back."""
     location = location or table_location(spark, data_dir, "bars_csv")
@@ -79,6 +93,7 @@ def forecast_export(
     unit: str = units.USD_OUNCE,
     h: int = 30,
     location: str | None = None,
+    order: tuple = (1, None, 1),
 ) -> DataFrame:
     """Write the chosen forecasts (ARIMA, else seasonal, else line) as a dated table of
     predicted prices in ``unit``, sorted by instrument and date, and read it back."""
@@ -91,7 +106,7 @@ def forecast_export(
     # Fits run once: materialise them in the shared checkpoint folder before the global
     # sort, whose range sampling would otherwise evaluate the fits a second time.
     storage.checkpoint_dir(spark)
-    fitted = models.forecast_with_fallback(bars, h).checkpoint(eager=True)
+    fitted = models.forecast_with_fallback(bars, h, order).checkpoint(eager=True)
     chosen = fx.with_usd_try_rate(fitted, fx_bars)
     table = chosen.select(
         "symbol",

@@ -103,8 +103,10 @@ def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.moving_averages(bars_of(spark, data_dir))
 
 
-def rolling_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.rolling_stddev(bars_of(spark, data_dir))
+def rolling_stddev(
+    spark: SparkSession, data_dir: str, n: int = indicators.BOLLINGER_SIZE
+) -> DataFrame:
+    return indicators.rolling_stddev(bars_of(spark, data_dir), n)
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,8 +198,13 @@ def snapshot_all_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.snapshot_all_units(bars_of(spark, data_dir), fx_bars_of(spark, data_dir))
 
 
-def analysis_window(spark: SparkSession, data_dir: str, unit: str = units.USD_OUNCE) -> DataFrame:
-    return reports.analysis_window(bars_of(spark, data_dir), fx_bars_of(spark, data_dir), unit)
+def analysis_window(
+    spark: SparkSession,
+    data_dir: str,
+    unit: str = units.USD_OUNCE,
+    n: int = reports.ANALYSIS_BARS,
+) -> DataFrame:
+    return reports.analysis_window(bars_of(spark, data_dir), fx_bars_of(spark, data_dir), unit, n)
 
 
 def format_report(spark: SparkSession, data_dir: str, unit: str = units.USD_OUNCE) -> DataFrame:
@@ -321,9 +328,13 @@ def arima_fit(spark: SparkSession, data_dir: str, p: int = 1, d: int | None = No
 
 
 def arima_forecast(
-    spark: SparkSession, data_dir: str, h: int = forecast.DEFAULT_HORIZON, start_date=None
+    spark: SparkSession,
+    data_dir: str,
+    h: int = forecast.DEFAULT_HORIZON,
+    start_date=None,
+    order: tuple = models.DEFAULT_ORDER,
 ) -> DataFrame:
-    return models.arima_forecast(arima_fit(spark, data_dir), h, start_date)
+    return models.arima_forecast(arima_fit(spark, data_dir, *order), h, start_date)
 
 
 def arima_fixed_order(
@@ -340,24 +351,36 @@ def seasonal_forecast(
 
 
 def forecast_with_fallback(
-    spark: SparkSession, data_dir: str, h: int = forecast.DEFAULT_HORIZON, start_date=None
+    spark: SparkSession,
+    data_dir: str,
+    h: int = forecast.DEFAULT_HORIZON,
+    start_date=None,
+    order: tuple = models.DEFAULT_ORDER,
 ) -> DataFrame:
-    return models.forecast_with_fallback(bars_of(spark, data_dir), h, start_date=start_date)
+    return models.forecast_with_fallback(bars_of(spark, data_dir), h, order, start_date)
 
 
 def forecast_summary(
-    spark: SparkSession, data_dir: str, h: int = forecast.DEFAULT_HORIZON, unit: str = units.USD_OUNCE
+    spark: SparkSession,
+    data_dir: str,
+    h: int = forecast.DEFAULT_HORIZON,
+    unit: str = units.USD_OUNCE,
+    order: tuple = models.DEFAULT_ORDER,
 ) -> DataFrame:
     bars = bars_of(spark, data_dir)
-    chosen = models.forecast_with_fallback(bars, h)
+    chosen = models.forecast_with_fallback(bars, h, order)
     return forecast.forecast_summary(chosen, bars, fx_bars_of(spark, data_dir), unit)
 
 
 def history_with_forecast(
-    spark: SparkSession, data_dir: str, h: int = forecast.DEFAULT_HORIZON, unit: str = units.USD_OUNCE
+    spark: SparkSession,
+    data_dir: str,
+    h: int = forecast.DEFAULT_HORIZON,
+    unit: str = units.USD_OUNCE,
+    order: tuple = models.DEFAULT_ORDER,
 ) -> DataFrame:
     bars = bars_of(spark, data_dir)
-    chosen = models.forecast_with_fallback(bars, h)
+    chosen = models.forecast_with_fallback(bars, h, order)
     return forecast.history_with_forecast(bars, chosen, fx_bars_of(spark, data_dir), unit)
 
 
@@ -380,3 +403,8 @@ def quarantined_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intraday_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.intraday_range(landed.read_quotes(spark, data_dir))
+
+
+def fx_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest lira rate of every currency, through the dollar where no lira pair exists."""
+    return fx.cross_rates(latest_fx_rate(spark, data_dir))

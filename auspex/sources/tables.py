@@ -126,7 +126,8 @@ def write_bars_csv(bars: DataFrame, location: str) -> str:
         "volume",
     ).sortWithinPartitions("symbol", "date")
     target = _next_version(bars.sparkSession, location)
-    out.write.mode("errorifexists").option("header", True).csv(target)
+    writer = out.write.mode("errorifexists").option("header", True)
+    writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(target)
     return target
 
 
