@@ -49,10 +49,12 @@ def pack(doc_ids: list[int], lengths: list[int], ids: np.ndarray) -> bytes:
     rest, levels = ids.astype("<u4"), 0
     while levels == 0 or len(rest):
         goes_on = rest > 255
-        marks = np.add.reduceat(goes_on, np.arange(0, len(rest), BLOCK), dtype=np.uint64) if len(rest) else np.zeros(0, np.uint64)
+        bitmap = np.packbits(goes_on, bitorder="little")
+        starts = np.arange(0, len(bitmap), BLOCK // 8)
+        marks = np.add.reduceat(np.bitwise_count(bitmap), starts, dtype="<u8") if len(rest) else np.zeros(0, "<u8")
         before = np.cumsum(marks, dtype="<u8") - marks
-        parts += [struct.pack("<Q", len(rest)), rest.astype(np.uint8).tobytes(), np.packbits(goes_on, bitorder="little").tobytes(), before.astype("<u8").tobytes()]
-        rest = (rest[goes_on] >> 8) - 0
+        parts += [struct.pack("<Q", len(rest)), rest.astype(np.uint8).tobytes(), bitmap.tobytes(), before.tobytes()]
+        rest = rest[goes_on] >> 8
         levels += 1
     size = HEAD.size + sum(map(len, parts))
     return b"".join([HEAD.pack(MAGIC, len(doc_ids), len(ids), levels, size), *parts])
@@ -131,24 +133,21 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize
-        self.rare: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        return self.rare[piece]
+        if _WORD(piece):
+            ids = [token.id for token in self.merge(piece.encode().decode("latin-1").translate(_BYTES))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        if len(self) < self.KEPT:
+            self[piece] = packed
+        return packed
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit numbers."""
         pieces = [text] if _TOGETHER(text) else _PIECES(text)
-        new = list({piece for piece in pieces if piece not in self})
-        if new:
-            words = [piece for piece in new if _WORD(piece)]
-            others = [piece for piece in new if not _WORD(piece)]
-            tokens = [[t.id for t in self.merge(w.encode().decode("latin-1").translate(_BYTES))] for w in words]
-            tokens += [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
-            self.rare = {piece: array("I", ids).tobytes() for piece, ids in zip(words + others, tokens)}
-            if len(self) < self.KEPT:
-                self.update(self.rare)
-        return b"".join(map(self.__getitem__, pieces))
+        return b"".join([self[piece] for piece in pieces])
 
 
 #: Kept from task to task, as a worker's next texts have many of the same words.
