@@ -23,22 +23,31 @@ def _mean(total: str, count: str):
     return F.try_divide(F.col(total), F.nullif(F.col(count), F.lit(0)))
 
 
-def daily_means(counted: DataFrame, key: str = "symbol", columns=BAR_COLUMNS) -> DataFrame:
-    """Per series and local date: mean of the non-NULL counted values, and ``n_rows``.
-
-    The close of a feed that never has a counted close is its ``adj_close``.
-    """
+def feed_days(counted: DataFrame, key: str = "symbol", columns=BAR_COLUMNS) -> DataFrame:
+    """Per series, source and local date: sum and number of the non-NULL counted values."""
     needed = sorted(set(columns) | {"close", "adj_close"})
-    feed_day = counted.groupBy(key, "source", F.col("local_date").alias("date")).agg(
+    return counted.groupBy(key, "source", F.col("local_date").alias("date")).agg(
         *[F.sum(c).alias(f"_s_{c}") for c in needed],
         *[F.count(c).alias(f"_n_{c}") for c in needed],
         F.count(F.lit(1)).alias("_rows"),
     )
+
+
+def daily_means(counted: DataFrame, key: str = "symbol", columns=BAR_COLUMNS) -> DataFrame:
+    """Per series and local date: mean of the non-NULL counted values, and ``n_rows``.
+
+    The close of a feed that never has a counted close is its ``adj_close``.
+    """
+    return means_of_feed_days(feed_days(counted, key, columns), key, columns)
+
+
+def means_of_feed_days(feed_day: DataFrame, key: str = "symbol", columns=BAR_COLUMNS) -> DataFrame:
+    """The daily means from all ``feed_days`` of the series."""
     # Every later step is per series: partition once on the key and keep it. The count is
     # the configured shuffle parallelism rather than left to size-based coalescing: the
     # per-series steps (calendar expansion, long windows, recursions) are heavy in CPU but
     # light in shuffled bytes, and would otherwise be packed into a few tasks.
-    parts = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = int(feed_day.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     feed_day = feed_day.repartition(parts, key)
     flagged = feed_day.withColumn(
         "_has_close", F.sum("_n_close").over(Window.partitionBy(key, "source")) > 0

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from auspex.functions import units
 from auspex.functions.numeric import pct_diff
 from auspex.operators import fx
+from auspex.operators.quotes import left_join_reusing
 from auspex.operators.reports import numbered, tail_rows
 
 DEFAULT_HORIZON = 30
@@ -237,7 +238,9 @@ def forecast_summary(
     obs = bars.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_history"), _newest("close").alias("_last")
     )
-    joined = fx.with_usd_try_rate(final.join(obs, "symbol", "inner"), fx_bars)
+    # Every forecast has a history; both come from one pass over it.
+    with_history = left_join_reusing(final.where(F.col("symbol").isNotNull()), obs, ["symbol"])
+    joined = fx.with_usd_try_rate(with_history, fx_bars)
     last_price = units.in_unit(F.col("_last"), unit, F.col("rate"))
     final_price = units.in_unit(F.col("_final"), unit, F.col("rate"))
     change = pct_diff(final_price, last_price)

@@ -75,13 +75,12 @@ def convert_currency(
 
     Bars of symbols missing from the master are left out. Lira quotes use rate 1; a
     currency without a usable rate uses ``default`` and is flagged."""
-    # One row per currency pair: adaptive execution broadcasts it after measuring its
-    # actual size, and falls back to a shuffled join if it were ever large.
+    # Rates go to the instruments first, so bars are joined once, by symbol, and never meet
+    # on the few currencies.
     rates = latest_fx_rate(fx_bars).select(F.col("pair").alias("_pair"), F.col("rate").alias("_rate"))
-    master = instruments.select("symbol", "currency")
-    joined = bars.join(master, "symbol", "inner").join(
-        rates, F.concat(F.col("currency"), F.lit("TRY")) == F.col("_pair"), "left"
-    )
+    pair = F.concat(F.col("currency"), F.lit("TRY"))
+    master = instruments.select("symbol", "currency").join(rates, pair == F.col("_pair"), "left")
+    joined = bars.join(master, "symbol", "inner")
     is_try = F.col("currency") == F.lit("TRY")
     rate = F.when(is_try, F.lit(1.0)).otherwise(F.coalesce(F.col("_rate"), F.lit(default)))
     defaulted = ~is_try & F.col("_rate").isNull()

@@ -329,6 +329,7 @@ SPEC_FORECAST_SCHEMA = StructType(
         StructField("p", IntegerType()),
         StructField("d", IntegerType()),
         StructField("q", IntegerType()),
+        StructField("start_date", DateType()),
         StructField("step", IntegerType()),
         StructField("value", DoubleType()),
         StructField("model", StringType()),
@@ -344,6 +345,12 @@ def _int_or_none(value):
 
 
 def _spec_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    # Rows without a date of their own name the start dates asked for.
+    asked = pdf["date"].isna()
+    starts = [None if pd.isna(day) else day for day in pdf.loc[asked, "start_date"]]
+    pdf = pdf[~asked]
+    if pdf.empty or not starts:
+        return pd.DataFrame(columns=SPEC_FORECAST_SCHEMA.fieldNames())
     p, q = int(pdf["p"].iloc[0]), int(pdf["q"].iloc[0])
     d = _int_or_none(pdf["d"].iloc[0])
     fit_d = _int_or_none(pdf["_fit_d"].iloc[0])
@@ -354,22 +361,30 @@ def _spec_group(pdf: pd.DataFrame) -> pd.DataFrame:
     if result is None:
         return pd.DataFrame(columns=SPEC_FORECAST_SCHEMA.fieldNames())
     _, path, label = result
+    paths = np.tile(np.asarray(path, dtype="float64"), len(starts))
+    last_date = pd.Timestamp(dates[-1]).date()
+    if label == "seasonal":
+        days = [day for start in starts for day in _dates(last_date, start, h)]
+        paths = repair_path(seasonal_path(dates, close, days), float(close[-1]))
     return pd.DataFrame(
         {
             "symbol": pdf["symbol"].iloc[0],
             "p": p,
             "d": d,
             "q": q,
-            "step": np.arange(1, h + 1, dtype="int32"),
-            "value": np.asarray(path, dtype="float64"),
+            "start_date": [start for start in starts for _ in range(h)],
+            "step": np.tile(np.arange(1, h + 1, dtype="int32"), len(starts)),
+            "value": paths,
             "model": label,
-            "last_date": pd.Timestamp(dates[-1]).date(),
+            "last_date": last_date,
         }
     ).astype({"d": "Int32"})
 
 
 def forecasts_by_spec(bars: DataFrame, specs: DataFrame) -> DataFrame:
-    """Fallback forecasts per (symbol, p, d, q) in ``specs`` (with horizon ``_h``).
+    """Fallback forecasts per (symbol, p, d, q, start_date) in ``specs`` (with horizon ``_h``).
+
+    Each (symbol, p, d, q) is fitted once; only a seasonal forecast differs between start dates.
 
     Orders left open (``d`` NULL) take the ADF choice, made once per symbol rather than
     once per requested order. The series is then joined to each requested order, so every
@@ -378,11 +393,13 @@ def forecasts_by_spec(bars: DataFrame, specs: DataFrame) -> DataFrame:
     from auspex.operators.stationarity import log_prices, make_stationary
 
     chosen = make_stationary(log_prices(bars)).select("symbol", F.col("d").alias("_adf_d"))
-    resolved = specs.join(chosen, "symbol", "left").withColumn(
+    orders = specs.groupBy("symbol", "p", "d", "q").agg(F.max("_h").alias("_h"))
+    resolved = orders.join(chosen, "symbol", "left").withColumn(
         "_fit_d", F.coalesce(F.col("d"), F.col("_adf_d"))
     )
     series = bars.select("symbol", "date", "close")
-    joined = series.join(resolved, "symbol", "inner")
+    asked = specs.select("symbol", "p", "d", "q", "start_date")
+    joined = series.join(resolved, "symbol", "inner").unionByName(asked, allowMissingColumns=True)
     return apply_per_group(joined, ["symbol", "p", "d", "q"], _spec_group, SPEC_FORECAST_SCHEMA)
 
 
@@ -393,6 +410,7 @@ def forecast_backtest(bars: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
     Only symbols with more than ``h`` bars and no missing close take part. The forecast
     dates are the held-out dates, since bars are one per calendar day."""
     from auspex.operators.forecast import forecast_errors, holdout_frame
+    from auspex.operators.quotes import left_join_reusing
 
     frame = holdout_frame(bars, h)
     history = frame.where(F.col("_rn") <= F.col("_cut")).select("symbol", "date", "close")
@@ -400,7 +418,8 @@ def forecast_backtest(bars: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:
         "symbol", "date", F.col("close").alias("_actual"), F.col("_cut").alias("n_train")
     )
     predicted = forecast_with_fallback(history, h)
-    scored = predicted.join(held, ["symbol", "date"], "inner")
+    known = predicted.where(F.col("symbol").isNotNull())
+    scored = left_join_reusing(known, held, ["symbol", "date"])
     return scored.groupBy("symbol").agg(
         F.first("model").alias("model"),
         F.first("n_train").cast("long").alias("n_train"),

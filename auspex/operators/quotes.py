@@ -137,6 +137,16 @@ def feeds_with_close(counted: DataFrame, key: str = "symbol") -> DataFrame:
     )
 
 
+def left_join_reusing(rows: DataFrame, derived: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of ``rows`` with a table derived from them; NULL keys match each other.
+
+    An ordinary join filters NULL keys out of one side, which makes the two sides' scans and
+    first shuffles differ. Without that filter Spark runs them once and reuses the result."""
+    renamed = derived.withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    match = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    return rows.join(renamed, match, "left").drop(*[f"_k_{k}" for k in keys])
+
+
 def with_resolved_close(counted: DataFrame, key: str = "symbol") -> DataFrame:
     """Replace ``close`` by ``adj_close`` on every row of a feed whose counted rows never
     have a close. Per feed, never per row.
@@ -146,7 +156,7 @@ def with_resolved_close(counted: DataFrame, key: str = "symbol") -> DataFrame:
     by adaptive execution)."""
     flags = feeds_with_close(counted, key)
     return (
-        counted.join(flags, [key, "source"], "left")
+        left_join_reusing(counted, flags, [key, "source"])
         .withColumn(
             "close", F.when(F.col("_has_close"), F.col("close")).otherwise(F.col("adj_close"))
         )
@@ -192,7 +202,7 @@ def clean_bars(quotes: DataFrame) -> DataFrame:
         "local_date",
         *[F.last(c, ignorenulls=True).over(before_day).alias(f"_carry_{c}") for c in BAR_COLUMNS],
     )
-    return filled_in_day.join(carry, ["symbol", "local_date"], "left").select(
+    return left_join_reusing(filled_in_day, carry, ["symbol", "local_date"]).select(
         "symbol",
         "source",
         "local_ts",
@@ -206,17 +216,20 @@ def drop_missing(quotes: DataFrame) -> DataFrame:
     return merged.where(usable(F.col("close"))).select("symbol", "source", "local_ts", "close")
 
 
-def quote_validation_report(quotes: DataFrame) -> DataFrame:
-    """Per symbol, how many landed rows show each data problem.
+def quote_validation_report(quotes: DataFrame, by_day: bool = False) -> DataFrame:
+    """Per symbol (and, with ``by_day``, local ``date``), how many landed rows show each data
+    problem. The counts of a symbol's days add up to those of the symbol.
 
     Plan: one map-side-combined grouping of identical rows (with their multiplicity) feeds
     every count; the supersession check is a window over distinct rows keyed by the bar key.
+    Unreadable rows have no local time and supersede nothing, so a hash of the row spreads them.
     """
     raw_cols = quotes.columns
     distinct = quotes.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_mult"))
     parsed = with_local_time(distinct)
-    bar_key = Window.partitionBy("symbol", "source", "local_ts")
     readable = F.col("local_ts").isNotNull()
+    spread = F.when(~readable, F.xxhash64(*raw_cols))
+    bar_key = Window.partitionBy("symbol", "source", "local_ts", spread)
     flagged = parsed.withColumn(
         "_superseded",
         readable & (F.col("received_at") < F.max("received_at").over(bar_key)),
@@ -227,7 +240,8 @@ def quote_validation_report(quotes: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(F.when(cond, mult)), F.lit(0)).cast("long")
 
     late_limit = F.col("local_date").cast("timestamp_ntz") + F.expr("INTERVAL 8 DAYS")
-    return flagged.groupBy("symbol").agg(
+    keys = ["symbol", F.col("local_date").alias("date")] if by_day else ["symbol"]
+    return flagged.groupBy(*keys).agg(
         F.sum(mult).cast("long").alias("rows"),
         rows_where(~readable).alias("bad_ts"),
         (F.sum(mult) - F.count(F.lit(1))).cast("long").alias("repeats"),

@@ -135,7 +135,7 @@ def serve_forecast_requests(valid: DataFrame, bars: DataFrame, fx_bars: DataFram
     rebuilt from the landed quotes when this job runs)."""
     from auspex.operators import models
 
-    specs = valid.groupBy("symbol", "p", "d", "q").agg(F.max("horizon_days").alias("_h"))
+    specs = valid.groupBy("symbol", "p", "d", "q", "start_date").agg(F.max("horizon_days").alias("_h"))
     # The fits are the expensive part: materialise them once in the shared checkpoint
     # folder so the join below, retries and lost executors never refit.
     storage.checkpoint_dir(valid.sparkSession)
@@ -145,6 +145,7 @@ def serve_forecast_requests(valid: DataFrame, bars: DataFrame, fx_bars: DataFram
         & (valid["p"] == paths["p"])
         & valid["d"].eqNullSafe(paths["d"])
         & (valid["q"] == paths["q"])
+        & valid["start_date"].eqNullSafe(paths["start_date"])
         & (paths["step"] <= valid["horizon_days"])
     )
     joined = valid.join(paths, cond, "inner").select(

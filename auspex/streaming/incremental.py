@@ -3,21 +3,21 @@
 Every streaming job here has the same shape:
 
 * the landed feed is read as a file stream (``readStream`` with the declared schema);
-* each micro-batch is landed in a bucketed copy of the feed under the job's state folder,
-  in a new folder per write attempt named after the batch id; readers take one committed
-  attempt per batch id, so a replayed batch never adds rows twice and nothing is
-  overwritten;
-* the buckets the batch touched (a bucket is ``pmod(xxhash64(key), buckets)``) are
-  recomputed from all landed rows of those buckets with the same batch operator the
-  batch jobs use, and written as a new result version of those buckets; readers take each
-  bucket from its newest committed result;
+* each micro-batch is landed in the job's state folder, bucketed by series
+  (``pmod(xxhash64(key), buckets)``) and sorted by local day;
+* the days that the batch touched are summed up anew from all their landed rows, and the
+  summaries are stored as well. Rows of other days are not read: the scan skips them by the
+  day ranges that Parquet keeps;
+* the result is computed for the touched buckets from the newest summary of each day, which
+  is a few rows for each series and day however many quotes there were, and written as a new
+  version of those buckets;
 * progress is kept in the streaming checkpoint, so a stopped job resumes after the last
   committed batch without skipping or repeating rows.
 
-Because outputs are recomputed from all rows of a series, late rows and revisions of any
-age update exactly the days they belong to, and the final table equals the batch result
-whatever the batch sizes or restarts. Only touched buckets are rewritten, so a batch costs
-the history of the series it touches, not of the whole feed.
+Every write goes to a new folder named after the batch id; readers take one committed attempt
+per batch id, so a replayed batch never adds rows twice and nothing is overwritten. Late rows
+and revisions of any age update exactly the days they belong to, and the final table equals
+the batch result whatever the batch sizes or restarts.
 """
 
 from __future__ import annotations
@@ -26,16 +26,20 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import BooleanType, DateType, IntegerType, StringType, StructField, StructType
 
+from auspex.functions import timeparse
+from auspex.operators.quotes import unreadable_rows
 from auspex.sources import tables
 
 DEFAULT_BUCKETS = 16
 BUCKET = "landing_bucket"
 BATCH = "landing_batch"
 RESULT = "result_version"
+DAY = "landing_day"
+MARK = "only_marks_bucket"
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -77,55 +81,94 @@ def _one_per_batch(attempts: list[str]) -> list[str]:
     return list(chosen.values())
 
 
-class BucketedRecompute:
-    """``foreachBatch`` handler: land the batch, recompute the touched buckets."""
+def _read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Rows of one committed attempt per batch under ``root``, with their attempt and bucket."""
+    stored = StructType([*schema.fields, StructField(BATCH, StringType()), StructField(BUCKET, IntegerType())])
+    attempts = _one_per_batch(_committed(spark, root, BATCH))
+    if not attempts:
+        return spark.createDataFrame([], stored)
+    return spark.read.schema(stored).option("basePath", root).parquet(root).where(F.col(BATCH).isin(attempts))
+
+
+class DailyUpkeep:
+    """``foreachBatch`` handler: land the batch, sum up its days anew, update the result.
+
+    ``summarise`` turns landed rows into summaries with the columns ``key`` and ``date`` (NULL for
+    unreadable rows), each from rows of that series and day alone; ``finish`` turns the summaries
+    of whole series into the result. With ``quarantine_dir`` set, unreadable rows go there too."""
 
     def __init__(
         self,
         state_dir: str,
         output_dir: str,
         key: str,
-        compute: Callable[[DataFrame], DataFrame],
+        summarise: Callable[[DataFrame], DataFrame],
+        finish: Callable[[DataFrame], DataFrame],
         schema: StructType,
         buckets: int = DEFAULT_BUCKETS,
+        quarantine_dir: str | None = None,
     ):
         self.landed_dir = os.path.join(state_dir, "landed")
+        self.days_dir = os.path.join(state_dir, "days")
         self.output_dir = output_dir
         self.key = key
-        self.compute = compute
-        self.schema = schema
+        self.summarise = summarise
+        self.finish = finish
+        self.schema = StructType([*schema.fields, StructField(DAY, DateType())])
         self.buckets = buckets
+        self.quarantine_dir = quarantine_dir
+
+    def _write(self, rows: DataFrame, root: str, attempt: str, column: str = BATCH) -> None:
+        bucketed = rows.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+        bucketed.write.mode("errorifexists").partitionBy(BUCKET).parquet(os.path.join(root, f"{column}={attempt}"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staged = batch.withColumn(BUCKET, bucket_of(self.key, self.buckets))
-        attempt_dir = os.path.join(self.landed_dir, f"{BATCH}={_attempt(batch_id)}")
-        staged.write.mode("errorifexists").partitionBy(BUCKET).parquet(attempt_dir)
-        # At most ``buckets`` small integers reach the driver.
-        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+        spark, key, attempt = batch.sparkSession, self.key, _attempt(batch_id)
+        rows = batch.withColumn(DAY, F.to_date(timeparse.local_timestamp(F.col("ts"))))
+        bucket = bucket_of(key, self.buckets)
+        self._write(rows.sortWithinPartitions(bucket, DAY), self.landed_dir, attempt)
+        if self.quarantine_dir:
+            self._write(unreadable_rows(batch), self.quarantine_dir, attempt)
+        # At most ``buckets`` rows reach the driver.
+        touched = rows.groupBy(bucket.alias("bucket")).agg(F.min(DAY).alias("first"), F.max(DAY).alias("last")).collect()
         if not touched:
             return
-        landed_schema = StructType(list(self.schema.fields)).add(BATCH, StringType()).add(
-            BUCKET, IntegerType()
+        in_touched = F.col(BUCKET).isin([row["bucket"] for row in touched])
+        in_range = F.col(DAY).isNull()
+        known = [row for row in touched if row["first"]]
+        if known:
+            in_range |= F.col(DAY).between(min(row["first"] for row in known), max(row["last"] for row in known))
+        days = rows.select(F.col(key).alias("_key"), F.col(DAY).alias("_day")).distinct()
+        same_day = F.col(key).eqNullSafe(F.col("_key")) & F.col(DAY).eqNullSafe(F.col("_day"))
+        landed = _read_batches(spark, self.landed_dir, self.schema).where(in_touched & in_range)
+        summaries = self.summarise(landed.join(days, same_day, "left_semi").drop(BATCH, BUCKET, DAY))
+        self._write(summaries, self.days_dir, attempt)
+
+        newest = F.max(BATCH).over(Window.partitionBy(key, "date"))
+        current = (
+            _read_batches(spark, self.days_dir, summaries.schema)
+            .where(in_touched)
+            .withColumn("_newest", newest)
+            .where(F.col(BATCH) == F.col("_newest"))
+            .drop(BATCH, BUCKET, "_newest")
         )
-        history = (
-            spark.read.schema(landed_schema)
-            .option("basePath", self.landed_dir)
-            .parquet(self.landed_dir)
-            .where(F.col(BATCH).isin(_one_per_batch(_committed(spark, self.landed_dir, BATCH))))
-            .where(F.col(BUCKET).isin(touched))
-            .drop(BATCH, BUCKET)
-        )
-        result = self.compute(history).withColumn(BUCKET, bucket_of(self.key, self.buckets))
-        result_dir = os.path.join(self.output_dir, f"{RESULT}={_attempt(batch_id)}")
-        result.write.mode("errorifexists").partitionBy(BUCKET).parquet(result_dir)
+        # A row that only marks its bucket as updated: its rows may all be gone.
+        marks = spark.createDataFrame([(row["bucket"], True) for row in touched], f"{BUCKET} int, {MARK} boolean")
+        result = self.finish(current).withColumn(BUCKET, bucket).unionByName(marks, allowMissingColumns=True)
+        result.write.mode("errorifexists").partitionBy(BUCKET).parquet(os.path.join(self.output_dir, f"{RESULT}={attempt}"))
+
+
+def read_quarantine(spark: SparkSession, quarantine_dir: str, schema: StructType) -> DataFrame:
+    """The landed rows set aside as unreadable, with the ``reason``."""
+    kept = StructType([*schema.fields, StructField("reason", StringType())])
+    return _read_batches(spark, quarantine_dir, kept).drop(BATCH, BUCKET)
 
 
 def run_to_completion(
     spark: SparkSession,
     source_path: str,
     schema: StructType,
-    handler: BucketedRecompute,
+    handler: DailyUpkeep,
     checkpoint: str,
     files_per_batch: int = 1,
 ) -> None:
@@ -155,9 +198,9 @@ def read_output(spark: SparkSession, output_dir: str, schema: StructType) -> Dat
                 newest[int(name.split("=", 1)[1])] = version
     if not newest:
         return spark.createDataFrame([], schema)
-    full = StructType(list(schema.fields)).add(RESULT, StringType()).add(BUCKET, IntegerType())
+    full = StructType([*schema.fields, StructField(MARK, BooleanType()), StructField(RESULT, StringType()), StructField(BUCKET, IntegerType())])
     pick = F.lit(False)
     for bucket, version in newest.items():
         pick = pick | ((F.col(BUCKET) == bucket) & (F.col(RESULT) == version))
     stored = spark.read.schema(full).option("basePath", output_dir).parquet(output_dir)
-    return stored.where(pick).drop(RESULT, BUCKET)
+    return stored.where(pick & F.col(MARK).isNull()).drop(RESULT, BUCKET, MARK)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -25,69 +25,102 @@ from auspex.operators import daily, fx, quotes
 from auspex.sources import landed, schemas, storage
 from auspex.streaming.incremental import (
     DEFAULT_BUCKETS,
-    BucketedRecompute,
+    DailyUpkeep,
     read_output,
+    read_quarantine,
     run_to_completion,
 )
 
 LATE_AFTER_DAYS = 8
 
 
-def _state(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str, str]:
-    base = os.path.join(storage.dataset_dir(spark, data_dir), "streams", job)
-    return os.path.join(base, "state"), os.path.join(base, "output"), os.path.join(base, "checkpoint")
+def _folder(spark: SparkSession, data_dir: str, job: str, part: str) -> str:
+    return os.path.join(storage.dataset_dir(spark, data_dir), "daily-streams", job, part)
 
 
-def _run(spark, data_dir, job, table, key, compute, out_schema, buckets, files_per_batch):
-    state, output, checkpoint = _state(spark, data_dir, job)
+def _run(spark, data_dir, job, table, key, summarise, finish, out_schema, buckets, files_per_batch, quarantine=False):
+    state, output, checkpoint, aside = (_folder(spark, data_dir, job, part) for part in ("state", "output", "checkpoint", "quarantine"))
     source_schema = schemas.QUOTES if table == "quotes" else schemas.FX_QUOTES
-    handler = BucketedRecompute(state, output, key, compute, source_schema, buckets)
+    handler = DailyUpkeep(state, output, key, summarise, finish, source_schema, buckets, aside if quarantine else None)
     run_to_completion(
         spark, landed.table_path(data_dir, table), source_schema, handler, checkpoint, files_per_batch
     )
     return read_output(spark, output, out_schema)
 
 
-# ---- per-bucket computations ----------------------------------------------------------------
+# ---- summaries of days, and results from them ----------------------------------------------
 
 
-def latest_prices(landed_quotes: DataFrame) -> DataFrame:
-    """Per symbol: the newest local time with a usable (resolved) close among merged
-    quote rows, the mean close there and how many rows quote it."""
-    merged = quotes.with_resolved_close(quotes.counted_rows(landed_quotes, "symbol"))
-    priced = merged.where(F.col("close").isNotNull())
-    newest = priced.groupBy("symbol").agg(F.max("local_ts").alias("local_ts"))
-    at_newest = priced.join(newest, ["symbol", "local_ts"], "left_semi")
-    return at_newest.groupBy("symbol", "local_ts").agg(
-        F.avg("close").alias("close"), F.count(F.lit(1)).alias("n_sources")
+def quote_days(landed_quotes: DataFrame) -> DataFrame:
+    return daily.feed_days(quotes.counted_rows(landed_quotes, "symbol"), "symbol")
+
+
+def bars_of_days(days: DataFrame) -> DataFrame:
+    return daily.filled_grid(daily.means_of_feed_days(days, "symbol"), "symbol")
+
+
+def rate_days(landed_fx: DataFrame) -> DataFrame:
+    return daily.feed_days(quotes.counted_rows(landed_fx, "pair"), "pair", quotes.FX_BAR_COLUMNS)
+
+
+def rates_of_days(days: DataFrame) -> DataFrame:
+    """Latest filled daily rate per pair."""
+    means = daily.means_of_feed_days(days, "pair", quotes.FX_BAR_COLUMNS)
+    return fx.latest_fx_rate(daily.filled_grid(means, "pair", quotes.FX_BAR_COLUMNS))
+
+
+def newest_of_days(landed_quotes: DataFrame) -> DataFrame:
+    """Per feed and day: the newest local time with a close, its sum and number there, and the
+    same for the adjusted close."""
+    times = quotes.counted_rows(landed_quotes, "symbol").groupBy("symbol", "source", "local_date", "local_ts")
+    sums = times.agg(*[f(c).alias(f"{name}_{c}") for c in ("close", "adj_close") for name, f in (("n", F.count), ("s", F.sum))])
+
+    def newest(c: str):
+        found = F.struct("local_ts", F.col(f"s_{c}").alias("total"), F.col(f"n_{c}").alias("n"))
+        return F.max(F.when(F.col(f"n_{c}") > 0, found)).alias(c)
+
+    return sums.groupBy("symbol", "source", F.col("local_date").alias("date")).agg(newest("close"), newest("adj_close"))
+
+
+def latest_prices(days: DataFrame) -> DataFrame:
+    """Per symbol: the newest local time with a usable (resolved) close, the mean close there and
+    how many rows quote it."""
+    feeds = days.groupBy("symbol", "source").agg(F.coalesce(F.max("close"), F.max("adj_close")).alias("at")).select("symbol", "at.*")
+    newest = F.max("local_ts").over(Window.partitionBy("symbol"))
+    return (
+        feeds.withColumn("_newest", newest)
+        .where(F.col("local_ts") == F.col("_newest"))
+        .groupBy("symbol", "local_ts")
+        .agg((F.sum("total") / F.sum("n")).alias("close"), F.sum("n").alias("n_sources"))
     )
 
 
-def on_time_daily(landed_quotes: DataFrame) -> DataFrame:
-    """Daily mean close from rows that landed within seven days of their local date;
-    later rows are counted per day but not used. A row's lateness depends only on the
-    row, so the result is the same whatever the batches."""
+def on_time_days(landed_quotes: DataFrame) -> DataFrame:
+    """Per feed and day: sums of the rows that landed within seven days of their local date, and
+    the number of later ones. A row's lateness depends only on the row, so the result is the same
+    whatever the batches."""
     parsed = quotes.with_local_time(landed_quotes).where(F.col("local_ts").isNotNull())
     limit = F.col("local_date").cast("timestamp_ntz") + F.make_interval(days=F.lit(LATE_AFTER_DAYS))
     flagged = parsed.withColumn("_on_time", F.col("received_at") < limit)
-    on_time = quotes.with_resolved_close(
-        quotes.counted_rows(
-            flagged.where(F.col("_on_time")).drop("_on_time", "local_ts", "local_date"), "symbol"
-        )
-    )
-    kept = on_time.groupBy("symbol", F.col("local_date").alias("date")).agg(
-        F.avg("close").alias("close"), F.count(F.lit(1)).alias("n_rows")
-    )
-    late = (
-        flagged.where(~F.col("_on_time"))
-        .drop("_on_time", "local_ts")
-        .distinct()
-        .groupBy("symbol", F.col("local_date").alias("date"))
-        .agg(F.count(F.lit(1)).alias("late_rows"))
-    )
-    return kept.join(late, ["symbol", "date"], "left").select(
-        "symbol", "date", "close", "n_rows", F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows")
-    )
+    on_time = flagged.where("_on_time").drop("_on_time", "local_ts", "local_date")
+    late = flagged.where(~F.col("_on_time")).drop("_on_time", "local_ts").distinct()
+    late_days = late.groupBy("symbol", "source", F.col("local_date").alias("date")).agg(F.count(F.lit(1)).alias("late_rows"))
+    return daily.feed_days(quotes.counted_rows(on_time, "symbol"), "symbol", ("close",)).unionByName(late_days, allowMissingColumns=True)
+
+
+def on_time_daily(days: DataFrame) -> DataFrame:
+    """Daily mean close from the rows on time, with the number of late rows, which don't count."""
+    kept = daily.means_of_feed_days(days.where(F.col("_rows").isNotNull()), "symbol", ("close",))
+    late = days.groupBy("symbol", "date").agg(F.coalesce(F.sum("late_rows"), F.lit(0)).alias("late_rows"))
+    return quotes.left_join_reusing(kept, late, ["symbol", "date"]).select("symbol", "date", "close", "n_rows", "late_rows")
+
+
+def validation_days(landed_quotes: DataFrame) -> DataFrame:
+    return quotes.quote_validation_report(landed_quotes, by_day=True)
+
+
+def validation_totals(days: DataFrame) -> DataFrame:
+    return days.groupBy("symbol").agg(*[F.sum(c).alias(c) for c in days.columns if c not in ("symbol", "date")])
 
 
 # ---- jobs ----------------------------------------------------------------------------------------
@@ -114,24 +147,24 @@ def _schema(spec: str) -> StructType:
 LATEST_PRICE_OUT = _schema("symbol string, local_ts timestamp_ntz, close double, n_sources long")
 
 
-def latest_rates(landed_fx: DataFrame) -> DataFrame:
-    """Latest filled daily rate per pair from landed exchange-rate rows."""
-    return fx.latest_fx_rate(daily.fx_daily_bars(landed_fx))
-
-
 def stream_ingest_quotes(
     spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS, files_per_batch: int = 1
 ) -> DataFrame:
-    """Keep the daily bars table current as quotes land."""
-    return _run(spark, data_dir, "bars", "quotes", "symbol", daily.daily_bars, BARS_OUT,
-                buckets, files_per_batch)
+    """Keep the daily bars table current as quotes land; unreadable rows are set aside."""
+    return _run(spark, data_dir, "bars", "quotes", "symbol", quote_days, bars_of_days, BARS_OUT,
+                buckets, files_per_batch, quarantine=True)
+
+
+def quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that ``stream_ingest_quotes`` set aside so far, with the reason."""
+    return read_quarantine(spark, _folder(spark, data_dir, "bars", "quarantine"), schemas.QUOTES)
 
 
 def stream_latest_prices(
     spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS, files_per_batch: int = 1
 ) -> DataFrame:
     """Keep each instrument's most recent quoted price current as quotes land."""
-    return _run(spark, data_dir, "latest_prices", "quotes", "symbol", latest_prices,
+    return _run(spark, data_dir, "latest_prices", "quotes", "symbol", newest_of_days, latest_prices,
                 LATEST_PRICE_OUT, buckets, files_per_batch)
 
 
@@ -139,7 +172,7 @@ def stream_fx_latest_rate(
     spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS, files_per_batch: int = 1
 ) -> DataFrame:
     """Keep the latest daily rate of each pair current as exchange-rate quotes land."""
-    return _run(spark, data_dir, "fx_latest", "fx_quotes", "pair", latest_rates,
+    return _run(spark, data_dir, "fx_latest", "fx_quotes", "pair", rate_days, rates_of_days,
                 _schema("pair string, last_date date, rate double"), buckets, files_per_batch)
 
 
@@ -151,7 +184,7 @@ def stream_validation_counts(
         "symbol string, rows long, bad_ts long, repeats long, superseded long, null_close long, "
         "non_positive_close long, high_below_low long, late long"
     )
-    return _run(spark, data_dir, "validation", "quotes", "symbol", quotes.quote_validation_report,
+    return _run(spark, data_dir, "validation", "quotes", "symbol", validation_days, validation_totals,
                 out, buckets, files_per_batch)
 
 
@@ -160,5 +193,5 @@ def stream_daily_bars_on_time(
 ) -> DataFrame:
     """Daily mean prices from rows at most seven days late, counting later rows."""
     out = _schema("symbol string, date date, close double, n_rows long, late_rows long")
-    return _run(spark, data_dir, "on_time_bars", "quotes", "symbol", on_time_daily, out,
+    return _run(spark, data_dir, "on_time_bars", "quotes", "symbol", on_time_days, on_time_daily, out,
                 buckets, files_per_batch)

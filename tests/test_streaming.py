@@ -3,12 +3,14 @@ job resumes from its saved progress without skipping or repeating rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from auspex.operators import daily, fx, quotes
 from auspex.sources import landed
@@ -27,6 +29,27 @@ def land_in_parts(src_dir: str, table: str, dest_dir: str, parts: int, first: in
         pq.write_table(data.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
 
 
+def plain_latest_prices(raw):
+    merged = quotes.with_resolved_close(quotes.counted_rows(raw))
+    priced = merged.where(F.col("close").isNotNull())
+    newest = priced.groupBy("symbol").agg(F.max("local_ts").alias("local_ts"))
+    at_newest = priced.join(newest, ["symbol", "local_ts"], "left_semi")
+    return at_newest.groupBy("symbol", "local_ts").agg(F.avg("close").alias("close"), F.count("*").alias("n_sources"))
+
+
+def plain_on_time_daily(raw):
+    parsed = quotes.with_local_time(raw).where("local_ts is not null")
+    on_time = F.col("received_at") < F.col("local_date").cast("timestamp_ntz") + F.expr("interval 8 days")
+    kept = parsed.where(on_time).drop("local_ts", "local_date")
+    days = quotes.with_resolved_close(quotes.counted_rows(kept)).groupBy("symbol", F.col("local_date").alias("date"))
+    late = parsed.where(~on_time).distinct().groupBy("symbol", F.col("local_date").alias("date")).count()
+    return (
+        days.agg(F.avg("close").alias("close"), F.count("*").alias("n_rows"))
+        .join(late, ["symbol", "date"], "left")
+        .select("symbol", "date", "close", "n_rows", F.coalesce("count", F.lit(0)).alias("late_rows"))
+    )
+
+
 @pytest.fixture()
 def landing(small_dir):
     dest = tempfile.mkdtemp(prefix="auspex-landing-")
@@ -43,6 +66,8 @@ def test_stream_bars_resume_equals_batch(spark, small_dir, landing):
     resumed = streams.stream_ingest_quotes(spark, landing, buckets=4).collect()
     batch = daily.daily_bars(landed.read_quotes(spark, small_dir)).collect()
     assert not differences(resumed, batch)
+    unreadable = quotes.unreadable_rows(landed.read_quotes(spark, small_dir)).collect()
+    assert unreadable and not differences(streams.quarantined(spark, landing).collect(), unreadable)
     # Running again with nothing new changes nothing.
     again = streams.stream_ingest_quotes(spark, landing, buckets=4).collect()
     assert not differences(again, batch)
@@ -54,9 +79,9 @@ def test_stream_counts_and_latest_equal_batch(spark, small_dir, landing):
     counts = streams.stream_validation_counts(spark, landing, buckets=4).collect()
     assert not differences(counts, quotes.quote_validation_report(raw).collect())
     latest = streams.stream_latest_prices(spark, landing, buckets=4).collect()
-    assert not differences(latest, streams.latest_prices(raw).collect())
+    assert not differences(latest, plain_latest_prices(raw).collect())
     on_time = streams.stream_daily_bars_on_time(spark, landing, buckets=4).collect()
-    assert not differences(on_time, streams.on_time_daily(raw).collect())
+    assert not differences(on_time, plain_on_time_daily(raw).collect())
 
 
 def test_stream_fx_latest_rate_equals_batch(spark, small_dir, landing):
@@ -82,12 +107,12 @@ def test_curated_merge_is_order_and_batch_insensitive(spark, small_dir):
 
 def test_replayed_batch_is_not_counted_twice(spark, small_dir):
     from auspex.sources import schemas
-    from auspex.streaming.incremental import BucketedRecompute, read_output
+    from auspex.streaming.incremental import DailyUpkeep, read_output
 
     base = tempfile.mkdtemp(prefix="auspex-replay-")
-    handler = BucketedRecompute(
+    handler = DailyUpkeep(
         os.path.join(base, "state"), os.path.join(base, "out"), "symbol",
-        quotes.quote_validation_report, schemas.QUOTES, buckets=4,
+        streams.validation_days, streams.validation_totals, schemas.QUOTES, buckets=4,
     )
     raw = landed.read_quotes(spark, small_dir)
     first, second = raw.randomSplit([0.6, 0.4], seed=3)
@@ -97,3 +122,28 @@ def test_replayed_batch_is_not_counted_twice(spark, small_dir):
     out_schema = quotes.quote_validation_report(raw).schema
     got = read_output(spark, os.path.join(base, "out"), out_schema).collect()
     assert not differences(got, quotes.quote_validation_report(raw).collect())
+
+
+def test_price_revised_to_null_is_withdrawn_and_other_days_stay(spark):
+    from auspex.sources import schemas
+    from auspex.streaming.incremental import DailyUpkeep, read_output
+
+    # Made-up quotes of one symbol.
+    def quote(day, close, received):
+        row = dict.fromkeys(schemas.QUOTES.fieldNames())
+        return row | {"symbol": "X", "source": "a", "ts": f"2024-01-{day:02d} 10:00:00", "close": close, "received_at": dt.datetime(2024, 1, received)}
+
+    base = tempfile.mkdtemp(prefix="auspex-withdrawn-")
+    summed = []
+
+    def summarise(rows):
+        summed.append([r["ts"][8:10] for r in rows.collect()])
+        return streams.newest_of_days(rows)
+
+    handler = DailyUpkeep(f"{base}/state", f"{base}/out", "symbol", summarise, streams.latest_prices, schemas.QUOTES, buckets=2)
+    found = []
+    for batch, rows in enumerate([[quote(1, 4.0, 1), quote(2, 5.0, 2)], [quote(2, None, 3)], [quote(1, None, 4)]]):
+        handler(spark.createDataFrame(rows, schemas.QUOTES), batch)
+        found.append([r["close"] for r in read_output(spark, f"{base}/out", streams.LATEST_PRICE_OUT).collect()])
+    assert found == [[5.0], [4.0], []]
+    assert [sorted(days) for days in summed] == [["01", "02"], ["02", "02"], ["01", "01"]]
