@@ -40,6 +40,27 @@ def test_labels_have_whole_orders_beside_a_failed_fit(spark):
     assert chosen == "ARIMA(2,1,0)"
 
 
+def test_seasonal_answers_follow_the_start_date(spark):
+    first = dt.date(2024, 1, 1)
+    # Too short for the asked order, long enough for the seasonal model.
+    rows = [("SHORT", first + dt.timedelta(n), float(v)) for n, v in enumerate(_walk(12, 5))]
+    bars = spark.createDataFrame(rows, "symbol string, date date, close double")
+    starts = [None, dt.date(2024, 3, 1), dt.date(2024, 7, 1)]
+    specs = spark.createDataFrame(
+        [("SHORT", 5, 1, 5, start, 7) for start in starts] + [("ABSENT", 1, 1, 1, None, 7)],
+        "symbol string, p int, d int, q int, start_date date, _h int",
+    )
+    got = models.forecasts_by_spec(bars, specs).collect()
+    assert {r["model"] for r in got} == {"seasonal"} and len(got) == 21
+    paths = []
+    for start in starts:
+        path = [r["value"] for r in sorted(got, key=lambda r: r["step"]) if r["start_date"] == start]
+        alone = models.seasonal_forecast(bars, 7, start).orderBy("step").collect()
+        assert np.allclose(path, [r["value"] for r in alone])
+        paths.append(path)
+    assert not np.allclose(paths[1], paths[2])
+
+
 def test_units_are_spelled_exactly():
     assert units.canonical_unit("TL/Gram") == "TL/Gram"
     assert units.canonical_unit("tl/gram") == units.canonical_unit(None) == "USD/Ons"

@@ -66,3 +66,27 @@ def test_symbol_filter_reaches_the_scan(spark, small_dir):
 
     plan = plan_text(queries.bars_of(spark, small_dir).where(F.col("symbol") == "AUQ1.ZX"))
     assert "EqualTo(symbol,AUQ1.ZX)" in plan
+
+
+def test_quotes_are_scanned_once(spark, small_dir):
+    """Tables derived from the counted rows join back to them without reading quotes again."""
+    for name in ("clean_bars", "drop_missing", "intraday_range", "forecast_summary", "forecast_backtest"):
+        df = getattr(queries, name)(spark, small_dir)
+        df.collect()
+        final = plan_text(df).split("== Initial Plan ==")[0]
+        assert final.count("FileScan parquet [symbol") == 1, name
+
+
+def test_bars_are_not_shuffled_on_currency(spark, small_dir):
+    """What is dealt out by currency comes from the instruments alone, even without broadcasts."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(queries.convert_currency(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = plan.split("Exchange hashpartitioning(concat(currency#")[1:]
+    assert dealt
+    for below in dealt:
+        scan = next(line for line in below.splitlines() if "FileScan parquet" in line)
+        assert "close#" not in scan and "currency#" in scan
