@@ -22,7 +22,7 @@ import os
 import re
 import struct
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from zlib import crc32
 
@@ -43,7 +43,7 @@ END = 2
 RECORD_IDS = 1 << 21
 
 
-def pack(doc_ids: list[int], lengths: list[int], ids: np.ndarray) -> bytes:
+def pack(doc_ids: Sequence[int], lengths: Sequence[int], ids: np.ndarray) -> bytes:
     """A record of the ``ids`` (unsigned 32-bit numbers) of documents laid end to end."""
     parts = [np.array(doc_ids, "<i8").tobytes(), np.array(lengths, "<u8").tobytes()]
     rest, levels = ids.astype("<u4"), 0
@@ -102,22 +102,72 @@ class Record:
         return values
 
 
-#: A text in pieces that the tokenizer always separates: before a space or line feed that follows
-#: another character, and between a letter and an ASCII sign other than an apostrophe.
-_SIGN = r"!-&(-/:-@\[-`{-~"
-_PIECES = re.compile(rf"[ \n]*(?:[^ \n{_SIGN}]+(?:(?<=[A-Za-z])(?=[{_SIGN}])|[^ \n]*)|[^ \n]+)|[ \n]+").findall
+#: Bytes of texts encoded at a time.
+GROUP = 1 << 22
+#: A long text in parts of up to as many characters, the next of which begins with a space or line
+#: feed after another character. Without such a place the rest is one part.
+_PARTS = re.compile(rf"(?s).{{1,{GROUP}}}(?<!\s)(?=[ \n])|.+").findall
 #: Other white space before a space or line feed may belong together with it.
 _TOGETHER = re.compile(r"[^\S \n][ \n]").search
-
-
 #: A single word of Latin letters needs no splitting, only its bytes merged.
-_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+_WORD = re.compile(rb" ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+").fullmatch
 #: The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves,
 #: the others, in turn, those from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTES = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
+def _marked(characters: bytes) -> np.ndarray:
+    table = np.zeros(256, dtype=bool)
+    table[list(characters)] = True
+    return table
+
+
+_BLANK = _marked(b" \n")
+_LETTER = _marked(bytes(range(65, 91)) + bytes(range(97, 123)))
+_SIGN = _marked(rb"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~""")
+_VISIBLE = _marked(bytes(range(33, 127)))
+#: Second bytes of the letters from À to ÿ; their first byte is 195.
+_LATIN = _marked(bytes({*range(0x80, 0xC0)} - {0x97, 0xB7}))
+
+
+def piece_starts(codes: np.ndarray) -> np.ndarray:
+    """Marks the bytes before which a tokenizer always separates a text: a space or line feed that
+    follows another character, an ASCII sign other than an apostrophe that follows a letter, and a
+    visible character after a line feed that has no white space before it."""
+    blank = _BLANK[codes]
+    cut = np.zeros(len(codes), dtype=bool)
+    cut[1:] = blank[1:] & ~blank[:-1]
+    letter = _LETTER[codes]
+    letter[1:] |= (codes[:-1] == 195) & _LATIN[codes[1:]]
+    cut[1:] |= letter[:-1] & _SIGN[codes[1:]]
+    cut[2:] |= (codes[1:-1] == 10) & ~blank[:-2] & _VISIBLE[codes[2:]]
+    return cut
+
+
+#: Masks for the first bytes of an eight-byte number, and odd numbers that spread them.
+_FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
+
+
+def distinct_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of spans that stand for all equal ones, and which of those each span equals. Spans of
+    over 24 bytes stand for themselves. ``data`` goes on for 32 bytes after the last span."""
+    sizes = ends - starts
+    at_any_byte = np.ndarray(len(data) - 7, "<u8", data, 0, (1,))
+    words = [at_any_byte[np.minimum(starts + n, len(at_any_byte) - 1)] & _FIRST[np.clip(sizes - n, 0, 8)] for n in (0, 8, 16)]
+    # Equal spans come next to each other; others that do are told apart by their bytes.
+    order = np.argsort(sum((w * k for w, k in zip(words, _FACTORS)), sizes.astype(np.uint64)))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = sizes[order[1:]] > 24
+    for values in (sizes, *words):
+        values = values[order]
+        new[1:] |= values[1:] != values[:-1]
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
 class Encoder(dict):
     """Byte-level BPE of whole texts, which encodes every different word once.
 
@@ -134,43 +184,79 @@ class Encoder(dict):
         self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, piece: bytes) -> bytes:
         if _WORD(piece):
-            ids = [token.id for token in self.merge(piece.encode().decode("latin-1").translate(_BYTES))]
+            ids = [token.id for token in self.merge(piece.decode("latin-1").translate(_BYTES))]
         else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
         packed = array("I", ids).tobytes()
-        if len(self) < self.KEPT:
+        if len(self) < self.KEPT and len(piece) <= 64:
             self[piece] = packed
         return packed
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit numbers."""
-        pieces = [text] if _TOGETHER(text) else _PIECES(text)
-        return b"".join([self[piece] for piece in pieces])
+    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and how many each has."""
+        parts = [text.encode() for text in texts]
+        bounds = np.cumsum([0, *map(len, parts)])
+        data = b"".join([*parts, bytes(32)])
+        cut = piece_starts(np.frombuffer(data, np.uint8, bounds[-1]))
+        for n, text in enumerate(texts):
+            if _TOGETHER(text):
+                cut[bounds[n] : bounds[n + 1]] = False
+        cut[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.flatnonzero(cut)
+        ends = np.append(starts[1:], bounds[-1])[: len(starts)]
+        chosen, which = distinct_spans(data, starts, ends)
+        found = [self[data[a:b]] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]
+        # The ids of the distinct pieces lie end to end; every piece copies its own from there.
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        offsets = (np.cumsum(sizes) - sizes)[which]
+        sizes = sizes[which]
+        after = np.append(0, np.cumsum(sizes))
+        places = np.repeat(offsets - after[:-1], sizes) + np.arange(after[-1])
+        ids = np.frombuffer(b"".join(found), "<u4")[places]
+        return ids, np.diff(after[np.searchsorted(starts, bounds)])
 
 
 #: Kept from task to task, as a worker's next texts have many of the same words.
 _encoder = lru_cache(maxsize=1)(Encoder)
 
 
+def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple[int | None, str]]]:
+    """Documents' ids and texts in lists of about ``GROUP`` characters. A longer text comes in parts,
+    and only the last has the doc_id."""
+    group, size = [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            *first, last = [text] if len(text) <= GROUP else _PARTS(text)
+            for row in [*((None, part) for part in first), (int(doc_id), last)]:
+                group.append(row)
+                size += len(row[1])
+                if size >= GROUP:
+                    yield group
+                    group, size = [], 0
+    if group:
+        yield group
+
+
 def _records(batches: Iterator[pd.DataFrame], tokenizer_json: str) -> Iterator[pd.DataFrame]:
-    encode, end = _encoder(tokenizer_json).encode, struct.pack("<I", END)
-    doc_ids, lengths, parts, size = [], [], [], 0
+    encoder = _encoder(tokenizer_json)
+    doc_ids, ends, parts, total = [], [0], [], 0
 
     def record() -> pd.DataFrame:
-        return pd.DataFrame({"record": [pack(doc_ids, lengths, np.frombuffer(b"".join(parts), "<u4"))]})
-
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            ids = encode(text) + end
-            doc_ids.append(int(doc_id))
-            lengths.append(len(ids) // 4)
-            parts.append(ids)
-            size += lengths[-1]
-            if size >= RECORD_IDS:
-                yield record()
-                doc_ids, lengths, parts, size = [], [], [], 0
+        return pd.DataFrame({"record": [pack(doc_ids, np.diff(ends), np.concatenate(parts))]})
+
+    for group in _groups(batches):
+        found, texts = zip(*group)
+        ids, sizes = encoder.encode(texts)
+        text_ends = np.cumsum(sizes)[[doc_id is not None for doc_id in found]]
+        parts.append(np.insert(ids, text_ends, END))
+        doc_ids += [doc_id for doc_id in found if doc_id is not None]
+        ends += (total + text_ends + np.arange(1, len(text_ends) + 1)).tolist()
+        total += len(parts[-1])
+        if total >= RECORD_IDS and found[-1] is not None:
+            yield record()
+            doc_ids, ends, parts, total = [], [0], [], 0
     if doc_ids:
         yield record()
 
