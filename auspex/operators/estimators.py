@@ -214,6 +214,7 @@ def fit_arma(z: np.ndarray, p: int, q: int, with_mean: bool) -> dict:
 
     e = residuals(params)
     ssr = float(e @ e)
+    status = "ok"
     if q > 0:
         for _ in range(MAX_ITERATIONS):
             jac = jacobian(params, e)
@@ -235,8 +236,9 @@ def fit_arma(z: np.ndarray, p: int, q: int, with_mean: bool) -> dict:
             params, e, ssr = trial, e_trial, ssr_trial
             if gain < TOLERANCE or np.max(np.abs(scale * step)) < 1e-10:
                 break
+        else:
+            status = "not_converged"
     c, phi, th = unpack(params)
-    status = "ok"
     if not np.all(np.isfinite(params)) or not np.isfinite(ssr):
         status = "non_finite"
     elif not _roots_inside(np.asarray(phi)):

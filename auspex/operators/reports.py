@@ -15,6 +15,7 @@ from auspex.functions import units
 from auspex.functions.numeric import pct_change, pct_diff, tol_gt
 from auspex.operators import fx
 from auspex.operators.indicators import series_window
+from auspex.sources import storage
 
 ANALYSIS_BARS = 90
 LEVEL_BARS = 30
@@ -294,8 +295,10 @@ def format_report(snapshot: DataFrame, unit: str = units.USD_OUNCE) -> DataFrame
 
 def freshness_report(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per symbol: last date and close, bar count, days behind the freshest symbol, and
-    master data. The overall latest date is a scalar subquery, computed once."""
-    obs = latest_observation(bars)
+    master data. The latest observations, one row per symbol, are written to the shared
+    checkpoint folder, so that finding the freshest doesn't build the bars again."""
+    storage.checkpoint_dir(bars.sparkSession)
+    obs = latest_observation(bars).checkpoint(eager=True)
     freshest = obs.agg(F.max("last_date")).scalar()
     master = instruments.select("symbol", "name", "asset_class", "currency")
     return obs.join(master, "symbol", "left").select(

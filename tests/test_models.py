@@ -133,3 +133,10 @@ def test_models_table_and_forecast(spark):
     assert path[0]["date"] == dt.date(2020, 1, 1) + dt.timedelta(days=500)
     orders = stationarity.make_stationary(stationarity.log_prices(bars)).collect()[0]
     assert orders["d"] == 1 and orders["n_points"] == 499
+
+
+def test_unfinished_refinement_is_reported(monkeypatch):
+    z = np.diff(LEVEL_SERIES[1])
+    assert estimators.fit_arma(z, 1, 1, False)["status"] == "ok"
+    monkeypatch.setattr(estimators, "MAX_ITERATIONS", 0)
+    assert estimators.fit_arma(z, 1, 1, False)["status"] == "not_converged"
