@@ -41,6 +41,8 @@ BLOCK = 512
 END = 2
 #: Ids in a record, after which the next begins.
 RECORD_IDS = 1 << 21
+#: Records in a file, about 300 MB; a file is read whole, and Spark can't read one of 2 GB so.
+FILE_RECORDS = 64
 
 
 def pack(doc_ids: Sequence[int], lengths: Sequence[int], ids: np.ndarray) -> bytes:
@@ -276,7 +278,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
     )
     records = ordered.mapInPandas(lambda batches: _records(batches, tokenizer_json), "record binary")
     # Spark's text writer puts a string's bytes into the file as they are.
-    records.select(F.col("record").cast("string").alias("value")).write.text(path)
+    records.select(F.col("record").cast("string").alias("value")).write.option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
 def _documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
