@@ -8,12 +8,14 @@ next level from its place on this one.
 
 All numbers are little-endian. A record is
 
-    "DAC1", documents (u32), ids (u64), levels (u32), bytes of the record (u64)
+    "DAC2", documents (u32), ids (u64), levels (u32), bytes of the record (u64)
     doc_id (i64) of each document, and number of ids (u64) of each
+    bitmap of the documents without a doc_id (lowest bit first), whose i64 is 0
     for each level: length (u64), bytes, bitmap (lowest bit first), and the marks before every
     512th place (u64)
 
-followed by a line feed. Records and files are in ascending order of doc_id.
+followed by a line feed. Records and files are in ascending order of doc_id, and begin
+with the documents that have none.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from tokenizers import Tokenizer
 from auspex.llm.stored import new_folder, stored
 from auspex.session import ship_for
 
-MAGIC = b"DAC1"
+MAGIC = b"DAC2"
 HEAD = struct.Struct("<4sIQIQ")
 BLOCK = 512
 END = 2
@@ -45,9 +47,10 @@ RECORD_IDS = 1 << 21
 FILE_RECORDS = 64
 
 
-def pack(doc_ids: Sequence[int], lengths: Sequence[int], ids: np.ndarray) -> bytes:
+def pack(doc_ids: Sequence[int | None], lengths: Sequence[int], ids: np.ndarray) -> bytes:
     """A record of the ``ids`` (unsigned 32-bit numbers) of documents laid end to end."""
-    parts = [np.array(doc_ids, "<i8").tobytes(), np.array(lengths, "<u8").tobytes()]
+    nameless = np.packbits([doc_id is None for doc_id in doc_ids], bitorder="little")
+    parts = [np.array([doc_id or 0 for doc_id in doc_ids], "<i8").tobytes(), np.array(lengths, "<u8").tobytes(), nameless.tobytes()]
     rest, levels = ids.astype("<u4"), 0
     while levels == 0 or len(rest):
         goes_on = rest > 255
@@ -73,6 +76,9 @@ class Record:
         self.doc_ids = np.frombuffer(data, "<i8", documents, at)
         self.lengths = np.frombuffer(data, "<u8", documents, at + 8 * documents)
         at += 16 * documents
+        nameless = np.frombuffer(data, np.uint8, -(-documents // 8), at)
+        self.nameless = np.unpackbits(nameless, count=documents, bitorder="little").view(bool)
+        at += len(nameless)
         self.levels = []
         for _ in range(levels):
             (n,) = struct.unpack_from("<Q", data, at)
@@ -224,14 +230,15 @@ class Encoder(dict):
 _encoder = lru_cache(maxsize=1)(Encoder)
 
 
-def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple[int | None, str]]]:
-    """Documents' ids and texts in lists of about ``GROUP`` characters. A longer text comes in parts,
-    and only the last has the doc_id."""
+def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple[int | None, str, bool]]]:
+    """Documents' ids and texts in lists of about ``GROUP`` characters, and whether the document ends
+    there: a longer text comes in parts."""
     group, size = [], 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             *first, last = [text] if len(text) <= GROUP else _PARTS(text)
-            for row in [*((None, part) for part in first), (int(doc_id), last)]:
+            doc_id = None if doc_id is None else int(doc_id)
+            for row in [*((doc_id, part, False) for part in first), (doc_id, last, True)]:
                 group.append(row)
                 size += len(row[1])
                 if size >= GROUP:
@@ -249,14 +256,14 @@ def _records(batches: Iterator[pd.DataFrame], tokenizer_json: str) -> Iterator[p
         return pd.DataFrame({"record": [pack(doc_ids, np.diff(ends), np.concatenate(parts))]})
 
     for group in _groups(batches):
-        found, texts = zip(*group)
+        found, texts, whole = zip(*group)
         ids, sizes = encoder.encode(texts)
-        text_ends = np.cumsum(sizes)[[doc_id is not None for doc_id in found]]
+        text_ends = np.cumsum(sizes)[list(whole)]
         parts.append(np.insert(ids, text_ends, END))
-        doc_ids += [doc_id for doc_id in found if doc_id is not None]
+        doc_ids += [doc_id for doc_id, ended in zip(found, whole) if ended]
         ends += (total + text_ends + np.arange(1, len(text_ends) + 1)).tolist()
         total += len(parts[-1])
-        if total >= RECORD_IDS and found[-1] is not None:
+        if total >= RECORD_IDS and whole[-1]:
             yield record()
             doc_ids, ends, parts, total = [], [0], [], 0
     if doc_ids:
@@ -267,14 +274,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
     """Encode the documents with the tokenizer file ``tokenizer``, end each with id 2, and write
     them to files in the new folder ``path`` in ascending order of doc_id (equal ones by text).
 
-    A null text is empty. Rows without a doc_id have no place in the order and are an error."""
+    A null text is empty. Documents without a doc_id come first, by text."""
     with open(tokenizer, encoding="utf-8") as file:
         tokenizer_json = file.read()
     ordered = (
         ship_for(docs)
         .select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .repartitionByRange("doc_id")
+        # The beginnings of texts spread rows of one doc_id, or of none, over several tasks.
+        .repartitionByRange("doc_id", F.substring("text", 1, 64))
         .sortWithinPartitions("doc_id", "text")
+        # As strings, since pandas makes inexact floats of numbers among which one is missing.
+        .withColumn("doc_id", F.col("doc_id").cast("string"))
     )
     records = ordered.mapInPandas(lambda batches: _records(batches, tokenizer_json), "record binary")
     # Spark's text writer puts a string's bytes into the file as they are.
@@ -290,7 +300,8 @@ def _documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 ids, lengths = record.all_ids(), record.lengths.astype(np.int64)
                 ends = np.cumsum(lengths)
                 sums = [crc32(ids[a:b].tobytes()) for a, b in zip((ends - lengths).tolist(), ends.tolist())]
-                yield pd.DataFrame({"path": path, "doc_id": record.doc_ids, "start": start + ends - lengths, "n_tokens": lengths, "ids_crc32": sums})
+                doc_ids = pd.arrays.IntegerArray(record.doc_ids.astype(np.int64), record.nameless)
+                yield pd.DataFrame({"path": path, "doc_id": doc_ids, "start": start + ends - lengths, "n_tokens": lengths, "ids_crc32": sums})
                 start += len(ids)
                 at += record.size + 1
 
