@@ -1,18 +1,17 @@
 """Finding passages of benchmarks in documents.
 
-Every window of a document that is as long as a benchmark item has a SimHash fingerprint: each
-bit is 1 if over half of its five-word shingles have it. Windows within ``RADIUS`` bits of an item's
-fingerprint are its candidates. They are found by blocks of 16 bits: of two fingerprints that
-close, one of the four blocks differs in at most a quarter as many bits, so looking up each block
-among the near variants of the items' blocks misses none. The weighted shingles of a candidate,
-each counting as often as it occurs, are then compared exactly.
+A document holds an item if one of its windows, as long as the item, has nearly the same five-word
+shingles. A window of a given similarity lacks a limited number of the item's shingles, so of any
+set of more than that many it has at least one. Such a set of each item, of shingles that few items
+share, is looked up among those of the documents, which misses no match. Around each one found, the
+weighted shingles of every window, each counting as often as it occurs, are compared exactly.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -23,20 +22,17 @@ from auspex.llm.words import FOLD, SpanHasher, mixed, word_bounds
 from auspex.session import ship_for
 
 SHINGLE = 5
-RADIUS = 11
-#: Window lengths are multiples of this many shingles; an item uses the nearest.
-STEP = 4
 #: Longer items are looked for in parts of this many shingles.
 LONGEST = 128
-#: Texts are read in stretches of this many shingles; each also reads a window beyond its end.
-STRETCH = 1 << 13
+#: Texts are looked through together up to about this many shingles.
+TOGETHER = 1 << 16
+#: Bits of a hash that tell most shingles apart from those looked up.
+SIEVE_BITS = 20
 #: Items looked for at a time.
 ITEMS_AT_ONCE = 2000
 
 MATCH = "array<struct<item_id:bigint,similarity:double,start:bigint,words:int>>"
 
-_NEAR = np.array([sum(1 << b for b in bits) for n in range(RADIUS // 4 + 1) for bits in combinations(range(16), n)], dtype=np.uint16)
-
 
 def shingles(text: str) -> np.ndarray:
     """Hashes of the text's runs of five words, letters A-Z in lower case."""
@@ -48,93 +44,81 @@ def shingles(text: str) -> np.ndarray:
     return mixed(sum(words[n : n + runs] * np.uint64(2 * n + 3) for n in range(SHINGLE)))
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-
-
-def similarity(one: Counter, other: Counter) -> float:
-    """Weighted Jaccard similarity: shared occurrences over all occurrences."""
-    shared = sum((one & other).values())
-    return shared / max(1, one.total() + other.total() - shared)
+def likest_window(counts: Counter, hashes: list[int], length: int) -> tuple[float, int]:
+    """Of the windows of ``length`` hashes, or of all if there are fewer, the highest weighted Jaccard
+    similarity to ``counts`` (shared occurrences over all occurrences) and where the first such begins."""
+    size, total = min(length, len(hashes)), counts.total()
+    left, shared, most, start = Counter(counts), 0, -1, 0
+    for n, new in enumerate(hashes):
+        if n >= size and (old := hashes[n - size]) in counts:
+            left[old] += 1
+            shared -= left[old] > 0
+        if new in counts:
+            shared += left[new] > 0
+            left[new] -= 1
+        if n >= size - 1 and shared > most:
+            most, start = shared, n - size + 1
+    return most / (total + size - most), start
 
 
 class Items:
-    """Benchmark items (pairs of item_id and text), prepared for look-up. Items of fewer than five
-    words have no shingle and match nothing."""
+    """Benchmark items (pairs of item_id and text), prepared for finding windows with a similarity of
+    at least ``least``. Items of fewer than five words have no shingle and match nothing."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], least: float):
+        self.least = least
         self.parts: list[tuple[int, Counter, int]] = []
-        prints, by_length = [], defaultdict(list)
         for item_id, text in items:
             hashes = shingles(text or "")
             for part in np.array_split(hashes, -(-len(hashes) // LONGEST)) if len(hashes) else []:
-                by_length[max(1, round(len(part) / STEP)) * STEP].append(len(self.parts))
                 self.parts.append((item_id, Counter(part.tolist()), len(part)))
-                prints.append(np.packbits(2 * _bits(part).sum(axis=0, dtype=np.int64) > len(part)))
-        self.prints = np.array(prints, dtype=np.uint8).reshape(-1, 8).view(np.uint64).ravel()
-        self.by_length = {}
-        for length, members in sorted(by_length.items()):
-            near = np.zeros((4, 1 << 16), dtype=bool)
-            for block, keys in enumerate(self.prints[members].view(np.uint16).reshape(-1, 4).T):
-                near[block, (keys[:, None] ^ _NEAR).ravel()] = True
-            self.by_length[length] = np.array(members), near
-
-    def candidates(self, hashes: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of place and part whose fingerprints differ in at most ``RADIUS`` bits."""
-        found: set[tuple[int, int]] = set()
-        if not self.by_length:
-            return found
-        longest = max(self.by_length)
-        for begin in range(0, len(hashes), STRETCH):
-            bits = _bits(hashes[begin : begin + STRETCH + longest])
-            places = min(STRETCH, len(bits))
-            # Past the end there are no more shingles; a last, shorter window still counts.
-            bits = np.concatenate([bits, np.zeros((max(0, places + longest - len(bits)), 64), np.uint8)])
-            by_step = sum(bits[i : len(bits) - STEP + 1 + i] for i in range(1, STEP)) + bits[: len(bits) - STEP + 1]
-            ones = np.zeros((places, 64), np.uint8)
-            for length in range(STEP, longest + 1, STEP):
-                ones += by_step[length - STEP : length - STEP + places]
-                if length not in self.by_length:
-                    continue
-                members, near = self.by_length[length]
-                prints = np.packbits(ones > length // 2)
-                keys = prints.view(np.uint16).reshape(-1, 4)
-                close = near[0].take(keys[:, 0], mode="clip")
-                for block in range(1, 4):
-                    close |= near[block].take(keys[:, block], mode="clip")
-                at = np.flatnonzero(close)
-                for group in np.array_split(at, 1 + (len(at) * len(members) >> 18)):
-                    apart = np.bitwise_count(prints.view(np.uint64)[group, None] ^ self.prints[members])
-                    found.update((begin + int(group[i]), int(members[j])) for i, j in zip(*np.nonzero(apart <= RADIUS)))
-        return found
-
-    def matches(self, texts: Iterable[str], least: float) -> Iterator[list[tuple[int, float, int, int]]]:
+        common = Counter(shingle for _, counts, _ in self.parts for shingle in counts)
+        self.having = defaultdict(list)
+        for part, (_, counts, length) in enumerate(self.parts):
+            # A window with fewer of the item's shingles is less similar, however short it is.
+            lacking = length - ceil(least * length - 1e-9)
+            for shingle in sorted(counts, key=lambda x: (common[x], x)):
+                self.having[shingle].append(part)
+                lacking -= counts[shingle]
+                if lacking < 0:
+                    break
+        self.keys = np.array(sorted(self.having), dtype=np.uint64)
+        self.sieve = np.zeros(1 << SIEVE_BITS, dtype=bool)
+        self.sieve[self.keys >> np.uint64(64 - SIEVE_BITS)] = True
+
+    def matches(self, texts: Iterable[str]) -> Iterator[list[tuple[int, float, int, int]]]:
         """Items that each text holds: item_id, similarity, first word and words of the likest window."""
         group, size = [], 0
         for hashes in map(shingles, texts):
             group.append(hashes)
             size += len(hashes)
-            if size >= 8 * STRETCH:
-                yield from self._matches(group, least)
+            if size >= TOGETHER:
+                yield from self._matches(group)
                 group, size = [], 0
-        yield from self._matches(group, least)
+        yield from self._matches(group)
 
-    def _matches(self, group: list[np.ndarray], least: float) -> list[list[tuple[int, float, int, int]]]:
-        # The texts lie end to end; a window that reaches into the next one is cut when it is verified.
+    def _matches(self, group: list[np.ndarray]) -> list[list[tuple[int, float, int, int]]]:
+        if not group:
+            return []
         ends = np.cumsum([len(hashes) for hashes in group])
+        together = np.concatenate(group)
+        at = np.flatnonzero(self.sieve[together >> np.uint64(64 - SIEVE_BITS)])
+        at = at[np.isin(together[at], self.keys)]
+        places = defaultdict(list)
+        for place, n in zip(at.tolist(), np.searchsorted(ends, at, side="right").tolist()):
+            for part in self.having[int(together[place])]:
+                places[n, part].append(place - int(ends[n]) + len(group[n]))
         best: list[dict[int, tuple[float, int, int]]] = [{} for _ in group]
-        tried = set()
-        for place, part in self.candidates(np.concatenate(group)) if group else ():
-            n = int(np.searchsorted(ends, place, side="right"))
-            hashes, place = group[n], place - int(ends[n]) + len(group[n])
+        for (n, part), found in places.items():
             item_id, counts, length = self.parts[part]
-            # The window may begin a few words off, as lengths are multiples of a step.
-            for start in range(max(0, place - STEP), min(place + STEP + 1, max(1, len(hashes) - length + 1))):
-                if (n, start, part) not in tried:
-                    tried.add((n, start, part))
-                    alike = similarity(counts, Counter(hashes[start : start + length].tolist()))
-                    if alike >= least:
-                        best[n][item_id] = max(best[n].get(item_id, (0.0, 0, 0)), (alike, -start, length + SHINGLE - 1))
+            # Stretches in which all windows with a shingle that was found lie; those that meet are one.
+            cuts = np.flatnonzero(np.diff(found) >= length) + 1
+            for near in np.split(np.array(found), cuts):
+                # The last window of a text ends with it.
+                begin = max(0, int(near[0]) - length + 1)
+                alike, start = likest_window(counts, group[n][begin : int(near[-1]) + length].tolist(), length)
+                if alike >= self.least:
+                    best[n][item_id] = max(best[n].get(item_id, (0.0, 0, 0)), (alike, -begin - start, length + SHINGLE - 1))
         return [[(item_id, alike, -start, words) for item_id, (alike, start, words) in sorted(b.items())] for b in best]
 
 
@@ -149,7 +133,7 @@ def benchmark_matches(benchmark: DataFrame, text: Column, least: float = 0.8) ->
         @F.pandas_udf(MATCH)
         def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
-                yield pd.Series(list(items.matches(texts, least)))
+                yield pd.Series(list(items.matches(texts)))
 
         return found(F.coalesce(text, F.lit("")))
 
@@ -157,9 +141,9 @@ def benchmark_matches(benchmark: DataFrame, text: Column, least: float = 0.8) ->
     for row in benchmark.select("item_id", "text").toLocalIterator():
         group.append((row["item_id"], row["text"]))
         if len(group) == ITEMS_AT_ONCE:
-            groups.append(search(Items(group)))
+            groups.append(search(Items(group, least)))
             group = []
-    return F.concat(*groups, search(Items(group)))
+    return F.concat(*groups, search(Items(group, least)))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
