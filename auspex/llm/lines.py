@@ -2,7 +2,7 @@
 
 Lines are hashed, and of every window of consecutive lines the smallest hash is its fingerprint
 (winnowing): a run that two places share is at least one window long, so both places have the
-same fingerprint. Fingerprints that occur once in the corpus can't belong to a repeat. Around the
+same fingerprint. One or two lines with many words are windows too. Fingerprints that occur once in the corpus can't belong to a repeat. Around the
 others, the lines before and after are compared as well, window by window, with the earliest
 place that has them, which extends a match over the whole repeated run.
 """
@@ -13,20 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auspex.llm.stored import stored
+from auspex.llm.words import word_count
 
 
-def line_windows(docs: DataFrame, run_lines: int) -> DataFrame:
-    """Every window of ``run_lines`` lines with its fingerprint: doc_id, copy, place (of its first
-    line, among lines that aren't blank), print (the line with the smallest hash), window (hash of all its lines) and lines (their
-    numbers). A shorter document is one window."""
+def line_windows(docs: DataFrame, run_lines: int, run_words: int) -> DataFrame:
+    """Every window of ``run_lines`` lines, or of fewer with at least ``run_words`` words, with its
+    fingerprint: doc_id, copy, place (of its first line, among lines that aren't blank), print (the
+    line with the smallest hash), window (hash of all its lines) and lines (their numbers). A
+    document of fewer lines is a window whatever its words."""
     lines = F.filter(
-        F.transform(F.split("text", "\n", -1), lambda line, n: F.struct(F.xxhash64(F.trim(line)).alias("hash"), n.alias("line"), (F.trim(line) != "").alias("filled"))),
+        F.transform(
+            F.split("text", "\n", -1),
+            lambda line, n: F.struct(F.xxhash64(F.trim(line)).alias("hash"), n.alias("line"), (F.trim(line) != "").alias("filled"), word_count(line).alias("words")),
+        ),
         lambda x: x["filled"],
     )
-    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - run_lines, F.lit(0)))
+    longest = F.least(F.size("lines"), F.lit(run_lines))
 
-    def window(start):
-        part = F.slice("lines", start + 1, F.lit(run_lines))
+    def window(start, size):
+        part = F.slice("lines", start + 1, size)
         return F.struct(
             start.alias("place"),
             F.array_min(part).alias("print"),
@@ -34,22 +39,27 @@ def line_windows(docs: DataFrame, run_lines: int) -> DataFrame:
             part["line"].alias("lines"),
         )
 
+    def windows(size):
+        words = lambda start: F.aggregate(F.slice("lines", start + 1, size), F.lit(0).cast("long"), lambda total, line: total + line["words"])
+        starts = F.filter(F.sequence(F.lit(0), F.size("lines") - size), lambda start: (size == longest) | (words(start) >= run_words))
+        return F.transform(starts, lambda start: window(start, size))
+
     return (
         docs.select("doc_id", F.xxhash64("text").alias("copy"), lines.alias("lines"))
         .where(F.size("lines") > 0)
-        .select("doc_id", "copy", F.explode(F.transform(starts, window)).alias("w"))
+        .select("doc_id", "copy", F.explode(F.flatten(F.transform(F.sequence(F.lit(1), longest), windows))).alias("w"))
         .select("doc_id", "copy", "w.*")
     )
 
 
-def repeated_lines(docs: DataFrame, run_lines: int = 3) -> DataFrame:
-    """Lines that belong to a run of at least ``run_lines`` lines with an earlier occurrence, by
-    doc_id and then by position: columns doc_id, copy (hash of the text) and ``repeated``, an
+def repeated_lines(docs: DataFrame, run_lines: int = 3, run_words: int = 30) -> DataFrame:
+    """Lines that belong to a run with an earlier occurrence, of at least ``run_lines`` lines or
+    ``run_words`` words, by doc_id and then by position: columns doc_id, copy (hash of the text) and ``repeated``, an
     array of line numbers from 0. Documents without such lines are absent.
 
     White space around a line doesn't count, blank lines are skipped, and a document of fewer
     lines is a run of its own. Every line listed has an equal one earlier that isn't listed."""
-    windows = stored(line_windows(docs, run_lines), "line-windows")
+    windows = stored(line_windows(docs, run_lines, run_words), "line-windows")
     place, line = F.struct("doc_id", "copy", "place"), F.struct("doc_id", "copy", "print.line")
     shared = (
         windows.groupBy(F.col("print.hash").alias("shared"))
@@ -71,11 +81,11 @@ def repeated_lines(docs: DataFrame, run_lines: int = 3) -> DataFrame:
     )
 
 
-def without_repeated_lines(docs: DataFrame, run_lines: int = 3) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, run_lines: int = 3, run_words: int = 30) -> DataFrame:
     """``docs`` as doc_id, text without its repeated runs, n_lines (before) and repeated (the
     removed line numbers). A null text stays null; rows that repeat both doc_id and text count as
     one document and are treated alike."""
-    found = repeated_lines(docs, run_lines).withColumnsRenamed({"doc_id": "of", "copy": "text_hash"})
+    found = repeated_lines(docs, run_lines, run_words).withColumnsRenamed({"doc_id": "of", "copy": "text_hash"})
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda line, n: ~F.array_contains("repeated", n))
     return docs.select("doc_id", "text").join(
