@@ -1,9 +1,10 @@
 """Finding passages that repeat across a corpus.
 
-Lines are cut into sentences, so that a passage is found wherever it stands in a line. Each
-sentence is normalised and hashed, equal hashes are grouped over the whole corpus, and the
-earliest occurrence by doc_id and position stays. Later ones are removed where they follow one
-another for long enough to be a passage and not a common phrase.
+Runs of a few words are hashed, and of every stretch of consecutive runs the smallest hash is a
+fingerprint (winnowing), so that a passage has the same ones wherever it stands, whatever its
+sentences and lines. The earliest occurrence by doc_id and position stays. Where later ones follow
+one another without a gap, they are extended word by word, and removed if they are long enough to
+be a passage and not a common phrase.
 """
 
 from __future__ import annotations
@@ -11,89 +12,129 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auspex.llm.stored import stored
+from auspex.llm.words import SpanHasher, mixed, word_bounds
 from auspex.session import ship_for
 
-#: Shorter sentences are too common to be compared; they go with those around them.
-LEAST_SENTENCE = 4
+#: Words in a run, and runs of which one at least is a fingerprint. As both are the same, the
+#: fingerprints of a passage leave no word out between them.
+RUN = 11
+
+_WORDS = re.compile(r"\S+").finditer
+
+
+def fingerprints(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the text's fingerprints and the numbers of their first words."""
+    data = " ".join(text.lower().split()).encode()
+    words = SpanHasher(data)(*word_bounds(data))
+    runs = len(words) - RUN + 1
+    stretches = runs - RUN + 1
+    if stretches < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+    hashes = mixed(sum(words[n : n + runs] * np.uint64(2 * n + 3) for n in range(RUN)))
+    least = np.zeros(runs + RUN - 1, np.uint64)
+    least[RUN - 1 : runs] = np.minimum.reduce([hashes[n : n + stretches] for n in range(RUN)])
+    # A hash is the smallest of some stretch if it equals the largest minimum of those it is in.
+    chosen = np.flatnonzero(hashes == np.maximum.reduce([least[n : n + runs] for n in range(RUN)]))
+    return hashes[chosen].view(np.int64), chosen.astype(np.int32)
+
+
+def _alike(some: list[str], others: list[str]) -> int:
+    """How many words are the same from the beginning."""
+    return next((n for n, (a, b) in enumerate(zip(some, others)) if a != b), min(len(some), len(others)))
+
+
+def _spans(text: str, edges: list, least_words: int) -> list[tuple[int, int, int]]:
+    """Repeated passages of at least ``least_words`` words: start, end and words. ``edges`` are the
+    first and last fingerprints of each, with the words around their earliest occurrence."""
+    words, found = text.lower().split(), []
+    by_word = sorted(edges, key=lambda e: e["word"])
+    for first, last in zip([e for e in by_word if e["begins"]], [e for e in by_word if e["ends"]]):
+        start, end = first["word"], last["word"] + RUN
+        start -= _alike(words[max(0, start - RUN) : start][::-1], first["before"].split()[::-1])
+        end += _alike(words[end : end + RUN], last["after"].split())
+        if found and start <= found[-1][1]:
+            found[-1] = found[-1][0], max(end, found[-1][1])
+        else:
+            found.append((start, end))
+    found = [(a, b) for a, b in found if b - a >= least_words]
+    bounds = [m.span() for m in _WORDS(text)] if found else []
+    return [(bounds[a][0], bounds[b - 1][1], b - a) for a, b in found]
 
-_SENTENCES = re.compile(r"[^.!?\n]+[.!?\n]*").finditer
 
+def repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
+    """Passages of at least ``least_words`` words (21 or more) that all occur earlier: doc_id, start
+    and end (in characters of the original text, end exclusive), words and passage. Documents
+    without one have no row.
 
-def _digest(words: list[str]) -> int:
-    return xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63)
+    Case and white space don't count in comparing. A null text has no passage, and rows that repeat
+    both doc_id and text are one document, each returned."""
+    if least_words < 2 * RUN - 1:
+        raise ValueError(f"passages of under {2 * RUN - 1} words can't be found")
 
+    @F.pandas_udf("struct<digest:array<bigint>,word:array<int>>")
+    def prints(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([fingerprints(text) for text in texts], columns=["digest", "word"])
 
-def _unit_digests(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in texts:
+    @F.pandas_udf("array<struct<word:int,before:string,after:string>>")
+    def around(texts: pd.Series, places: pd.Series) -> pd.Series:
         found = []
-        for text in batch:
-            units = []
-            for unit, sentence in enumerate(_SENTENCES(text)):
-                words = sentence.group().lower().split()
-                if len(words) >= LEAST_SENTENCE:
-                    units.append((_digest(words), unit, len(words)))
-            found.append(units)
-        yield pd.Series(found)
-
-
-def _spans(text: str, repeated: set[int], least_words: int) -> list[tuple[int, int, int]]:
-    """Runs of repeated sentences with at least ``least_words`` words: start, end and words."""
-    spans, start, end, words, pending = [], None, 0, 0, 0
-    for unit, sentence in enumerate(_SENTENCES(text)):
-        size = len(sentence.group().split())
-        if unit in repeated:
-            start = sentence.start() if start is None else start
-            end, words, pending = sentence.end(), words + pending + size, 0
-        elif start is not None and size < LEAST_SENTENCE:
-            pending += size  # part of the passage if it goes on
-        elif start is not None:
-            spans.append((start, end, words))
-            start, words, pending = None, 0, 0
-    if start is not None:
-        spans.append((start, end, words))
-    return [s for s in spans if s[2] >= least_words]
+        for text, at in zip(texts, places):
+            words = text.lower().split()
+            found.append([(int(n), " ".join(words[max(0, n - RUN) : n]), " ".join(words[n + RUN : n + 2 * RUN])) for n in at])
+        return pd.Series(found)
 
+    @F.pandas_udf("array<struct<start:int,end:int,words:int>>")
+    def spans(texts: pd.Series, edges: pd.Series) -> pd.Series:
+        return pd.Series([_spans(text, found, least_words) for text, found in zip(texts, edges)])
 
-def repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
-    """Passages of at least ``least_words`` words whose sentences all occur earlier: doc_id, start
-    and end (in characters of the original text, end exclusive), words and passage. Documents
-    without one have no row.
+    texts = ship_for(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
-    Case, white space and sentences of under four words don't count in comparing. A null text has
-    no passage, and rows that repeat both doc_id and text are one document, each returned."""
+    def with_text(found: DataFrame) -> DataFrame:
+        found = found.withColumnsRenamed({"doc_id": "in", "copy": "text_hash"})
+        return texts.join(found, F.col("doc_id").eqNullSafe(F.col("in")) & (F.xxhash64("text") == F.col("text_hash")))
 
-    digests = F.pandas_udf(_unit_digests, "array<struct<digest:bigint,unit:int,words:int>>")
-    texts = ship_for(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    units = stored(texts.select("doc_id", F.xxhash64("text").alias("copy"), digests("text").alias("units")), "sentence-hashes")
-    units = units.select("doc_id", "copy", F.explode("units").alias("u")).select("doc_id", "copy", "u.*")
-    place = F.struct("doc_id", "copy", "unit")
-    first = (
+    units = stored(texts.select("doc_id", F.xxhash64("text").alias("copy"), prints("text").alias("prints")), "passage-prints")
+    units = units.select("doc_id", "copy", F.explode(F.arrays_zip("prints.digest", "prints.word")).alias("u")).select("doc_id", "copy", "u.*")
+    place = F.struct("doc_id", "copy", "word")
+    # Stored, so that the join below can be split where a fingerprint is common.
+    first = stored(
         units.groupBy(F.col("digest").alias("of"))
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first < last")
-        .select("of", "first")
+        .select("of", "first"),
+        "first-prints",
     )
-    later = (
-        units.join(first, (F.col("digest") == F.col("of")) & (place > F.col("first")))
-        .groupBy(F.col("doc_id").alias("in"), F.col("copy").alias("text_hash"))
-        .agg(F.collect_set("unit").alias("units"), F.sum("words").alias("words"))
-        .where(F.col("words") >= least_words - LEAST_SENTENCE)
-        .select("in", "text_hash", "units")
+    # In one text, a run that overlaps its first occurrence is part of it.
+    beyond = F.struct("first.doc_id", "first.copy", (F.col("first.word") + (RUN - 1)).alias("word"))
+    later = stored(units.join(first, (F.col("digest") == F.col("of")) & (place > beyond)).select("doc_id", "copy", "word", "first"), "repeated-prints")
+    along = Window.partitionBy("doc_id", "copy").orderBy("word")
+    edges = stored(
+        later.select(
+            "*",
+            F.coalesce(F.col("word") - F.lag("word").over(along) > RUN, F.lit(True)).alias("begins"),
+            F.coalesce(F.lead("word").over(along) - F.col("word") > RUN, F.lit(True)).alias("ends"),
+        ).where("begins OR ends"),
+        "passage-edges",
     )
-
-    @F.pandas_udf("array<struct<start:int,end:int,words:int>>")
-    def spans(texts: pd.Series, units: pd.Series) -> pd.Series:
-        return pd.Series([_spans(text, set(found), least_words) for text, found in zip(texts, units)])
-
-    found = texts.join(stored(later, "repeated-sentences"), F.col("doc_id").eqNullSafe(F.col("in")) & (F.xxhash64("text") == F.col("text_hash")))
+    sources = with_text(edges.select("first.*").groupBy("doc_id", "copy").agg(F.collect_set("word").alias("places")))
+    sources = (
+        sources.select("doc_id", F.col("text_hash").alias("copy"), F.explode(around("text", "places")).alias("at"))
+        .select(F.struct("doc_id", "copy", "at.word").alias("source"), "at.before", "at.after")
+        .distinct()
+    )
+    # Stored before they are grouped, so that a join on a common passage can be split.
+    edges = stored(edges.join(sources, F.col("first") == F.col("source")).select("doc_id", "copy", "word", "begins", "ends", "before", "after"), "passage-ends")
+    edges = edges.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("word", "begins", "ends", "before", "after")).alias("edges"))
     return (
-        found.select("doc_id", "text", F.explode(spans("text", "units")).alias("span"))
+        with_text(edges)
+        .select("doc_id", "text", F.explode(spans("text", "edges")).alias("span"))
         .select("doc_id", "span.*", F.expr("substring(text, span.start + 1, span.end - span.start)").alias("passage"))
     )
 
