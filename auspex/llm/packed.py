@@ -124,6 +124,8 @@ _WORD = re.compile(rb" ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+").fullma
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTES = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
+_SPACE = chr(_BYTES[32])
+
 
 def _marked(characters: bytes) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
@@ -192,9 +194,15 @@ class Encoder(dict):
         self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize
 
+    @staticmethod
+    def characters() -> dict[int, int]:
+        """The character that stands for each byte in the vocabulary."""
+        return {b: b for b in _PRINTABLE} | _BYTES
+
     def __missing__(self, piece: bytes) -> bytes:
         if _WORD(piece):
-            ids = [token.id for token in self.merge(piece.decode("latin-1").translate(_BYTES))]
+            word = piece.decode().replace(" ", _SPACE) if piece.isascii() else piece.decode("latin-1").translate(_BYTES)
+            ids = [token.id for token in self.merge(word)]
         else:
             ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
         packed = array("I", ids).tobytes()
@@ -202,20 +210,29 @@ class Encoder(dict):
             self[piece] = packed
         return packed
 
+    def starts(self, codes: np.ndarray, texts: Sequence[str], bounds: np.ndarray) -> np.ndarray:
+        """Marks the bytes ``codes`` of all ``texts``, which end at ``bounds``, before which to cut."""
+        cut = piece_starts(codes)
+        for n, text in enumerate(texts):
+            if _TOGETHER(text):
+                cut[bounds[n] : bounds[n + 1]] = False
+        return cut
+
+    def of_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, as bytes."""
+        return [self[word] for word in words]
+
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each has."""
         parts = [text.encode() for text in texts]
         bounds = np.cumsum([0, *map(len, parts)])
         data = b"".join([*parts, bytes(32)])
-        cut = piece_starts(np.frombuffer(data, np.uint8, bounds[-1]))
-        for n, text in enumerate(texts):
-            if _TOGETHER(text):
-                cut[bounds[n] : bounds[n + 1]] = False
+        cut = self.starts(np.frombuffer(data, np.uint8, bounds[-1]), texts, bounds)
         cut[bounds[:-1][np.diff(bounds) > 0]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], bounds[-1])[: len(starts)]
         chosen, which = distinct_spans(data, starts, ends)
-        found = [self[data[a:b]] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]
+        found = self.of_words([data[a:b] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())])
         # The ids of the distinct pieces lie end to end; every piece copies its own from there.
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         offsets = (np.cumsum(sizes) - sizes)[which]
@@ -226,6 +243,11 @@ class Encoder(dict):
         return ids, np.diff(after[np.searchsorted(starts, bounds)])
 
 
+def text_parts(text: str) -> list[str]:
+    """Parts of a text, of about ``GROUP`` characters at most, whose ids make up those of the text."""
+    return [text] if len(text) <= GROUP else _PARTS(text)
+
+
 #: Kept from task to task, as a worker's next texts have many of the same words.
 _encoder = lru_cache(maxsize=1)(Encoder)
 
@@ -236,7 +258,7 @@ def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple[int | None,
     group, size = [], 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            *first, last = [text] if len(text) <= GROUP else _PARTS(text)
+            *first, last = text_parts(text)
             doc_id = None if doc_id is None else int(doc_id)
             for row in [*((doc_id, part, False) for part in first), (doc_id, last, True)]:
                 group.append(row)

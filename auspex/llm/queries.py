@@ -8,7 +8,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auspex.llm import decontaminate, lines, mixing, packed, passages, piecewise, quality, simhash, toxicity
+from auspex.llm import (
+    alignment,
+    compression,
+    decontaminate,
+    lines,
+    mixing,
+    packed,
+    passages,
+    piecewise,
+    quality,
+    simhash,
+    spelling,
+    toxicity,
+)
 from auspex.llm.labelled import held_out
 from auspex.llm.secret_scan import find_secrets
 
@@ -80,3 +93,23 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near duplicates that it belongs to."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, compression ratios and whether rules on them keep it."""
+    found = compression.with_measures(_table(spark, data_dir, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    kept = F.col("quality.reason").isNull().alias("kept")
+    return found.select("doc_id", *(f"quality.{c}" for c in counts), kept, "quality.ratio", "quality.odd_share", "quality.reason")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of seven letters or more that occur twice or more, with the frequent word that each may be a
+    misspelling of. One word in 31 of a document loses a letter first, to have misspellings to find."""
+    words = spelling.word_counts(_table(spark, data_dir, "documents"), least=7, slip=31)
+    return spelling.variants(words.where("n >= 2"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their pairs are."""
+    return alignment.alignment(_table(spark, data_dir, "documents"))
