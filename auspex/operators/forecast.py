@@ -219,36 +219,31 @@ def drift_forecast_backtest(bars: DataFrame, h: int = DEFAULT_HORIZON) -> DataFr
     )
 
 
-def forecast_summary(
-    forecast: DataFrame,
-    bars: DataFrame,
-    fx_bars: DataFrame,
-    unit: str = units.USD_OUNCE,
-) -> DataFrame:
-    """Per symbol: model used, history length, horizon, unit, rate, last price, final
-    forecast and the percent change between them, with its direction (no change is down).
-
-    ``forecast`` holds one model's path per symbol (symbol, step, value, model)."""
+def summary_rows(forecast: DataFrame, bars: DataFrame, fx_bars: DataFrame, unit: str = units.USD_OUNCE) -> DataFrame:
+    """``forecast_summary`` with the dates ``last_date`` of the history and ``final_date`` of the
+    final forecast."""
     unit = units.canonical_unit(unit)
     final = forecast.groupBy("symbol").agg(
         F.max("step").cast("int").alias("horizon"),
-        F.max(F.struct("step", "value"))["value"].alias("_final"),
+        F.max(F.struct("step", "value", "date")).alias("_end"),
         F.first("model").alias("model"),
     )
     obs = bars.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_history"), _newest("close").alias("_last")
+        F.count(F.lit(1)).alias("n_history"), F.max("date").alias("last_date"), _newest("close").alias("_last")
     )
     # Every forecast has a history; both come from one pass over it.
     with_history = left_join_reusing(final.where(F.col("symbol").isNotNull()), obs, ["symbol"])
     joined = fx.with_usd_try_rate(with_history, fx_bars)
     last_price = units.in_unit(F.col("_last"), unit, F.col("rate"))
-    final_price = units.in_unit(F.col("_final"), unit, F.col("rate"))
+    final_price = units.in_unit(F.col("_end.value"), unit, F.col("rate"))
     change = pct_diff(final_price, last_price)
     return joined.select(
         "symbol",
         "model",
         "n_history",
         "horizon",
+        "last_date",
+        F.col("_end.date").alias("final_date"),
         F.lit(unit).alias("unit"),
         (F.col("rate") if unit == units.TRY_GRAM else F.lit(None).cast("double")).alias("rate"),
         last_price.alias("last_price"),
@@ -258,6 +253,14 @@ def forecast_summary(
     )
 
 
+def forecast_summary(forecast: DataFrame, bars: DataFrame, fx_bars: DataFrame, unit: str = units.USD_OUNCE) -> DataFrame:
+    """Per symbol: model used, history length, horizon, unit, rate, last price, final
+    forecast and the percent change between them, with its direction (no change is down).
+
+    ``forecast`` holds one model's path per symbol (symbol, step, date, value, model)."""
+    return summary_rows(forecast, bars, fx_bars, unit).drop("last_date", "final_date")
+
+
 def history_with_forecast(
     bars: DataFrame,
     chosen: DataFrame,

@@ -66,7 +66,8 @@ def rolling_stddev(bars: DataFrame, n: int = BOLLINGER_SIZE) -> DataFrame:
     return bars.select("symbol", "date", full_window(n, F.stddev_samp, F.col("close")).alias("sd"))
 
 
-def _bands(n: int = BOLLINGER_SIZE, width: float = 2.0):
+def bands(n: int = BOLLINGER_SIZE, width: float = 2.0):
+    """Middle, upper and lower Bollinger band of each bar."""
     close = F.col("close")
     middle = full_window(n, F.avg, close)
     sd = full_window(n, F.stddev_samp, close)
@@ -74,7 +75,7 @@ def _bands(n: int = BOLLINGER_SIZE, width: float = 2.0):
 
 
 def bollinger_bands(bars: DataFrame, n: int = BOLLINGER_SIZE) -> DataFrame:
-    middle, upper, lower = _bands(n)
+    middle, upper, lower = bands(n)
     return bars.select(
         "symbol", "date", middle.alias("middle"), upper.alias("upper"), lower.alias("lower")
     )
@@ -192,7 +193,7 @@ def technical_indicators(bars: DataFrame) -> DataFrame:
         "close",
         F.coalesce(F.col("close") - F.lag("close").over(w), F.lit(0.0)).alias("_delta"),
     )
-    _, upper, lower = _bands()
+    _, upper, lower = bands()
     native = with_delta.select(
         "symbol",
         "date",

@@ -35,6 +35,9 @@ from auspex.session import apply_per_group, ship_for
 
 DEFAULT_ORDER = (1, None, 1)
 
+#: What a fit may raise on an odd series; the next model then takes over for that series.
+FIT_ERRORS = (np.linalg.LinAlgError, ValueError, ArithmeticError, IndexError)
+
 MODELS_SCHEMA = StructType(
     [
         StructField("symbol", StringType()),
@@ -200,13 +203,13 @@ def fallback_series(
         try:
             model = fit_arima_series(close, p, d, q, log=True)
             path = forecast_from_model(model, h)
-        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+        except FIT_ERRORS:
             path, model = None, {}
     if path is not None and np.all(np.isfinite(path)):
         return future, repair_path(path, last_close), _label(p, model["d"], q)
     try:
         path = seasonal_path(dates, close, future)
-    except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+    except FIT_ERRORS:
         path = None
     if path is not None and np.all(np.isfinite(path)):
         return future, repair_path(path, last_close), "seasonal"

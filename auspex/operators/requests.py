@@ -24,6 +24,13 @@ DUPLICATE_WINDOW_SECONDS = 10
 REQUEST_FIELDS = ("symbol", "unit", "p", "d", "q", "horizon_days", "start_date", "refresh")
 
 
+def check_orders(p: int, d: int | None, q: int) -> None:
+    """Reject ARIMA orders out of range; ``d`` may be left open."""
+    for name, value, most in (("p", p, MAX_ORDER), ("d", 0 if d is None else d, MAX_DIFFERENCING), ("q", q, MAX_ORDER)):
+        if not isinstance(value, int) or not 0 <= value <= most:
+            raise ValueError(f"{name} must be an integer from 0 to {most}, got {value!r}")
+
+
 def _epoch_seconds(ts):
     """Seconds since 1970 of a wall-clock timestamp, independent of the session zone."""
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")

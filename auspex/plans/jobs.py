@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auspex.functions import units
-from auspex.operators import daily, quotes, reports
+from auspex.operators import daily, forecast, fx, models, quotes, reports, requests
 from auspex.sources import landed, schemas, storage, tables
 
 
@@ -87,6 +87,71 @@ def daily_analysis_refresh(
     return tables.read_current(spark, report_path)
 
 
+def analysis_pages(
+    spark: SparkSession,
+    data_dir: str,
+    unit: str = units.USD_OUNCE,
+    refresh: bool = False,
+    bars_path: str | None = None,
+    rates_path: str | None = None,
+) -> DataFrame:
+    """Publish every instrument's analysis page: the report with its changes over one to twelve
+    months (table ``analysis_pages``, returned) and its chart (table ``analysis_charts``).
+
+    Both come from the stored bars and rates. The landed feeds are read only for a table that is
+    missing, or when ``refresh`` is asked."""
+    bars = load_or_refresh_bars(spark, data_dir, bars_path, refresh)
+    rates = load_or_refresh_rates(spark, data_dir, rates_path, refresh)
+    page = reports.market_snapshot(bars, rates, unit).join(reports.horizon_changes(bars).drop("last_close"), "symbol")
+    changes = [f"change_{k}d" for k in reports.HORIZONS]
+    page = page.select(
+        *"symbol unit last_date last_price change_pct volatility_pct".split(), *changes, *"support pivot resistance trend rate rate_defaulted".split()
+    )
+    location = table_location(spark, data_dir, "analysis_pages")
+    tables.write_table(page, location, ("symbol",))
+    charts = reports.analysis_window(bars, rates, unit)
+    tables.write_table(charts, table_location(spark, data_dir, "analysis_charts"), ("symbol", "date"))
+    return tables.read_current(spark, location)
+
+
+def daily_forecast_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    p: int = 1,
+    q: int = 1,
+    d: int | None = None,
+    h: int = forecast.DEFAULT_HORIZON,
+    unit: str = units.USD_OUNCE,
+    refresh: bool = False,
+    bars_path: str | None = None,
+    rates_path: str | None = None,
+) -> DataFrame:
+    """The scheduled forecast job, from stored tables to a published summary.
+
+    Bars and rates are those stored (see ``load_or_refresh_bars``). Every instrument with a close is
+    forecast for ``h`` days by ARIMA(p, d, q) or, where that fails, by the fallback models; a failed
+    fit concerns its own instrument only. The daily forecasts go to the table ``daily_forecasts``,
+    the summary of one row per symbol to ``forecast_summary``, which is returned."""
+    requests.check_orders(p, d, q)
+    forecast.check_horizon(h)
+    unit = units.canonical_unit(unit)
+    bars = load_or_refresh_bars(spark, data_dir, bars_path, refresh)
+    rates = load_or_refresh_rates(spark, data_dir, rates_path, refresh)
+    # The fits are stored before anything is made of them, so that they run once.
+    fits = table_location(spark, data_dir, "forecast_paths")
+    tables.write_table(models.forecast_with_fallback(bars, h, (p, d, q)), fits, ("symbol", "step"))
+    paths = tables.read_current(spark, fits)
+    value = units.in_unit(F.col("value"), unit, F.col("rate")).alias("value")
+    dated = fx.with_usd_try_rate(paths, rates).select("symbol", "date", value, F.lit(unit).alias("unit"), "model")
+    tables.write_table(dated, table_location(spark, data_dir, "daily_forecasts"), ("symbol", "date"))
+    summary = forecast.summary_rows(paths, bars, rates, unit).select(
+        *"symbol model n_history last_date final_date unit rate last_price final_forecast change_pct direction".split()
+    )
+    location = table_location(spark, data_dir, "forecast_summary")
+    tables.write_table(summary, location, ("symbol",))
+    return tables.read_current(spark, location)
+
+
 def forecast_export(
     spark: SparkSession,
     data_dir: str,
@@ -97,8 +162,6 @@ def forecast_export(
 ) -> DataFrame:
     """Write the chosen forecasts (ARIMA, else seasonal, else line) as a dated table of
     predicted prices in ``unit``, sorted by instrument and date, and read it back."""
-    from auspex.operators import fx, models
-
     unit = units.canonical_unit(unit)
     location = location or table_location(spark, data_dir, "forecast_export")
     bars = daily.daily_bars(landed.read_quotes(spark, data_dir))

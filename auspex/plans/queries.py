@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auspex.functions import units
 from auspex.operators import (
+    alerts,
     daily,
     forecast,
     fx,
     indicators,
+    lira,
     models,
+    orders,
     quotes,
     reports,
     requests,
@@ -408,3 +411,30 @@ def intraday_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest lira rate of every currency, through the dollar where no lira pair exists."""
     return fx.cross_rates(latest_fx_rate(spark, data_dir))
+
+
+# ---- prices at the rate of their day, alerts, model orders ---------------------------------------
+
+
+def lira_gram_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lira.lira_gram_history(
+        bars_of(spark, data_dir), fx_bars_of(spark, data_dir), landed.read_instruments(spark, data_dir)
+    )
+
+
+def lira_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lira.lira_change_attribution(
+        bars_of(spark, data_dir), fx_bars_of(spark, data_dir), landed.read_instruments(spark, data_dir)
+    )
+
+
+def price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.price_alerts(bars_of(spark, data_dir))
+
+
+def alert_performance(spark: SparkSession, data_dir: str, h: int = alerts.HORIZON) -> DataFrame:
+    return alerts.alert_performance(bars_of(spark, data_dir), h)
+
+
+def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.arima_order_selection(bars_of(spark, data_dir))

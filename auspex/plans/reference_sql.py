@@ -540,6 +540,33 @@ FROM anchors JOIN hist USING (symbol)"""
 
 
 # Analyses with reference SQL, by name.
+# Each day's own rate by DuckDB's as-of join.
+LIRA_GRAM_HISTORY_SQL = "WITH " + BARS_CTES + "," + FX_CTES + """
+SELECT i.instrument_id, b.symbol, b.date, b.close, CASE WHEN i.currency = 'TRY' THEN 1.0 ELSE f.close END AS rate,
+       b.close / i.grams * CASE WHEN i.currency = 'TRY' THEN 1.0 ELSE f.close END AS price_try
+FROM (SELECT *, CASE unit WHEN 'troy_ounce' THEN 31.1035 WHEN 'gram' THEN 1.0 ELSE 1000000.0 END AS grams, currency || 'TRY' AS pair
+      FROM instruments WHERE asset_class = 'metal' AND unit IN ('troy_ounce', 'gram', 'tonne')) i
+JOIN bars b USING (symbol) ASOF LEFT JOIN fx_bars f ON i.pair = f.pair AND b.date >= f.date"""
+
+LIRA_CHANGE_ATTRIBUTION_SQL = "WITH " + BARS_CTES + "," + FX_CTES + """,
+ranked AS (
+    SELECT symbol, date, close, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) - 1 AS back FROM bars
+), ends AS (
+    SELECT i.instrument_id, i.symbol, i.currency = 'TRY' AS lira, i.currency || 'TRY' AS pair, k AS bars_back,
+           o.date AS from_date, n.date AS to_date, o.close AS old, n.close AS new
+    FROM instruments i CROSS JOIN (SELECT unnest([30, 90, 180, 365]) AS k)
+    JOIN ranked o ON o.symbol = i.symbol AND o.back = k JOIN ranked n ON n.symbol = i.symbol AND n.back = 0
+), rated AS (
+    SELECT e.* EXCLUDE (lira), CASE WHEN lira THEN 1.0 ELSE x.close END AS old_rate, CASE WHEN lira THEN 1.0 ELSE y.close END AS new_rate
+    FROM ends e ASOF LEFT JOIN fx_bars x ON e.pair = x.pair AND e.from_date >= x.date
+    ASOF LEFT JOIN fx_bars y ON e.pair = y.pair AND e.to_date >= y.date
+)
+SELECT instrument_id, symbol, bars_back, from_date, to_date, (new - old) / nullif(old, 0) * 100,
+       (new_rate - old_rate) / nullif(old_rate, 0) * 100,
+       (new * new_rate - old * old_rate) / nullif(old * old_rate, 0) * 100
+FROM rated"""
+
+
 BY_NAME = {
     "strip_timezone": STRIP_TIMEZONE_SQL,
     "resolve_close": RESOLVE_CLOSE_SQL,
@@ -589,4 +616,6 @@ BY_NAME = {
     "instrument_master_check": INSTRUMENT_MASTER_CHECK_SQL,
     "request_validation": REQUEST_VALIDATION_SQL,
     "request_linear_forecasts": REQUEST_LINEAR_FORECASTS_SQL,
+    "lira_gram_history": LIRA_GRAM_HISTORY_SQL,
+    "lira_change_attribution": LIRA_CHANGE_ATTRIBUTION_SQL,
 }

@@ -68,3 +68,69 @@ def test_daily_refresh_is_idempotent(spark, small_dir):
     second = jobs.daily_analysis_refresh(spark, small_dir).collect()
     assert first and not differences(first, second)
     assert not differences(first, queries.market_snapshot(spark, small_dir).collect())
+
+
+def unreadable_feeds(tmp_path):
+    """A data folder without any landed feed: reading one is an error."""
+    return str(tmp_path / "nothing-landed")
+
+
+def test_forecast_refresh_uses_stored_tables(spark, small_dir, tmp_path):
+    stored = {"bars_path": str(tmp_path / "bars"), "rates_path": str(tmp_path / "rates")}
+    first = jobs.daily_forecast_refresh(spark, small_dir, p=0, d=1, q=0, h=9, unit="TL/Gram", **stored).collect()
+    # The second run has no feeds to read, so it can only use what is stored.
+    elsewhere = unreadable_feeds(tmp_path)
+    second = jobs.daily_forecast_refresh(spark, elsewhere, p=0, d=1, q=0, h=9, unit="TL/Gram", **stored).collect()
+    assert first and not differences(first, second)
+    bars = {r["symbol"]: r for r in queries.latest_observation(spark, small_dir).collect()}
+    rate = {r["pair"]: r["rate"] for r in queries.latest_fx_rate(spark, small_dir).collect()}["USDTRY"]
+    daily_rows = tables.read_current(spark, jobs.table_location(spark, elsewhere, "daily_forecasts")).collect()
+    for r in first:
+        last = bars[r["symbol"]]
+        assert (r["last_date"], r["n_history"], r["rate"]) == (last["last_date"], last["n_bars"], rate)
+        assert r["last_price"] == pytest.approx(last["last_close"] / 31.1035 * rate) and (r["final_date"] - r["last_date"]).days == 9
+        path = sorted((x["date"], x["value"]) for x in daily_rows if x["symbol"] == r["symbol"])
+        assert [(x - r["last_date"]).days for x, _ in path] == list(range(1, 10)) and path[-1][1] == r["final_forecast"]
+        if r["model"] == "ARIMA(0,1,0)":
+            assert r["final_forecast"] == pytest.approx(r["last_price"])
+    assert {r["model"] for r in first} >= {"ARIMA(0,1,0)"}
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        jobs.daily_forecast_refresh(spark, elsewhere, refresh=True, **stored)
+
+
+@pytest.mark.parametrize("wrong", [{"p": 6}, {"q": -1}, {"d": 3}, {"h": 6}, {"h": 61}, {"p": 1.5}])
+def test_forecast_refresh_rejects_parameters_out_of_range(spark, small_dir, wrong):
+    with pytest.raises(ValueError):
+        jobs.daily_forecast_refresh(spark, small_dir, **wrong)
+
+
+def test_a_failed_fit_concerns_one_symbol(spark, monkeypatch):
+    import numpy as np
+
+    from auspex.operators import models
+
+    fit = models.fit_arima_series
+
+    def failing(close, *order, **options):
+        if close[0] == 13.0:
+            raise ZeroDivisionError("made up for the test")
+        return fit(close, *order, **options)
+
+    monkeypatch.setattr(models, "fit_arima_series", failing)
+    dates = np.arange("2024-01-01", "2024-03-01", dtype="datetime64[D]")
+    walk = 13.0 + np.r_[0, np.cumsum(np.random.default_rng(1).normal(size=len(dates) - 1))]
+    assert models.fallback_series(dates, walk, 1, 1, 1, 7)[2] == "seasonal"
+    assert models.fallback_series(dates, walk + 1, 0, 1, 0, 7)[2] == "ARIMA(0,1,0)"
+
+
+def test_pages_come_from_stored_tables(spark, small_dir, tmp_path):
+    stored = {"bars_path": str(tmp_path / "bars"), "rates_path": str(tmp_path / "rates")}
+    page = jobs.analysis_pages(spark, small_dir, "TL/Gram", **stored)
+    again = jobs.analysis_pages(spark, unreadable_feeds(tmp_path), "TL/Gram", **stored)
+    assert page.count() and not differences(page.collect(), again.collect())
+    report = queries.market_snapshot(spark, small_dir, "TL/Gram")
+    assert not differences(page.select(report.columns).collect(), report.collect())
+    changes = queries.horizon_changes(spark, small_dir).drop("last_close")
+    assert not differences(page.select(changes.columns).collect(), changes.collect())
+    charts = tables.read_current(spark, jobs.table_location(spark, small_dir, "analysis_charts"))
+    assert not differences(charts.collect(), queries.analysis_window(spark, small_dir, "TL/Gram").collect())
