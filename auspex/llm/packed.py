@@ -43,8 +43,8 @@ BLOCK = 512
 END = 2
 #: Ids in a record, after which the next begins.
 RECORD_IDS = 1 << 21
-#: Records in a file, about 300 MB; a file is read whole, and Spark can't read one of 2 GB so.
-FILE_RECORDS = 64
+#: Records in a file, about 75 MB, as a file is read whole.
+FILE_RECORDS = 16
 
 
 def pack(doc_ids: Sequence[int | None], lengths: Sequence[int], ids: np.ndarray) -> bytes:
@@ -111,7 +111,7 @@ class Record:
 
 
 #: Bytes of texts encoded at a time.
-GROUP = 1 << 22
+GROUP = 1 << 20
 #: A long text in parts of up to as many characters, the next of which begins with a space or line
 #: feed after another character. Without such a place the rest is one part.
 _PARTS = re.compile(rf"(?s).{{1,{GROUP}}}(?<!\s)(?=[ \n])|.+").findall
@@ -184,11 +184,12 @@ class Encoder(dict):
     The tokenizer splits texts into words before it merges bytes, so a text's ids are those of its
     words, one after another. Special tokens' strings in a text are ordinary text."""
 
-    #: Words remembered; the frequent ones come up early, and others are encoded again.
-    KEPT = 600_000
+    #: Bytes for remembered words; the frequent ones come up early, and others are encoded again.
+    ROOM = 48 << 20
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
+        self.room = self.ROOM
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
@@ -206,10 +207,15 @@ class Encoder(dict):
         else:
             ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
         packed = array("I", ids).tobytes()
-        if len(self) < self.KEPT and len(piece) <= 64:
-            self[piece] = packed
+        self.keep(piece, packed)
         return packed
 
+    def keep(self, word: bytes, ids: bytes) -> None:
+        """Remember a word if there is room. Beside their bytes, both take about 160 as objects."""
+        if self.room > 0 and len(word) <= 64:
+            self[word] = ids
+            self.room -= len(word) + len(ids) + 160
+
     def starts(self, codes: np.ndarray, texts: Sequence[str], bounds: np.ndarray) -> np.ndarray:
         """Marks the bytes ``codes`` of all ``texts``, which end at ``bounds``, before which to cut."""
         cut = piece_starts(codes)
@@ -335,8 +341,9 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     found = stored(
         files.mapInPandas(_documents, "path string, doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"), "packed-documents"
     )
-    # One row for each file.
-    ahead = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each file. Their numbers may outgrow the digits that names are padded to.
+    number = lambda group: F.regexp_extract("file", r"part-(\d+)-.*?-c(\d+)[^/]*$", group).cast("long")
+    ahead = Window.orderBy(number(1), number(2)).rowsBetween(Window.unboundedPreceding, -1)
     files = found.groupBy(F.col("path").alias("file")).agg(F.sum("n_tokens").alias("n")).select("file", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("ahead"))
     return found.join(files, F.col("path") == F.col("file")).select("doc_id", (F.col("start") + F.col("ahead")).alias("start"), "n_tokens", "ids_crc32")
 

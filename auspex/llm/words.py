@@ -34,23 +34,27 @@ class SpanHasher:
     Prefix sums of byte times a power of an odd number, modulo 2**64, give the polynomial
     hash of a span after multiplying by the inverse power at its start."""
 
-    _powers = np.ones(1, dtype=np.uint64)
-    _inverses = np.ones(1, dtype=np.uint64)
+    #: Powers are kept from text to text for up to so many bytes.
+    KEPT = 1 << 18
+    _kept: tuple[np.ndarray, np.ndarray] | None = None
 
     def __init__(self, data: bytes):
         codes = np.frombuffer(data, dtype=np.uint8)
-        self._grow(len(codes) + 1)
+        powers, self._inverses = self._powers(len(codes) + 1)
         self._sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-        np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * self._powers[: len(codes)], out=self._sums[1:])
+        np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers[: len(codes)], out=self._sums[1:])
 
     @classmethod
-    def _grow(cls, n: int) -> None:
-        if len(cls._powers) < n:
-            size = max(n, 1 << 16)
-            inverse = np.uint64(pow(int(_ODD), -1, 1 << 64))
-            with np.errstate(over="ignore"):
-                cls._powers = np.cumprod(np.r_[np.uint64(1), np.full(size - 1, _ODD)])
-                cls._inverses = np.cumprod(np.r_[np.uint64(1), np.full(size - 1, inverse)])
+    def _powers(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """At least ``n`` powers of the odd number, and of its inverse."""
+        if cls._kept is None or n > cls.KEPT:
+            bases = int(_ODD), pow(int(_ODD), -1, 1 << 64)
+            size = max(n, cls.KEPT)
+            found = tuple(np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)]) for base in bases)
+            if n > cls.KEPT:
+                return found
+            cls._kept = found
+        return cls._kept
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
