@@ -199,8 +199,9 @@ def near_words(words: DataFrame) -> DataFrame:
         .withColumn("row", F.explode(F.when(F.col("held"), chosen("rows")).otherwise(each("rows"))))
         .withColumn("column", F.explode(F.when(F.col("held"), each("columns")).otherwise(chosen("columns"))))
     )
-    searched = ship_for(placed.select("node", "row", "column", "word", "n", "held", "home"))
-    return searched.groupBy("node", "row", "column").applyInPandas(_search, "word string, near string, near_n long")
+    # Else all parts of a node would stay in the task that joined them.
+    spread = placed.select("node", "row", "column", "word", "n", "held", "home").repartition("node", "row", "column")
+    return ship_for(spread).groupBy("node", "row", "column").applyInPandas(_search, "word string, near string, near_n long")
 
 
 def _followed(forms: DataFrame) -> DataFrame:
