@@ -19,17 +19,22 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from auspex.llm.packed import GROUP, Encoder, text_parts
+from auspex.llm.packed import Encoder, text_parts
 from auspex.llm.stored import stored
 from auspex.session import ship_for
 
-#: Characters of a block; a longer text is a block of its own.
-BLOCK = 1 << 21
+#: Characters of texts aligned at a time.
+GROUP = 1 << 18
+#: Bytes for the remembered words of each tokenizer.
+ROOM = 20 << 20
+#: Links after which a block ends with the text that it is in.
+BLOCK = 1 << 20
 #: What follows an id in a text of groups: another id of its side, the other side, the next group, nothing.
 _AFTER = (",", "|", ";", "")
 
@@ -43,6 +48,7 @@ class PieceEncoder(Encoder):
 
     def __init__(self, model: bytes):
         dict.__init__(self)
+        self.room = self.ROOM
         self.tokenizer = SentencePieceProcessor(model_proto=model)
         self.changed = self.tokenizer.vocab_size()
         self.bytes_of = [self._bytes(i) for i in range(self.changed)]
@@ -69,8 +75,8 @@ class PieceEncoder(Encoder):
             same = b"".join(map(self.bytes_of.__getitem__, ids)) == word
             fresh[word] = array("I", ids if same else [self.changed]).tobytes()
         found = [fresh.get(word) or self[word] for word in words]
-        if len(self) < self.KEPT:
-            self.update((word, ids) for word, ids in fresh.items() if len(word) <= 64)
+        for word, ids in fresh.items():
+            self.keep(word, ids)
         return found
 
 
@@ -79,6 +85,7 @@ class Pair:
 
     def __init__(self, tokenizer_json: str, pieces: bytes):
         self.a, self.b = Encoder(tokenizer_json), PieceEncoder(pieces)
+        self.a.room = self.b.room = ROOM
         # Every character of a token in A's vocabulary stands for one byte.
         ids = {i: len(token) for token, i in self.a.tokenizer.get_vocab().items()}
         self.a_sizes = np.array([ids.get(i, 0) for i in range(max(ids) + 1)], np.int64)
@@ -93,7 +100,7 @@ class Pair:
         found = []
         for encoder in (self.a, self.b):
             # One long text in parts takes no more memory than a block.
-            several = [parts] if sum(map(len, parts)) <= 2 * GROUP else [[part] for part in parts]
+            several = [parts] if sum(map(len, parts)) <= 1 << 20 else [[part] for part in parts]
             ids, sizes = map(np.concatenate, zip(*map(encoder.encode, several)))
             found += [ids.astype(np.int64), np.bincount(whole, sizes, len(texts)).astype(np.int64)]
         a, n_a, b, n_b = found
@@ -148,35 +155,48 @@ def aligned(pair: Pair, texts: list[str]) -> tuple[np.ndarray, list[str], np.nda
 # ---- the corpus -----------------------------------------------------------------------------------
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[str | None], list[str]]]:
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str | None], list[str]]]:
+    """Documents' ids and texts, in groups of about ``GROUP`` characters."""
     ids, texts, size = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            ids.append(doc_id)
-            texts.append(text)
-            size += len(text)
-            if size >= BLOCK:
+            ids.append(doc_id.as_py())
+            texts.append(text.as_py())
+            size += len(texts[-1])
+            if size >= GROUP:
                 yield ids, texts
                 ids, texts, size = [], [], 0
     if ids:
         yield ids, texts
 
 
-def _aligned_blocks(batches: Iterator[pd.DataFrame], tokenizer_json: str, pieces: bytes) -> Iterator[pd.DataFrame]:
-    pair, task = _pair(tokenizer_json, pieces), TaskContext.get().partitionId() << 32
-    for n, (ids, texts) in enumerate(_blocks(batches)):
-        sizes, groups, a, b = aligned(pair, texts)
-        pairs, links, counts = np.unique(a << 32 | b, return_inverse=True, return_counts=True)
-        row = {
-            "block": task + n,
-            "doc_ids": ids,
-            "digests": [text and sha256(text.encode()).hexdigest() for text in groups],
-            "sizes": sizes.tobytes(),
-            "pairs": pairs,
-            "counts": counts,
-            "links": links.astype("<u4").tobytes(),
+def _aligned_blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, pieces: bytes) -> Iterator[pa.RecordBatch]:
+    pair, block, held = _pair(tokenizer_json, pieces), TaskContext.get().partitionId() << 32, []
+
+    def row() -> pa.RecordBatch:
+        ids, digests, sizes, links = zip(*held)
+        pairs, places, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+        strings = lambda lists: pa.array([sum(lists, [])], pa.list_(pa.string()))
+        numbers = lambda values: pa.ListArray.from_arrays([0, len(values)], pa.array(values, pa.int64()))
+        columns = {
+            "block": pa.array([block], pa.int64()),
+            "doc_ids": strings(ids),
+            "digests": strings(digests),
+            "sizes": pa.array([np.concatenate(sizes).tobytes()]),
+            "pairs": numbers(pairs),
+            "counts": numbers(counts),
+            "links": pa.array([places.astype("<u4").tobytes()]),
         }
-        yield pd.DataFrame([row])
+        return pa.RecordBatch.from_pydict(columns)
+
+    for ids, texts in _groups(batches):
+        sizes, groups, a, b = aligned(pair, texts)
+        held.append((ids, [text and sha256(text.encode()).hexdigest() for text in groups], sizes, a << 32 | b))
+        if sum(len(links) for *_, links in held) >= BLOCK:
+            yield row()
+            block, held = block + 1, []
+    if held:
+        yield row()
 
 
 _BLOCKS = "block long, doc_ids array<string>, digests array<string>, sizes binary, pairs array<bigint>, counts array<bigint>, links binary"
@@ -222,7 +242,7 @@ def alignment(docs: DataFrame, byte_tokenizer: str | None = None, piece_tokenize
         pieces = file.read()
     id_type = docs.schema["doc_id"].dataType
     texts = ship_for(docs).select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = stored(texts.mapInPandas(lambda batches: _aligned_blocks(batches, tokenizer_json, pieces), _BLOCKS), "aligned-blocks")
+    blocks = stored(texts.mapInArrow(lambda batches: _aligned_blocks(batches, tokenizer_json, pieces), _BLOCKS), "aligned-blocks")
 
     held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("at", "p")).select("block", "at", "p.*")
     totals = held.groupBy(F.col("pairs").alias("pair")).agg(F.sum("counts").alias("total"))

@@ -110,6 +110,7 @@ def test_words_lose_letters_as_stated(spark, odd_docs, odd_rows, no_docs):
 
 def test_alignment_equals_a_plain_one(spark, odd_rows, no_docs, monkeypatch):
     monkeypatch.setattr(alignment, "BLOCK", 3000)
+    monkeypatch.setattr(alignment, "GROUP", 700)
     folder = os.environ["TOKENIZER_DIR"]
     a = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     a.encode_special_tokens = True
