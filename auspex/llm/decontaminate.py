@@ -22,8 +22,6 @@ from auspex.llm.words import FOLD, SpanHasher, mixed, word_bounds
 from auspex.session import ship_for
 
 SHINGLE = 5
-#: Longer items are looked for in parts of this many shingles.
-LONGEST = 128
 #: Texts are looked through together up to about this many shingles.
 TOGETHER = 1 << 16
 #: Bits of a hash that tell most shingles apart from those looked up.
@@ -67,18 +65,18 @@ class Items:
 
     def __init__(self, items: list[tuple[int, str]], least: float):
         self.least = least
-        self.parts: list[tuple[int, Counter, int]] = []
+        self.items: list[tuple[int, Counter, int]] = []
         for item_id, text in items:
             hashes = shingles(text or "")
-            for part in np.array_split(hashes, -(-len(hashes) // LONGEST)) if len(hashes) else []:
-                self.parts.append((item_id, Counter(part.tolist()), len(part)))
-        common = Counter(shingle for _, counts, _ in self.parts for shingle in counts)
+            if len(hashes):
+                self.items.append((item_id, Counter(hashes.tolist()), len(hashes)))
+        common = Counter(shingle for _, counts, _ in self.items for shingle in counts)
         self.having = defaultdict(list)
-        for part, (_, counts, length) in enumerate(self.parts):
+        for item, (_, counts, length) in enumerate(self.items):
             # A window with fewer of the item's shingles is less similar, however short it is.
             lacking = length - ceil(least * length - 1e-9)
             for shingle in sorted(counts, key=lambda x: (common[x], x)):
-                self.having[shingle].append(part)
+                self.having[shingle].append(item)
                 lacking -= counts[shingle]
                 if lacking < 0:
                     break
@@ -106,11 +104,11 @@ class Items:
         at = at[np.isin(together[at], self.keys)]
         places = defaultdict(list)
         for place, n in zip(at.tolist(), np.searchsorted(ends, at, side="right").tolist()):
-            for part in self.having[int(together[place])]:
-                places[n, part].append(place - int(ends[n]) + len(group[n]))
+            for item in self.having[int(together[place])]:
+                places[n, item].append(place - int(ends[n]) + len(group[n]))
         best: list[dict[int, tuple[float, int, int]]] = [{} for _ in group]
-        for (n, part), found in places.items():
-            item_id, counts, length = self.parts[part]
+        for (n, item), found in places.items():
+            item_id, counts, length = self.items[item]
             # Stretches in which all windows with a shingle that was found lie; those that meet are one.
             cuts = np.flatnonzero(np.diff(found) >= length) + 1
             for near in np.split(np.array(found), cuts):

@@ -19,7 +19,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
 
     They are those with the smallest hash of their doc_id outside the held-out fold, so the
     sample spreads over the corpus and reruns draw the same one. Rows without a doc_id or a
-    label are never drawn; of several labels of one doc_id the largest counts."""
+    label are never drawn; of several labels of one doc_id the largest counts, of several texts the
+    smallest."""
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & ~held_out(F.col("doc_id")))
         .groupBy("doc_id")
@@ -29,4 +30,5 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     )
     # At most ``rows`` pairs of two numbers: small enough to send to every executor.
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    return found.toPandas().sort_values(["doc_id", "text"], ignore_index=True)[["text", "label"]]
+    found = found.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return found.toPandas().sort_values("doc_id", ignore_index=True)[["text", "label"]]

@@ -22,23 +22,23 @@ WIDTH = 8
 CHUNK = 1 << 14
 
 
-def _joined(texts: list[bytes], limit: int = 1 << 18) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
-    """Chunks of the texts laid end to end, up to about ``limit`` bytes at a time, with the start
-    of each chunk and the number of its text. Chunks overlap by a filter's width less one; zero
-    bytes after each keep filters from reaching into the next."""
-    parts, starts, owners, at = [], [], [], 0
+def _joined(texts: list[bytes], limit: int = 1 << 18) -> Iterator[tuple[bytes, list[tuple[int, int, int]]]]:
+    """Chunks of the texts laid end to end, up to about ``limit`` bytes at a time, with the number of
+    each chunk's text and the first and last (exclusive) place of a filter in it. Chunks overlap by a
+    filter's width less one, so each place of a text is in one chunk; zero bytes follow a text's end."""
+    parts, places, at = [], [], 0
     for n, text in enumerate(texts):
-        for begin in range(0, max(1, len(text) - WIDTH + 1), CHUNK):
+        inside = len(text) - WIDTH + 1
+        for begin in range(0, max(1, inside), CHUNK):
             part = text[begin : begin + CHUNK + WIDTH - 1]
-            starts.append(at)
-            owners.append(n)
+            places.append((n, at, at + (CHUNK if begin + CHUNK < inside else len(part) + 1)))
             parts += [part, bytes(WIDTH)]
             at += len(part) + WIDTH
             if at >= limit:
-                yield b"".join(parts), np.array(starts), np.array(owners)
-                parts, starts, owners, at = [], [], [], 0
+                yield b"".join(parts), places
+                parts, places, at = [], [], 0
     if parts:
-        yield b"".join(parts), np.array(starts), np.array(owners)
+        yield b"".join(parts), places
 
 
 @dataclass
@@ -72,10 +72,10 @@ class ByteNetwork:
 
     def pooled(self, texts: list[bytes]) -> np.ndarray:
         best = np.full((len(texts), len(self.offsets)), -np.inf, np.float32)
-        for data, starts, owners in _joined(texts):
+        for data, places in _joined(texts):
             found = self.responses(data)
-            for owner, begin, end in zip(owners, starts, np.append(starts[1:] - WIDTH + 1, len(found))):
-                np.maximum(best[owner], found[begin : max(end, begin + 1)].max(axis=0), out=best[owner])
+            for owner, begin, end in places:
+                np.maximum(best[owner], found[begin:end].max(axis=0), out=best[owner])
         return best
 
     def score(self, texts: list[bytes]) -> np.ndarray:
@@ -87,10 +87,10 @@ class ByteNetwork:
         count = len(self.offsets)
         best = np.full((len(texts), count), -np.inf, np.float32)
         seen = np.zeros((len(texts), count, WIDTH), np.uint8)
-        for data, starts, owners in _joined(texts):
+        for data, places in _joined(texts):
             found, codes = self.responses(data), np.frombuffer(data, dtype=np.uint8)
-            for owner, begin, end in zip(owners, starts, np.append(starts[1:] - WIDTH + 1, len(found))):
-                part = found[begin : max(end, begin + 1)]
+            for owner, begin, end in places:
+                part = found[begin:end]
                 at = part.argmax(axis=0)
                 top = part[at, np.arange(count)]
                 better = top > best[owner]

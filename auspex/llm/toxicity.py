@@ -3,11 +3,13 @@
 Only whole documents are labelled, so sentences are scored by multiple-instance learning: a
 document is toxic unless none of its sentences is (noisy-or), and the sentence model is fitted to
 the documents' labels through that rule. A sentence's features are its words and their
-beginnings, which also recognises words with unknown endings.
+beginnings, which also recognises words with unknown endings. They can only speak for toxicity, as
+no polite word makes up for an insult, and only those with enough evidence do.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,13 +33,18 @@ BLOCK = 250
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[[10, 33, 46, 63]] = True  # line feed ! . ?
 
+_SPACE = b" \t\n\v\f\r"
+_next_space = re.compile(rb"[\x20\x09-\x0D]").search
+
 
 def _pieces(text: bytes) -> Iterator[tuple[int, bytes]]:
-    """The text in pieces that end after a sentence if one ends in them, with their offsets."""
+    """The text in pieces that end before a white space, with their offsets. No word is cut."""
     at = 0
     while len(text) - at > PIECE:
-        end = 1 + max(text.rfind(mark, at, at + PIECE) for mark in (b"\n", b"!", b".", b"?", b" "))
-        end = end if end > at else at + PIECE
+        end = max(text.rfind(space, at + 1, at + PIECE) for space in map(bytes, zip(_SPACE)))
+        if end < 0:
+            found = _next_space(text, at + PIECE)
+            end = found.start() if found else len(text)
         yield at, text[at:end]
         at = end
     yield at, text[at:]
@@ -66,14 +73,20 @@ class SentenceModel:
 
     def sentence_scores(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds of each sentence with a word, and the offset of its first word."""
-        scores, offsets = [], []
+        numbers, sums, offsets, ended = [], [], [], 0
         for at, piece in _pieces(text):
             features, sentence, starts = sentence_features(piece)
             if len(starts):
                 first = np.flatnonzero(np.diff(sentence, prepend=-1))
-                scores.append(np.add.reduceat(self.weights[features].sum(axis=1), first) + self.bias)
+                numbers.append(sentence[first] + ended)
+                sums.append(np.add.reduceat(self.weights[features].sum(axis=1, dtype=np.float64), first))
                 offsets.append(starts[first] + at)
-        return np.concatenate([*scores, np.zeros(0)]), np.concatenate([*offsets, np.zeros(0, np.int64)])
+            ended += int(np.count_nonzero(_ENDS[np.frombuffer(piece, dtype=np.uint8)]))
+        if not numbers:
+            return np.zeros(0), np.zeros(0, np.int64)
+        # A sentence that goes on in the next piece has a sum in each.
+        first = np.flatnonzero(np.diff(np.concatenate(numbers), prepend=-1))
+        return np.add.reduceat(np.concatenate(sums), first) + self.bias, np.concatenate(offsets)[first]
 
     def score(self, text: bytes) -> float:
         """Probability that some sentence is toxic: one less the product of their complements."""
@@ -96,36 +109,40 @@ def _block(texts: list[bytes], place: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return tuple(np.concatenate([*x, np.zeros(0, np.int32)]) for x in (sentences, found, owners))
 
 
-def train(texts: list[bytes], labels: np.ndarray, least_share: float = 1 / 300, steps: int = 250, rate: float = 0.1, decay: float = 3e-5) -> SentenceModel:
+def train(texts: list[bytes], labels: np.ndarray, toxic_weight: float = 6.0, penalty: float = 8e-4, steps: int = 250, rate: float = 0.1) -> SentenceModel:
     """Fit the sentence model to document labels 0 and 1 by Adam on the noisy-or's log loss.
-    Features in less than ``least_share`` of the texts (or in under three) are left at 0, as chance
-    decides theirs."""
-    weights, bias = np.zeros(1 << FEATURE_BITS), -9.0
+
+    A toxic document counts ``toxic_weight`` times, as missing one is worse than a false alarm.
+    Weights are at least 0, and ``penalty`` on their sum keeps those at 0 that the labels of a few
+    documents would raise by chance. Features in under three texts aren't looked at."""
+    weights, bias = np.zeros(1 << FEATURE_BITS, np.float32), -6.0
     if len(set(labels)) < 2:
         return SentenceModel(weights, 40.0 if len(labels) and labels[0] else -40.0)
     seen = np.zeros(1 << FEATURE_BITS, np.int64)
     for text in texts:
         seen[np.unique(sentence_features(text)[0])] += 1
-    used = np.flatnonzero(seen >= max(3, least_share * len(texts)))
+    used = np.flatnonzero(seen >= 3)
     place = np.full(1 << FEATURE_BITS, -1, np.int32)
     place[used] = np.arange(len(used))
     blocks = [_block(texts[n : n + BLOCK], place) for n in range(0, len(texts), BLOCK)]
     fitted = np.append(np.zeros(len(used)), bias)
     first, second = np.zeros_like(fitted), np.zeros_like(fitted)
     for step in range(1, steps + 1):
-        by = np.append(decay * fitted[:-1], 0.0)
+        by = np.zeros_like(fitted)
         for n, (sentences, found, owner) in enumerate(blocks):
             toxic = labels[n * BLOCK : (n + 1) * BLOCK] > 0
             odds = np.bincount(sentences, fitted[found], minlength=len(owner)) + fitted[-1]
             none = np.bincount(owner, np.logaddexp(0, odds), minlength=len(toxic))  # -log P(no sentence is toxic)
-            by_none = np.where(toxic, -1 / np.expm1(np.clip(none, 1e-9, 500)), 1.0)
+            by_none = np.where(toxic, -toxic_weight / np.expm1(np.clip(none, 1e-9, 500)), 1.0)
             by_odds = by_none[owner] / (1 + np.exp(-np.clip(odds, -500, 500))) / len(labels)
             by[:-1] += np.bincount(found, by_odds[sentences], minlength=len(used))
             by[-1] += by_odds.sum()
         first, second = 0.9 * first + 0.1 * by, 0.99 * second + 0.01 * by**2
-        fitted -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-7)
+        pace = rate * (1 - step / (steps + 1)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-7)
+        fitted -= pace * first / (1 - 0.9**step)
+        fitted[:-1] = np.maximum(fitted[:-1] - penalty * pace[:-1], 0)
     weights[used] = fitted[:-1]
-    return SentenceModel(weights.astype(np.float32), float(fitted[-1]))
+    return SentenceModel(weights, float(fitted[-1]))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> SentenceModel:
