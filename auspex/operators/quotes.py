@@ -63,10 +63,11 @@ def unreadable_rows(landed: DataFrame) -> DataFrame:
     )
 
 
-def counted_rows(landed: DataFrame, key: str = "symbol") -> DataFrame:
+def counted_rows(landed: DataFrame, key: str = "symbol", per: tuple[str, ...] = ()) -> DataFrame:
     """The rows that count: readable, NaN as NULL, identical rows once, latest delivery only.
 
-    Output: the landed columns with ``ts`` replaced by ``local_ts`` and ``local_date``.
+    Output: the landed columns with ``ts`` replaced by ``local_ts`` and ``local_date``. With columns
+    in ``per``, the latest delivery is that among rows with the same values there.
 
     Plan: the distinct step aggregates map-side first, so a hot group of repeated copies
     collapses before any shuffle; the latest-delivery window then runs on distinct rows
@@ -84,7 +85,7 @@ def counted_rows(landed: DataFrame, key: str = "symbol") -> DataFrame:
         *others,
         "received_at",
     ).distinct()
-    bar_key = Window.partitionBy(key, "source", "local_ts")
+    bar_key = Window.partitionBy(key, "source", "local_ts", *per)
     return (
         normalized.withColumn("_latest", F.max("received_at").over(bar_key))
         .where(F.col("received_at") == F.col("_latest"))

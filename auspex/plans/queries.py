@@ -17,6 +17,7 @@ from auspex.operators import (
     forecast,
     fx,
     indicators,
+    known,
     lira,
     models,
     orders,
@@ -282,6 +283,12 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the newest price behind each valid request was, and what that day's price is now."""
+    valid = requests.valid_requests(landed.read_forecast_requests(spark, data_dir), landed.read_instruments(spark, data_dir))
+    return known.request_data_audit(valid, landed.read_quotes(spark, data_dir), bars_of(spark, data_dir))
+
+
 def request_linear_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = requests.valid_requests(
         landed.read_forecast_requests(spark, data_dir), landed.read_instruments(spark, data_dir)
