@@ -24,6 +24,7 @@ from auspex.llm import (
 )
 from auspex.llm.labelled import held_out
 from auspex.llm.secret_scan import find_secrets
+from auspex.session import ship_for
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,8 +55,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.without_repeated_lines(_table(spark, data_dir, "documents"))
 
 
-def _scores(scored: DataFrame, least: float) -> DataFrame:
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+def _scores(scored: DataFrame, least: float, *more: str) -> DataFrame:
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"), *more)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +66,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being toxic."""
+    """Each document's probability of being toxic, and the sentences that make it so."""
     docs, labels = (_table(spark, data_dir, t) for t in ("documents", "labels"))
-    return _scores(toxicity.scored_toxicity(docs, labels).select("doc_id", "score"), 0.5)
+    found = toxicity.toxicity_findings(toxicity.toxicity_model(docs, labels), F.col("text"))
+    return _scores(ship_for(docs).select("doc_id", found.alias("found")).select("doc_id", "found.*"), 0.5, "sentences")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,19 +168,27 @@ def scored_toxicity(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     return ship_for(docs).withColumn("score", toxicity_score(model, F.col("text")))
 
 
-def toxic_sentences(docs: DataFrame, model: SentenceModel, least: float = 0.5) -> DataFrame:
-    """Where the toxic sentences are: doc_id, score and sentence, for sentences that score at
-    least ``least``. A null text has none."""
+def toxicity_findings(model: SentenceModel, text: Column, least: float = 0.5) -> Column:
+    """A text's probability of being toxic, ``score``, and its toxic ``sentences`` with a score each:
+    those of at least ``least``. If only several milder ones together make a text that toxic, it is the
+    likeliest one. A null text has none."""
 
-    @F.pandas_udf("array<struct<score:double,sentence:string>>")
-    def locate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("struct<score:double,sentences:array<struct<score:double,sentence:string>>>")
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             found = []
             for text in (t.encode() for t in texts):
                 odds, starts = model.sentence_scores(text)
-                ends, scores = np.append(starts[1:], len(text)), 1 / (1 + np.exp(-odds))
-                found.append([(float(scores[i]), text[starts[i] : ends[i]].decode(errors="ignore").strip()) for i in np.flatnonzero(scores >= least)])
-            yield pd.Series(found)
+                score, ends = float(-np.expm1(-np.logaddexp(0, odds).sum())), np.append(starts[1:], len(text))
+                scores = 1 / (1 + np.exp(-odds))
+                toxic = np.flatnonzero(scores >= min(least, scores.max(initial=0.0))) if score >= least else []
+                found.append((score, [(float(scores[i]), text[starts[i] : ends[i]].decode(errors="ignore").strip()) for i in toxic]))
+            yield pd.DataFrame(found, columns=["score", "sentences"])
+
+    return find(F.coalesce(text, F.lit("")))
 
-    ship_for(docs)
-    return docs.select("doc_id", F.explode(locate(F.coalesce("text", F.lit("")))).alias("found")).select("doc_id", "found.*")
+
+def toxic_sentences(docs: DataFrame, model: SentenceModel, least: float = 0.5) -> DataFrame:
+    """Where the toxic sentences are (see ``toxicity_findings``): doc_id, score and sentence."""
+    found = toxicity_findings(model, F.col("text"), least)["sentences"]
+    return ship_for(docs).select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
