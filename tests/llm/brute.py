@@ -68,3 +68,22 @@ def near_groups(prints: dict[int, int], most: int = 2) -> dict[int, int]:
     for p, keys in members.items():
         least[find(p)] = min(least[find(p)], *keys)
     return {key: least[find(p)] for key, p in prints.items()}
+
+
+def repeated_lines(texts: dict[int, str], run_lines: int, run_words: int) -> dict[int, list[int]]:
+    """Numbers of the lines in runs that stand earlier too, by comparing all runs of each length."""
+    seen, found = set(), defaultdict(set)
+    for doc, text in sorted(texts.items()):
+        lines = [(n, line.strip(" \t\n\v\f\r")) for n, line in enumerate((text or "").split("\n"))]
+        lines = [(n, line) for n, line in lines if line]
+        longest = min(run_lines, len(lines))
+        for start in range(len(lines)):
+            for size in range(1, longest + 1):
+                run = lines[start : start + size]
+                key = tuple(line for _, line in run)
+                if len(run) < size or size < longest and sum(len(WORD.findall(line)) for line in key) < run_words:
+                    continue
+                if key in seen:
+                    found[doc].update(n for n, _ in run)
+                seen.add(key)
+    return {doc: sorted(lines) for doc, lines in found.items()}
