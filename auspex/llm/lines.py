@@ -45,7 +45,7 @@ def fingerprints(docs: DataFrame, run_lines: int, run_words: int) -> DataFrame:
             least = reduce(and_, (line["hash"] <= other["hash"] for other in run))
             return least if size == run_lines else least & (sum(other["words"] for other in run) >= run_words)
 
-        runs = [smallest(first, size) for size in range(1, run_lines + 1) for first in range(1 - size, 1)]
+        runs = [smallest(first, size) for size in range(run_lines, 0, -1) for first in range(1 - size, 1)]
         begin = F.greatest(place - reach, F.lit(0))
         return F.when(
             reduce(or_, runs, F.size("lines") < run_lines),
