@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from auspex.functions import units
 from auspex.operators import daily, forecast, fx, models, quotes, reports, requests
-from auspex.sources import landed, schemas, storage, tables
+from auspex.sources import landed, parted, schemas, storage, tables
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -187,17 +187,29 @@ def merge_into_curated(
 ) -> DataFrame:
     """Upsert landed quotes into the curated quote table at ``location``.
 
-    The curated table keeps, per symbol, source and local time, the latest delivery. A
-    merge adds a new version holding the merge of the current version and the landed rows
-    (a Parquet table cannot be rewritten in place while it is read). Merging is a set
-    operation, so any order or batching of the same rows, and merging them again, give
-    the same table."""
-    merged = quotes.merge_quote_revisions(landed_quotes)
-    if tables.table_exists(spark, location):
-        previous = tables.read_current(spark, location)
-        merged = quotes.remerge_curated(previous.unionByName(merged))
-    tables.write_table(merged, location, ("symbol", "source", "local_ts"))
-    return tables.read_current(spark, location)
+    The curated table keeps, per symbol, source and local time, the latest delivery. It is
+    partitioned by local month, and a merge reads and rewrites only the months that the landed
+    rows belong to. Merging is a set operation, so any order or batching of the same rows, and
+    merging them again, give the same table."""
+    keys = ("symbol", "source", "local_ts")
+    month = F.trunc(F.to_date("local_ts"), "month").alias("month")
+    rows = quotes.merge_quote_revisions(landed_quotes)
+    parts = parted.current_parts(spark, location)
+    if not parts and tables.table_exists(spark, location):
+        # A table from before it had partitions.
+        rows = quotes.remerge_curated(tables.read_current(spark, location).unionByName(rows))
+    version = os.path.basename(tables.next_version(spark, location))
+    changed = parted.write_parts(rows.select("*", month), location, f"{version}/rows", "month", keys)
+    known = [folder for part, folder in parts.items() if part in changed]
+    if known:
+        # The landed rows are stored by now: they are merged once, and their months are known.
+        both = parted.read_parts(spark, location, [*known, *(changed[part] for part in parts if part in changed)])
+        changed |= parted.write_parts(quotes.remerge_curated(both).select("*", month), location, f"{version}/merged", "month", keys)
+    parts |= changed
+    if not parts:
+        return rows
+    parted.publish_parts(spark, location, version, parts)
+    return parted.read_parts(spark, location, parts.values())
 
 
 def merge_quote_revisions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -61,7 +61,8 @@ def latest_version(spark: SparkSession, location: str) -> str | None:
     return None
 
 
-def _next_version(spark: SparkSession, location: str) -> str:
+def next_version(spark: SparkSession, location: str) -> str:
+    """Folder for the next version at ``location``."""
     numbers = [
         int(n.split("=", 1)[1])
         for n in list_dirs(spark, location)
@@ -89,7 +90,7 @@ def write_table(df: DataFrame, location: str, sort_by: tuple[str, ...] = ()) ->
     """Add ``df`` as the next version of the table at ``location``; returns its folder."""
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    target = _next_version(df.sparkSession, location)
+    target = next_version(df.sparkSession, location)
     df.write.mode("errorifexists").parquet(target)
     return target
 
@@ -125,7 +126,7 @@ def write_bars_csv(bars: DataFrame, location: str) -> str:
         "close",
         "volume",
     ).sortWithinPartitions("symbol", "date")
-    target = _next_version(bars.sparkSession, location)
+    target = next_version(bars.sparkSession, location)
     writer = out.write.mode("errorifexists").option("header", True)
     writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(target)
     return target

@@ -3,14 +3,15 @@ trip is exact, and the scheduled refresh is idempotent."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
-from auspex.operators import daily
+from auspex.operators import daily, quotes
 from auspex.plans import jobs, queries
-from auspex.sources import landed, schemas, tables
+from auspex.sources import landed, parted, schemas, tables
 from tests.compare import differences
 
 
@@ -134,3 +135,26 @@ def test_pages_come_from_stored_tables(spark, small_dir, tmp_path):
     assert not differences(page.select(changes.columns).collect(), changes.collect())
     charts = tables.read_current(spark, jobs.table_location(spark, small_dir, "analysis_charts"))
     assert not differences(charts.collect(), queries.analysis_window(spark, small_dir, "TL/Gram").collect())
+
+
+def test_merge_rewrites_only_the_months_of_its_rows(spark):
+    # Made-up quotes of one symbol.
+    def quote(ts, close, received):
+        row = dict.fromkeys(schemas.QUOTES.fieldNames())
+        return row | {"symbol": "X", "source": "a", "ts": ts, "close": close, "received_at": dt.datetime(2024, 5, received)}
+
+    location = os.path.join(tempfile.mkdtemp(prefix="auspex-months-"), "curated")
+    merge = lambda *rows: jobs.merge_into_curated(spark, spark.createDataFrame(rows, schemas.QUOTES), location)
+    closes = lambda table: sorted((str(r["local_ts"])[:10], r["close"]) for r in table.collect())
+    assert merge().count() == 0
+    tables.write_table(quotes.merge_quote_revisions(spark.createDataFrame([quote("2024-02-29", 1.0, 1)], schemas.QUOTES)), location)
+    merge(quote("2024-03-31 23:59:59", 2.0, 1), quote("2024-04-01", 3.0, 1), quote("junk", 9.0, 1))
+    before = parted.current_parts(spark, location)
+    table = merge(quote("2024-04-01", 4.0, 2), quote("2024-04-02", 5.0, 2), quote("2024-05-01", 6.0, 2), quote("2024-04-01", 0.0, 1))
+    assert closes(table) == [("2024-02-29", 1.0), ("2024-03-31", 2.0), ("2024-04-01", 4.0), ("2024-04-02", 5.0), ("2024-05-01", 6.0)]
+    after = parted.current_parts(spark, location)
+    assert {part for part in after if after[part] != before.get(part)} == {"month=2024-04-01", "month=2024-05-01"}
+    # A change that was interrupted before its end is not seen, and the next one is made without it.
+    parted.write_parts(table.limit(1).selectExpr("*", "date'2024-02-01' month"), location, "version=99/rows", "month")
+    assert parted.current_parts(spark, location) == after
+    assert closes(merge()) == closes(table)
