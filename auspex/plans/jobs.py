@@ -194,11 +194,11 @@ def merge_into_curated(
     keys = ("symbol", "source", "local_ts")
     month = F.trunc(F.to_date("local_ts"), "month").alias("month")
     rows = quotes.merge_quote_revisions(landed_quotes)
-    parts = parted.current_parts(spark, location)
+    parts = parted.current_parts(spark, location).folders
     if not parts and tables.table_exists(spark, location):
         # A table from before it had partitions.
         rows = quotes.remerge_curated(tables.read_current(spark, location).unionByName(rows))
-    version = os.path.basename(tables.next_version(spark, location))
+    version = parted.new_version(spark, location)
     changed = parted.write_parts(rows.select("*", month), location, f"{version}/rows", "month", keys)
     known = [folder for part, folder in parts.items() if part in changed]
     if known:

@@ -3,43 +3,39 @@
 Every streaming job here has the same shape:
 
 * the landed feed is read as a file stream (``readStream`` with the declared schema);
-* each micro-batch is landed in the job's state folder, bucketed by series
-  (``pmod(xxhash64(key), buckets)``) and sorted by local day;
-* the days that the batch touched are summed up anew from all their landed rows, and the
-  summaries are stored as well. Rows of other days are not read: the scan skips them by the
-  day ranges that Parquet keeps;
-* the result is computed for the touched buckets from the newest summary of each day, which
-  is a few rows for each series and day however many quotes there were, and written as a new
-  version of those buckets;
+* each micro-batch is landed in the job's state folder, in partitions by local quarter;
+* the days that the batch touched are summed up anew from all their landed rows, and replace
+  their earlier summaries. Only the quarters of these days are read and written;
+* the maintained table is derived from the summaries when it is read. They are a few rows for
+  each series and day, however many quotes there were;
 * progress is kept in the streaming checkpoint, so a stopped job resumes after the last
   committed batch without skipping or repeating rows.
 
-Every write goes to a new folder named after the batch id; readers take one committed attempt
-per batch id, so a replayed batch never adds rows twice and nothing is overwritten. Late rows
-and revisions of any age update exactly the days they belong to, and the final table equals
-the batch result whatever the batch sizes or restarts.
+A batch so costs what it changes, whatever the size and the age of the tables. A replayed batch is
+landed once. Late rows and revisions of any age update exactly the days they belong to, and the
+final table equals the batch result whatever the batch sizes or restarts. Unreadable rows have no
+day; their partition is the quarantine.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from auspex.functions import timeparse
 from auspex.operators.quotes import unreadable_rows
-from auspex.sources import tables
+from auspex.sources import parted
 
-DEFAULT_BUCKETS = 16
-BUCKET = "landing_bucket"
-BATCH = "landing_batch"
-RESULT = "result_version"
 DAY = "landing_day"
-MARK = "only_marks_bucket"
+QUARTER = "landing_quarter"
+UNDATED = f"{QUARTER}=__HIVE_DEFAULT_PARTITION__"
+
+#: A quarter's landed rows are written together once they lie in so many folders.
+FOLDERS = 16
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -53,115 +49,65 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _attempt(batch_id: int) -> str:
-    """Folder value of one write attempt for a batch: the batch id (zero-padded, so names
-    sort by batch) and a unique suffix, so no attempt ever overwrites another."""
-    return f"{batch_id:012d}_{uuid.uuid4().hex[:12]}"
-
-
-def _committed(spark: SparkSession, root: str, column: str) -> list[str]:
-    """Values of ``column`` whose folder under ``root`` holds a committed write."""
-    out = []
-    for name in tables.list_dirs(spark, root):
-        if name.startswith(f"{column}=") and tables.is_committed(spark, os.path.join(root, name)):
-            out.append(name.split("=", 1)[1])
-    return out
-
-
-def _one_per_batch(attempts: list[str]) -> list[str]:
-    """One committed attempt per batch id (a replayed batch may have several, all with the
-    same rows)."""
-    chosen: dict[str, str] = {}
-    for value in sorted(attempts):
-        chosen.setdefault(value.split("_", 1)[0], value)
-    return list(chosen.values())
-
-
-def _read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Rows of one committed attempt per batch under ``root``, with their attempt and bucket."""
-    stored = StructType([*schema.fields, StructField(BATCH, StringType()), StructField(BUCKET, IntegerType())])
-    attempts = _one_per_batch(_committed(spark, root, BATCH))
-    if not attempts:
-        return spark.createDataFrame([], stored)
-    return spark.read.schema(stored).option("basePath", root).parquet(root).where(F.col(BATCH).isin(attempts))
+def quarter_of(day: str):
+    return F.trunc(day, "quarter").alias(QUARTER)
 
 
 class DailyUpkeep:
-    """``foreachBatch`` handler: land the batch, sum up its days anew, update the result.
+    """``foreachBatch`` handler: land the batch and sum up its days anew.
 
     ``summarise`` turns landed rows into summaries with the columns ``key`` and ``date`` (NULL for
-    unreadable rows), each from rows of that series and day alone; ``finish`` turns the summaries
-    of whole series into the result. With ``quarantine_dir`` set, unreadable rows go there too."""
-
-    def __init__(
-        self,
-        state_dir: str,
-        output_dir: str,
-        key: str,
-        summarise: Callable[[DataFrame], DataFrame],
-        finish: Callable[[DataFrame], DataFrame],
-        schema: StructType,
-        buckets: int = DEFAULT_BUCKETS,
-        quarantine_dir: str | None = None,
-    ):
+    unreadable rows), each from rows of that series and day alone."""
+
+    def __init__(self, state_dir: str, key: str, summarise: Callable[[DataFrame], DataFrame], schema: StructType):
         self.landed_dir = os.path.join(state_dir, "landed")
         self.days_dir = os.path.join(state_dir, "days")
-        self.output_dir = output_dir
         self.key = key
         self.summarise = summarise
-        self.finish = finish
         self.schema = StructType([*schema.fields, StructField(DAY, DateType())])
-        self.buckets = buckets
-        self.quarantine_dir = quarantine_dir
 
-    def _write(self, rows: DataFrame, root: str, attempt: str, column: str = BATCH) -> None:
-        bucketed = rows.withColumn(BUCKET, bucket_of(self.key, self.buckets))
-        bucketed.write.mode("errorifexists").partitionBy(BUCKET).parquet(os.path.join(root, f"{column}={attempt}"))
+    def _land(self, batch: DataFrame, batch_id: int) -> dict[str, list[str]]:
+        """Add the batch to the landed rows, unless it is there; returns the folders of all quarters."""
+        spark, location = batch.sparkSession, self.landed_dir
+        landed = parted.current_parts(spark, location)
+        if landed.batch >= batch_id:
+            return landed.folders
+        version = parted.new_version(spark, location)
+        rows = batch.withColumn(DAY, F.to_date(timeparse.local_timestamp(F.col("ts"))))
+        added = parted.write_parts(rows.select("*", quarter_of(DAY)), location, f"{version}/batch={batch_id}", QUARTER, (DAY,))
+        folders = dict(landed.folders)
+        scattered = [folders[part] for part in added if len(folders.get(part, [])) >= FOLDERS]
+        if scattered:
+            together = parted.read_parts(spark, location, scattered, self.schema)
+            folders |= parted.write_parts(together.select("*", quarter_of(DAY)), location, f"{version}/together", QUARTER, (DAY,))
+        folders |= {part: folders.get(part, []) + new for part, new in added.items()}
+        parted.publish_parts(spark, location, version, folders, batch_id)
+        return folders
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, key, attempt = batch.sparkSession, self.key, _attempt(batch_id)
-        rows = batch.withColumn(DAY, F.to_date(timeparse.local_timestamp(F.col("ts"))))
-        bucket = bucket_of(key, self.buckets)
-        self._write(rows.sortWithinPartitions(bucket, DAY), self.landed_dir, attempt)
-        if self.quarantine_dir:
-            self._write(unreadable_rows(batch), self.quarantine_dir, attempt)
-        # At most ``buckets`` rows reach the driver.
-        touched = rows.groupBy(bucket.alias("bucket")).agg(F.min(DAY).alias("first"), F.max(DAY).alias("last")).collect()
+        spark, key = batch.sparkSession, self.key
+        landed = self._land(batch, batch_id)
+        added = {part: [f for f in folders if f"/batch={batch_id}/" in f] for part, folders in landed.items()}
+        touched = [part for part, folders in added.items() if folders]
         if not touched:
             return
-        in_touched = F.col(BUCKET).isin([row["bucket"] for row in touched])
-        in_range = F.col(DAY).isNull()
-        known = [row for row in touched if row["first"]]
-        if known:
-            in_range |= F.col(DAY).between(min(row["first"] for row in known), max(row["last"] for row in known))
-        days = rows.select(F.col(key).alias("_key"), F.col(DAY).alias("_day")).distinct()
-        same_day = F.col(key).eqNullSafe(F.col("_key")) & F.col(DAY).eqNullSafe(F.col("_day"))
-        landed = _read_batches(spark, self.landed_dir, self.schema).where(in_touched & in_range)
-        summaries = self.summarise(landed.join(days, same_day, "left_semi").drop(BATCH, BUCKET, DAY))
-        self._write(summaries, self.days_dir, attempt)
-
-        newest = F.max(BATCH).over(Window.partitionBy(key, "date"))
-        current = (
-            _read_batches(spark, self.days_dir, summaries.schema)
-            .where(in_touched)
-            .withColumn("_newest", newest)
-            .where(F.col(BATCH) == F.col("_newest"))
-            .drop(BATCH, BUCKET, "_newest")
-        )
-        # A row that only marks its bucket as updated: its rows may all be gone.
-        marks = spark.createDataFrame([(row["bucket"], True) for row in touched], f"{BUCKET} int, {MARK} boolean")
-        result = self.finish(current).withColumn(BUCKET, bucket).unionByName(marks, allowMissingColumns=True)
-        result.write.mode("errorifexists").partitionBy(BUCKET).parquet(os.path.join(self.output_dir, f"{RESULT}={attempt}"))
-
-
-def read_quarantine(spark: SparkSession, quarantine_dir: str, schema: StructType) -> DataFrame:
-    """The landed rows set aside as unreadable, with the ``reason``."""
-    kept = StructType([*schema.fields, StructField("reason", StringType())])
-    return _read_batches(spark, quarantine_dir, kept).drop(BATCH, BUCKET)
+        arrived = parted.read_parts(spark, self.landed_dir, added.values(), self.schema)
+        first, last = arrived.agg(F.min(DAY), F.max(DAY)).first()
+        rows = parted.read_parts(spark, self.landed_dir, (landed[part] for part in touched), self.schema)
+        # Rows are sorted by day, so the scan skips most of those outside the batch's days.
+        rows = rows.where(F.col(DAY).isNull() | F.col(DAY).between(F.lit(first), F.lit(last)))
+        pairs = arrived.select(F.col(key).alias("_key"), F.col(DAY).alias("_day")).distinct()
+        same = lambda day: F.col(key).eqNullSafe(F.col("_key")) & F.col(day).eqNullSafe(F.col("_day"))
+        days = self.summarise(rows.join(pairs, same(DAY), "left_semi").drop(DAY))
+
+        known = parted.current_parts(spark, self.days_dir).folders
+        earlier = [known.pop(part) for part in touched if part in known]
+        if earlier:
+            others = parted.read_parts(spark, self.days_dir, earlier, days.schema).join(pairs, same("date"), "left_anti")
+            days = days.unionByName(others)
+        version = parted.new_version(spark, self.days_dir)
+        known |= parted.write_parts(days.select("*", quarter_of("date")), self.days_dir, f"{version}/rows", QUARTER, (key, "date"))
+        parted.publish_parts(spark, self.days_dir, version, known, batch_id)
 
 
 def run_to_completion(
@@ -188,19 +134,18 @@ def run_to_completion(
     query.awaitTermination()
 
 
-def read_output(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
-    """The maintained table: for each bucket, its rows from the newest committed
-    recompute (empty before the first batch)."""
-    newest: dict[int, str] = {}
-    for version in sorted(_committed(spark, output_dir, RESULT)):
-        for name in tables.list_dirs(spark, os.path.join(output_dir, f"{RESULT}={version}")):
-            if name.startswith(f"{BUCKET}="):
-                newest[int(name.split("=", 1)[1])] = version
-    if not newest:
+def read_output(spark: SparkSession, state_dir: str, finish: Callable[[DataFrame], DataFrame], schema: StructType) -> DataFrame:
+    """The maintained table: what ``finish`` makes of the current summaries (empty before the first batch)."""
+    location = os.path.join(state_dir, "days")
+    days = parted.current_parts(spark, location).folders
+    if not days:
         return spark.createDataFrame([], schema)
-    full = StructType([*schema.fields, StructField(MARK, BooleanType()), StructField(RESULT, StringType()), StructField(BUCKET, IntegerType())])
-    pick = F.lit(False)
-    for bucket, version in newest.items():
-        pick = pick | ((F.col(BUCKET) == bucket) & (F.col(RESULT) == version))
-    stored = spark.read.schema(full).option("basePath", output_dir).parquet(output_dir)
-    return stored.where(pick & F.col(MARK).isNull()).drop(RESULT, BUCKET, MARK)
+    return finish(parted.read_parts(spark, location, days.values()))
+
+
+def read_quarantine(spark: SparkSession, state_dir: str, schema: StructType) -> DataFrame:
+    """The landed rows set aside as unreadable, with the ``reason``."""
+    location = os.path.join(state_dir, "landed")
+    landed = parted.current_parts(spark, location).folders
+    aside = parted.read_parts(spark, location, [landed[UNDATED]], schema) if UNDATED in landed else spark.createDataFrame([], schema)
+    return unreadable_rows(aside)

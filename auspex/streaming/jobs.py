@@ -24,7 +24,6 @@ from pyspark.sql.types import (
 from auspex.operators import daily, fx, quotes
 from auspex.sources import landed, schemas, storage
 from auspex.streaming.incremental import (
-    DEFAULT_BUCKETS,
     DailyUpkeep,
     read_output,
     read_quarantine,
@@ -35,17 +34,15 @@ LATE_AFTER_DAYS = 8
 
 
 def _folder(spark: SparkSession, data_dir: str, job: str, part: str) -> str:
-    return os.path.join(storage.dataset_dir(spark, data_dir), "daily-streams", job, part)
+    return os.path.join(storage.dataset_dir(spark, data_dir), "quarterly-streams", job, part)
 
 
-def _run(spark, data_dir, job, table, key, summarise, finish, out_schema, buckets, files_per_batch, quarantine=False):
-    state, output, checkpoint, aside = (_folder(spark, data_dir, job, part) for part in ("state", "output", "checkpoint", "quarantine"))
+def _run(spark, data_dir, job, table, key, summarise, finish, out_schema, files_per_batch):
+    state, checkpoint = (_folder(spark, data_dir, job, part) for part in ("state", "checkpoint"))
     source_schema = schemas.QUOTES if table == "quotes" else schemas.FX_QUOTES
-    handler = DailyUpkeep(state, output, key, summarise, finish, source_schema, buckets, aside if quarantine else None)
-    run_to_completion(
-        spark, landed.table_path(data_dir, table), source_schema, handler, checkpoint, files_per_batch
-    )
-    return read_output(spark, output, out_schema)
+    handler = DailyUpkeep(state, key, summarise, source_schema)
+    run_to_completion(spark, landed.table_path(data_dir, table), source_schema, handler, checkpoint, files_per_batch)
+    return read_output(spark, state, finish, out_schema)
 
 
 # ---- summaries of days, and results from them ----------------------------------------------
@@ -148,36 +145,36 @@ LATEST_PRICE_OUT = _schema("symbol string, local_ts timestamp_ntz, close double,
 
 
 def stream_ingest_quotes(
-    spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Keep the daily bars table current as quotes land; unreadable rows are set aside."""
     return _run(spark, data_dir, "bars", "quotes", "symbol", quote_days, bars_of_days, BARS_OUT,
-                buckets, files_per_batch, quarantine=True)
+                files_per_batch)
 
 
 def quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that ``stream_ingest_quotes`` set aside so far, with the reason."""
-    return read_quarantine(spark, _folder(spark, data_dir, "bars", "quarantine"), schemas.QUOTES)
+    return read_quarantine(spark, _folder(spark, data_dir, "bars", "state"), schemas.QUOTES)
 
 
 def stream_latest_prices(
-    spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Keep each instrument's most recent quoted price current as quotes land."""
     return _run(spark, data_dir, "latest_prices", "quotes", "symbol", newest_of_days, latest_prices,
-                LATEST_PRICE_OUT, buckets, files_per_batch)
+                LATEST_PRICE_OUT, files_per_batch)
 
 
 def stream_fx_latest_rate(
-    spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Keep the latest daily rate of each pair current as exchange-rate quotes land."""
     return _run(spark, data_dir, "fx_latest", "fx_quotes", "pair", rate_days, rates_of_days,
-                _schema("pair string, last_date date, rate double"), buckets, files_per_batch)
+                _schema("pair string, last_date date, rate double"), files_per_batch)
 
 
 def stream_validation_counts(
-    spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Keep the per-symbol data-quality counts current as quotes land."""
     out = _schema(
@@ -185,13 +182,13 @@ def stream_validation_counts(
         "non_positive_close long, high_below_low long, late long"
     )
     return _run(spark, data_dir, "validation", "quotes", "symbol", validation_days, validation_totals,
-                out, buckets, files_per_batch)
+                out, files_per_batch)
 
 
 def stream_daily_bars_on_time(
-    spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Daily mean prices from rows at most seven days late, counting later rows."""
     out = _schema("symbol string, date date, close double, n_rows long, late_rows long")
     return _run(spark, data_dir, "on_time_bars", "quotes", "symbol", on_time_days, on_time_daily, out,
-                buckets, files_per_batch)
+                files_per_batch)

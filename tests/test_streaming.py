@@ -60,33 +60,33 @@ def landing(small_dir):
 
 def test_stream_bars_resume_equals_batch(spark, small_dir, landing):
     land_in_parts(small_dir, "quotes", landing, 4, 2)
-    first = streams.stream_ingest_quotes(spark, landing, buckets=4).count()
+    first = streams.stream_ingest_quotes(spark, landing).count()
     assert first > 0
     land_in_parts(small_dir, "quotes", landing, 4, 4)
-    resumed = streams.stream_ingest_quotes(spark, landing, buckets=4).collect()
+    resumed = streams.stream_ingest_quotes(spark, landing).collect()
     batch = daily.daily_bars(landed.read_quotes(spark, small_dir)).collect()
     assert not differences(resumed, batch)
     unreadable = quotes.unreadable_rows(landed.read_quotes(spark, small_dir)).collect()
     assert unreadable and not differences(streams.quarantined(spark, landing).collect(), unreadable)
     # Running again with nothing new changes nothing.
-    again = streams.stream_ingest_quotes(spark, landing, buckets=4).collect()
+    again = streams.stream_ingest_quotes(spark, landing).collect()
     assert not differences(again, batch)
 
 
 def test_stream_counts_and_latest_equal_batch(spark, small_dir, landing):
     land_in_parts(small_dir, "quotes", landing, 3, 3)
     raw = landed.read_quotes(spark, small_dir)
-    counts = streams.stream_validation_counts(spark, landing, buckets=4).collect()
+    counts = streams.stream_validation_counts(spark, landing).collect()
     assert not differences(counts, quotes.quote_validation_report(raw).collect())
-    latest = streams.stream_latest_prices(spark, landing, buckets=4).collect()
+    latest = streams.stream_latest_prices(spark, landing).collect()
     assert not differences(latest, plain_latest_prices(raw).collect())
-    on_time = streams.stream_daily_bars_on_time(spark, landing, buckets=4).collect()
+    on_time = streams.stream_daily_bars_on_time(spark, landing).collect()
     assert not differences(on_time, plain_on_time_daily(raw).collect())
 
 
 def test_stream_fx_latest_rate_equals_batch(spark, small_dir, landing):
     land_in_parts(small_dir, "fx_quotes", landing, 2, 2)
-    got = streams.stream_fx_latest_rate(spark, landing, buckets=2).collect()
+    got = streams.stream_fx_latest_rate(spark, landing).collect()
     expected = fx.latest_fx_rate(daily.fx_daily_bars(landed.read_fx_quotes(spark, small_dir))).collect()
     assert not differences(got, expected)
 
@@ -110,17 +110,14 @@ def test_replayed_batch_is_not_counted_twice(spark, small_dir):
     from auspex.streaming.incremental import DailyUpkeep, read_output
 
     base = tempfile.mkdtemp(prefix="auspex-replay-")
-    handler = DailyUpkeep(
-        os.path.join(base, "state"), os.path.join(base, "out"), "symbol",
-        streams.validation_days, streams.validation_totals, schemas.QUOTES, buckets=4,
-    )
+    handler = DailyUpkeep(base, "symbol", streams.validation_days, schemas.QUOTES)
     raw = landed.read_quotes(spark, small_dir)
     first, second = raw.randomSplit([0.6, 0.4], seed=3)
     handler(first, 0)
     handler(first, 0)  # the same batch again, as after a failure before its commit
     handler(second, 1)
     out_schema = quotes.quote_validation_report(raw).schema
-    got = read_output(spark, os.path.join(base, "out"), out_schema).collect()
+    got = read_output(spark, base, streams.validation_totals, out_schema).collect()
     assert not differences(got, quotes.quote_validation_report(raw).collect())
 
 
@@ -140,10 +137,36 @@ def test_price_revised_to_null_is_withdrawn_and_other_days_stay(spark):
         summed.append([r["ts"][8:10] for r in rows.collect()])
         return streams.newest_of_days(rows)
 
-    handler = DailyUpkeep(f"{base}/state", f"{base}/out", "symbol", summarise, streams.latest_prices, schemas.QUOTES, buckets=2)
+    handler = DailyUpkeep(base, "symbol", summarise, schemas.QUOTES)
     found = []
     for batch, rows in enumerate([[quote(1, 4.0, 1), quote(2, 5.0, 2)], [quote(2, None, 3)], [quote(1, None, 4)]]):
         handler(spark.createDataFrame(rows, schemas.QUOTES), batch)
-        found.append([r["close"] for r in read_output(spark, f"{base}/out", streams.LATEST_PRICE_OUT).collect()])
+        found.append([r["close"] for r in read_output(spark, base, streams.latest_prices, streams.LATEST_PRICE_OUT).collect()])
     assert found == [[5.0], [4.0], []]
     assert [sorted(days) for days in summed] == [["01", "02"], ["02", "02"], ["01", "01"]]
+
+
+def test_a_batch_costs_what_it_changes(spark, monkeypatch):
+    from auspex.sources import parted, schemas
+    from auspex.streaming import incremental
+
+    # Made-up quotes of two symbols.
+    def quote(symbol, ts, close, received):
+        row = dict.fromkeys(schemas.QUOTES.fieldNames())
+        return row | {"symbol": symbol, "source": "a", "ts": ts, "close": close, "received_at": dt.datetime(2024, 9, received)}
+
+    monkeypatch.setattr(incremental, "FOLDERS", 3)
+    base = tempfile.mkdtemp(prefix="auspex-quarters-")
+    handler = incremental.DailyUpkeep(base, "symbol", streams.quote_days, schemas.QUOTES)
+    quoted = [[quote(s, f"2024-{m:02d}-{d:02d}", m + d / 100, 1) for s in "XY" for m in range(1, 9) for d in (3, 28)] + [quote("X", "junk", 1.0, 1)]]
+    quoted += [[quote("X", "2024-05-03", float(n), n)] for n in range(2, 9)]
+    parts = lambda table: parted.current_parts(spark, os.path.join(base, table)).folders
+    for n, rows in enumerate(quoted):
+        before = parts("days")
+        handler(spark.createDataFrame(rows, schemas.QUOTES), n)
+        after = parts("days")
+        assert n == 0 or [part for part in after if after[part] != before[part]] == ["landing_quarter=2024-04-01"]
+        assert max(map(len, parts("landed").values())) <= 4 and all(len(folders) == 1 for folders in after.values())
+    raw = spark.createDataFrame([row for rows in quoted for row in rows], schemas.QUOTES)
+    got = incremental.read_output(spark, base, streams.bars_of_days, streams.BARS_OUT).collect()
+    assert not differences(got, daily.daily_bars(raw).collect())
