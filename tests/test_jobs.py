@@ -149,12 +149,12 @@ def test_merge_rewrites_only_the_months_of_its_rows(spark):
     assert merge().count() == 0
     tables.write_table(quotes.merge_quote_revisions(spark.createDataFrame([quote("2024-02-29", 1.0, 1)], schemas.QUOTES)), location)
     merge(quote("2024-03-31 23:59:59", 2.0, 1), quote("2024-04-01", 3.0, 1), quote("junk", 9.0, 1))
-    before = parted.current_parts(spark, location)
+    before = parted.current_parts(spark, location).folders
     table = merge(quote("2024-04-01", 4.0, 2), quote("2024-04-02", 5.0, 2), quote("2024-05-01", 6.0, 2), quote("2024-04-01", 0.0, 1))
     assert closes(table) == [("2024-02-29", 1.0), ("2024-03-31", 2.0), ("2024-04-01", 4.0), ("2024-04-02", 5.0), ("2024-05-01", 6.0)]
-    after = parted.current_parts(spark, location)
+    after = parted.current_parts(spark, location).folders
     assert {part for part in after if after[part] != before.get(part)} == {"month=2024-04-01", "month=2024-05-01"}
     # A change that was interrupted before its end is not seen, and the next one is made without it.
     parted.write_parts(table.limit(1).selectExpr("*", "date'2024-02-01' month"), location, "version=99/rows", "month")
-    assert parted.current_parts(spark, location) == after
+    assert parted.current_parts(spark, location).folders == after
     assert closes(merge()) == closes(table)
