@@ -34,7 +34,9 @@ GROUP = 1 << 18
 #: Bytes for the remembered words of each tokenizer.
 ROOM = 20 << 20
 #: Links after which a block ends with the text that it is in.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
+#: Pages are compressed whole, outside the heap, so one holds a single block instead of a hundred.
+PAGES = {"parquet.page.row.count.limit": 1}
 #: What follows an id in a text of groups: another id of its side, the other side, the next group, nothing.
 _AFTER = (",", "|", ";", "")
 
@@ -185,7 +187,7 @@ def _aligned_blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, piec
             "sizes": pa.array([np.concatenate(sizes).tobytes()]),
             "pairs": numbers(pairs),
             "counts": numbers(counts),
-            "links": pa.array([places.astype("<u4").tobytes()]),
+            "links": pa.array([places.astype("<u2" if len(pairs) <= 1 << 16 else "<u4").tobytes()]),
         }
         return pa.RecordBatch.from_pydict(columns)
 
@@ -206,8 +208,8 @@ def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for row in batch.itertuples():
             sizes = np.frombuffer(row.sizes, np.int64).reshape(-1, 4)
-            links = np.frombuffer(row.links, "<u4")
             totals = np.array([] if row.totals is None else row.totals, np.int64)
+            links = np.frombuffer(row.links, "<u2" if len(totals) <= 1 << 16 else "<u4")
             # A pair that is its B id's most frequent has its total below zero.
             found = totals[links]
             ends = np.cumsum(sizes[:, 3])
@@ -242,7 +244,7 @@ def alignment(docs: DataFrame, byte_tokenizer: str | None = None, piece_tokenize
         pieces = file.read()
     id_type = docs.schema["doc_id"].dataType
     texts = ship_for(docs).select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = stored(texts.mapInArrow(lambda batches: _aligned_blocks(batches, tokenizer_json, pieces), _BLOCKS), "aligned-blocks")
+    blocks = stored(texts.mapInArrow(lambda batches: _aligned_blocks(batches, tokenizer_json, pieces), _BLOCKS), "aligned-blocks", PAGES)
 
     held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("at", "p")).select("block", "at", "p.*")
     totals = held.groupBy(F.col("pairs").alias("pair")).agg(F.sum("counts").alias("total"))

@@ -14,11 +14,12 @@ def new_folder(spark, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, options: dict[str, int] | None = None) -> DataFrame:
     """``df`` computed once, written as Parquet to the shared checkpoint folder and read back.
 
     Later steps start from the written table, so they neither repeat the work before it nor
-    depend on executors that may be lost. The folder's owner expires old tables."""
+    depend on executors that may be lost. The folder's owner expires old tables. ``options`` are those
+    of the Parquet writer."""
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

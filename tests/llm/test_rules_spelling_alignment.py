@@ -11,6 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -156,3 +157,14 @@ def test_queries_return_one_row_for_each_document(spark, small_dir):
     assert queries.tokenizer_alignment(spark, small_dir).count() == docs
     found = queries.spelling_variants(spark, small_dir)
     assert found.where("length(word) < 7 OR n < 2").count() == 0 < found.where("form IS NOT NULL").count()
+
+
+def test_blocks_of_aligned_texts_stay_small(spark, monkeypatch):
+    stored, kept = alignment.stored, []
+    monkeypatch.setattr(alignment, "stored", lambda *given: kept.append(stored(*given)) or kept[-1])
+    text = "gold and silver prices rose again on monday while copper fell " * 1000
+    docs = spark.createDataFrame([(n, text) for n in range(60)], "doc_id long, text string").coalesce(1)
+    found = alignment.alignment(docs).agg(F.count("*"), F.sum("n_links")).first()
+    sizes = [len(row["links"]) for row in kept[0].select("links").collect()]
+    # Two bytes a link, and a block ends soon after 2^18 links.
+    assert found[0] == 60 and sum(sizes) == 2 * found[1] > 1 << 20 and max(sizes) < 1 << 20
