@@ -47,6 +47,17 @@ def _ols(x: np.ndarray, target: np.ndarray):
     return beta, float(resid @ resid), rank
 
 
+def _ssr_by_lag(y: np.ndarray, max_lag: int) -> list[tuple[float, int]]:
+    """Squared residuals and rows of the regressions with 0 to ``max_lag`` lagged differences on
+    their common sample. Each adds a column to the one before, so one decomposition serves all."""
+    x, target = _adf_design(y, max_lag, max_lag)
+    _, ssr, rank = _ols(x, target)
+    if rank < x.shape[1]:
+        return [(_ols(x[:, : m + 2], target)[1], len(target)) for m in range(max_lag + 1)]
+    explained = (np.linalg.qr(x)[0].T @ target) ** 2
+    return [(ssr + float(explained[m + 2 :].sum()), len(target)) for m in range(max_lag + 1)]
+
+
 def adf_test(y: np.ndarray) -> dict:
     """ADF regression of ``dy[t]`` on a constant, ``y[t-1]`` and ``m`` lagged differences;
     ``m`` minimises AIC over 0..M on the common sample usable at M, then is refitted on
@@ -60,10 +71,7 @@ def adf_test(y: np.ndarray) -> dict:
         return {**empty, "status": "constant"}
     max_lag = min(math.ceil(12.0 * (n / 100.0) ** 0.25), n // 2 - 2)
     best_lag, best_aic = 0, math.inf
-    for m in range(max_lag + 1):
-        x, target = _adf_design(y, m, max_lag)
-        _, ssr, _ = _ols(x, target)
-        nobs = len(target)
+    for m, (ssr, nobs) in enumerate(_ssr_by_lag(y, max_lag)):
         if ssr <= 0:
             continue
         llf = -nobs / 2.0 * (math.log(2.0 * math.pi) + math.log(ssr / nobs) + 1.0)
@@ -110,38 +118,37 @@ def choose_differencing(y: np.ndarray) -> dict:
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-10
 
-
-def _fft_convolve(x: np.ndarray, y: np.ndarray, n: int) -> np.ndarray:
-    """First ``n`` terms of the linear convolution of ``x`` (1-D or one series per column)
-    with the 1-D ``y``, computed with real FFTs."""
-    size = 1 << (len(x) + len(y) - 2).bit_length()
-    fx = np.fft.rfft(x, size, axis=0)
-    fy = np.fft.rfft(y, size)
-    prod = fx * (fy[:, None] if fx.ndim == 2 else fy)
-    return np.fft.irfft(prod, size, axis=0)[:n]
-
-
-def _series_inverse(a: np.ndarray, n: int) -> np.ndarray:
-    """First ``n`` coefficients of ``1 / A(z)`` for ``A(0) = 1``, by Newton iteration
-    ``g <- g (2 - A g)`` with the precision doubling each round."""
-    g = np.array([1.0])
-    k = 1
-    while k < n:
-        k = min(2 * k, n)
-        t = -_fft_convolve(a[:k], g, k)
-        t[0] += 2.0
-        g = _fft_convolve(g, t, k)
-    return g[:n]
+#: Values that the moving-average filter solves at once; more than any order.
+FILTER_BLOCK = 32
 
 
 def _ma_filter(x: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """Solve ``out[t] = x[t] - sum_j theta[j] out[t-1-j]`` (zero before the start) for each
-    column: a convolution with the power-series inverse of ``1 + theta_1 z + ...``."""
-    if len(theta) == 0:
+    """Solve ``out[t] = x[t] - sum_j theta[j] out[t-1-j]`` (zero before the start) for each column.
+
+    Blocks of values are solved by one matrix product as if nothing came before them. The last
+    values of each block then follow from those of the block before, for all blocks in a few
+    doubling steps, and correct the next block."""
+    q, (n, columns) = len(theta), x.shape
+    if q == 0:
         return np.array(x, dtype="float64", copy=True)
-    n = len(x)
-    inverse = _series_inverse(np.concatenate([[1.0], np.asarray(theta, dtype="float64")]), n)
-    return _fft_convolve(np.asarray(x, dtype="float64"), inverse, n)
+    response = [1.0]
+    for t in range(1, FILTER_BLOCK):
+        response.append(-sum(c * response[t - 1 - j] for j, c in enumerate(theta.tolist()[:t])))
+    lag = np.subtract.outer(np.arange(FILTER_BLOCK), np.arange(FILTER_BLOCK))
+    solve = np.where(lag >= 0, np.asarray(response)[lag], 0.0)
+    carried = np.array([[-theta[t + j] if t + j < q else 0.0 for j in range(q)] for t in range(q)])
+    carry = solve[:, :q] @ carried
+
+    blocks = -(-n // FILTER_BLOCK)
+    padded = np.zeros((columns, blocks * FILTER_BLOCK))
+    padded[:, :n] = x.T
+    out = (padded.reshape(-1, FILTER_BLOCK) @ solve.T).reshape(columns, blocks, FILTER_BLOCK)
+    last, power, step = out[:, :, : -q - 1 : -1].copy(), carry[: -q - 1 : -1], 1
+    while step < blocks:
+        last[:, step:] += last[:, :-step] @ power.T
+        power, step = power @ power, 2 * step
+    out[:, 1:] += last[:, :-1] @ carry.T
+    return out.reshape(columns, -1)[:, :n].T
 
 
 def _lags(z: np.ndarray, k: int, start: int) -> np.ndarray:
@@ -179,7 +186,8 @@ def fit_arma(z: np.ndarray, p: int, q: int, with_mean: bool) -> dict:
         xa = _lags(z, long_order, long_order)
         if with_mean:
             xa = np.column_stack([np.ones(len(xa)), xa])
-        ba, _, _ = _ols(xa, z[long_order:])
+        # Start values need no more precision than the normal equations give.
+        ba = np.linalg.lstsq(xa.T @ xa, xa.T @ z[long_order:], rcond=None)[0]
         e0[long_order:] = z[long_order:] - xa @ ba
     start = max(p, q)
     cols = []

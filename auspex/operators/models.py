@@ -3,13 +3,14 @@ chain ARIMA → seasonal → straight line.
 
 Each series is fitted in one grouped pandas call on the executors. A group is one
 symbol's daily history (bounded by its calendar span) or, for request serving, one
-symbol's history under one requested order, so a popular symbol is spread over as many
-groups as it has distinct requested orders. Nothing is collected to the driver.
+symbol's history with the requested orders of one ``p``, so a popular symbol is spread
+over several groups. Nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
 
 import numpy as np
@@ -191,9 +192,12 @@ def fallback_series(
     h: int,
     start_date=None,
     skip_arima: bool = False,
+    fit=None,
 ):
     """One whole forecast path for a series: ARIMA if it fits and forecasts every step,
-    else the seasonal model, else the straight line. Returns (dates, values, model)."""
+    else the seasonal model, else the straight line. Returns (dates, values, model).
+
+    ``fit`` gives the series' ARIMA of an order, where a caller keeps them."""
     if len(close) == 0:
         return None
     future = _dates(pd.Timestamp(dates[-1]).date(), start_date, h)
@@ -201,7 +205,7 @@ def fallback_series(
     path, model = None, {}
     if not skip_arima:
         try:
-            model = fit_arima_series(close, p, d, q, log=True)
+            model = fit(p, d, q) if fit else fit_arima_series(close, p, d, q, log=True)
             path = forecast_from_model(model, h)
         except FIT_ERRORS:
             path, model = None, {}
@@ -348,40 +352,42 @@ def _int_or_none(value):
 
 
 def _spec_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    # Rows without a date of their own name the start dates asked for.
-    asked = pdf["date"].isna()
-    starts = [None if pd.isna(day) else day for day in pdf.loc[asked, "start_date"]]
-    pdf = pdf[~asked]
-    if pdf.empty or not starts:
-        return pd.DataFrame(columns=SPEC_FORECAST_SCHEMA.fieldNames())
-    p, q = int(pdf["p"].iloc[0]), int(pdf["q"].iloc[0])
-    d = _int_or_none(pdf["d"].iloc[0])
-    fit_d = _int_or_none(pdf["_fit_d"].iloc[0])
-    h = int(pdf["_h"].iloc[0])
-    dates, close = _series(pdf)
-    # An open order whose ADF choice failed goes straight to the fallback models.
-    result = fallback_series(dates, close, p, fit_d, q, h, skip_arima=d is None and fit_d is None)
-    if result is None:
+    # Rows without a date of their own name the forecasts asked for.
+    wanted = pdf["date"].isna()
+    asked = pdf[wanted]
+    dates, close = _series(pdf[~wanted])
+    if len(close) == 0 or asked.empty:
         return pd.DataFrame(columns=SPEC_FORECAST_SCHEMA.fieldNames())
-    _, path, label = result
-    paths = np.tile(np.asarray(path, dtype="float64"), len(starts))
     last_date = pd.Timestamp(dates[-1]).date()
-    if label == "seasonal":
-        days = [day for start in starts for day in _dates(last_date, start, h)]
-        paths = repair_path(seasonal_path(dates, close, days), float(close[-1]))
-    return pd.DataFrame(
-        {
-            "symbol": pdf["symbol"].iloc[0],
-            "p": p,
-            "d": d,
-            "q": q,
-            "start_date": [start for start in starts for _ in range(h)],
-            "step": np.tile(np.arange(1, h + 1, dtype="int32"), len(starts)),
-            "value": paths,
-            "model": label,
-            "last_date": last_date,
-        }
-    ).astype({"d": "Int32"})
+    # The ADF choice is often an order that others ask for by name.
+    fit = functools.cache(functools.partial(fit_arima_series, close))
+    found = []
+    for _, rows in asked.groupby(["p", "d", "q"], dropna=False):
+        p, q, h = int(rows["p"].iloc[0]), int(rows["q"].iloc[0]), int(rows["_h"].max())
+        d, fit_d = _int_or_none(rows["d"].iloc[0]), _int_or_none(rows["_fit_d"].iloc[0])
+        starts = [None if pd.isna(day) else day for day in rows["start_date"]]
+        # An open order whose ADF choice failed goes straight to the fallback models.
+        _, path, label = fallback_series(dates, close, p, fit_d, q, h, skip_arima=d is None and fit_d is None, fit=fit)
+        paths = np.tile(np.asarray(path, dtype="float64"), len(starts))
+        if label == "seasonal":
+            days = [day for start in starts for day in _dates(last_date, start, h)]
+            paths = repair_path(seasonal_path(dates, close, days), float(close[-1]))
+        found.append(
+            pd.DataFrame(
+                {
+                    "symbol": pdf["symbol"].iloc[0],
+                    "p": p,
+                    "d": d,
+                    "q": q,
+                    "start_date": [start for start in starts for _ in range(h)],
+                    "step": np.tile(np.arange(1, h + 1, dtype="int32"), len(starts)),
+                    "value": paths,
+                    "model": label,
+                    "last_date": last_date,
+                }
+            ).astype({"d": "Int32", "start_date": "object"})
+        )
+    return pd.concat(found)
 
 
 def forecasts_by_spec(bars: DataFrame, specs: DataFrame) -> DataFrame:
@@ -390,20 +396,19 @@ def forecasts_by_spec(bars: DataFrame, specs: DataFrame) -> DataFrame:
     Each (symbol, p, d, q) is fitted once; only a seasonal forecast differs between start dates.
 
     Orders left open (``d`` NULL) take the ADF choice, made once per symbol rather than
-    once per requested order. The series is then joined to each requested order, so every
-    order of a popular symbol is its own group and its own task. Output ``d`` is the
-    requested one (NULL when it was left open)."""
+    once per requested order. A symbol's series is sent to one group for each ``p`` asked for:
+    a popular symbol is spread over several tasks, without a copy of its series for every order.
+    Output ``d`` is the requested one (NULL when it was left open)."""
     from auspex.operators.stationarity import log_prices, make_stationary
 
     chosen = make_stationary(log_prices(bars)).select("symbol", F.col("d").alias("_adf_d"))
-    orders = specs.groupBy("symbol", "p", "d", "q").agg(F.max("_h").alias("_h"))
-    resolved = orders.join(chosen, "symbol", "left").withColumn(
-        "_fit_d", F.coalesce(F.col("d"), F.col("_adf_d"))
+    asked = specs.join(chosen, "symbol", "left").select(
+        *specs.columns, F.coalesce(F.col("d"), F.col("_adf_d")).alias("_fit_d")
+    )
+    series = bars.select("symbol", "date", "close").join(specs.select("symbol", "p").distinct(), "symbol")
+    return apply_per_group(
+        series.unionByName(asked, allowMissingColumns=True), ["symbol", "p"], _spec_group, SPEC_FORECAST_SCHEMA
     )
-    series = bars.select("symbol", "date", "close")
-    asked = specs.select("symbol", "p", "d", "q", "start_date")
-    joined = series.join(resolved, "symbol", "inner").unionByName(asked, allowMissingColumns=True)
-    return apply_per_group(joined, ["symbol", "p", "d", "q"], _spec_group, SPEC_FORECAST_SCHEMA)
 
 
 def forecast_backtest(bars: DataFrame, h: int = DEFAULT_HORIZON) -> DataFrame:

@@ -144,9 +144,11 @@ def serve_forecast_requests(valid: DataFrame, bars: DataFrame, fx_bars: DataFram
 
     specs = valid.groupBy("symbol", "p", "d", "q", "start_date").agg(F.max("horizon_days").alias("_h"))
     # The fits are the expensive part: materialise them once in the shared checkpoint
-    # folder so the join below, retries and lost executors never refit.
+    # folder so the join below, retries and lost executors never refit. The closes are
+    # read twice, to choose differencing orders and to fit.
     storage.checkpoint_dir(valid.sparkSession)
-    paths = models.forecasts_by_spec(bars, specs).checkpoint(eager=True)
+    closes = bars.select("symbol", "date", "close").checkpoint(eager=True)
+    paths = models.forecasts_by_spec(closes, specs).checkpoint(eager=True)
     cond = (
         (valid["symbol"] == paths["symbol"])
         & (valid["p"] == paths["p"])

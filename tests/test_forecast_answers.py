@@ -61,6 +61,28 @@ def test_seasonal_answers_follow_the_start_date(spark):
     assert not np.allclose(paths[1], paths[2])
 
 
+def test_moving_average_filter_equals_its_recursion():
+    x = np.random.default_rng(4).normal(size=(150, 2))
+    theta = np.array([0.5, -0.3, 0.2])
+    want = np.zeros_like(x)
+    for t in range(len(x)):
+        want[t] = x[t] - sum(theta[j] * want[t - 1 - j] for j in range(min(t, 3)))
+    assert np.allclose(estimators._ma_filter(x, theta), want, atol=1e-12)
+    assert np.allclose(estimators._ma_filter(x[:5], theta), want[:5], atol=1e-12)
+
+
+def test_a_series_is_not_copied_for_every_order(spark, monkeypatch):
+    first = dt.date(2024, 1, 1)
+    bars = spark.createDataFrame([("WALK", first + dt.timedelta(n), float(v)) for n, v in enumerate(_walk(60, 6))], "symbol string, date date, close double")
+    orders = [("WALK", 1, d, q, None, 7) for d in (None, 0, 1) for q in (0, 1)]
+    specs = spark.createDataFrame(orders, "symbol string, p int, d int, q int, start_date date, _h int")
+    sent, per_group = [], models.apply_per_group
+    monkeypatch.setattr(models, "apply_per_group", lambda df, *rest: sent.append(df.count()) or per_group(df, *rest))
+    got = models.forecasts_by_spec(bars, specs).collect()
+    assert sent == [60 + 6]
+    assert {(r["d"], r["q"]) for r in got} == {(d, q) for _, _, d, q, _, _ in orders} and len(got) == 42
+
+
 def test_units_are_spelled_exactly():
     assert units.canonical_unit("TL/Gram") == "TL/Gram"
     assert units.canonical_unit("tl/gram") == units.canonical_unit(None) == "USD/Ons"
