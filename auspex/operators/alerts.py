@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auspex.functions.numeric import pct_change, tol_gt
-from auspex.operators.indicators import bands, full_window, series_window
+from auspex.operators.indicators import bands, series_window, with_means
 from auspex.operators.reports import LEVEL_BARS, STRONG_DOWN, STRONG_UP, TREND_SIZES, trend_label
 
 HORIZON = 30
@@ -24,8 +24,8 @@ def _with_alerts(bars: DataFrame) -> DataFrame:
     before = w.rowsBetween(-LEVEL_BARS, -1)
     enough = F.count(F.lit(1)).over(before) == LEVEL_BARS
     _, upper, lower = bands()
-    trend = trend_label(*[full_window(n, F.avg, close) for n in TREND_SIZES])
-    staged = bars.select(
+    trend = trend_label(*[F.col(f"ma{n}") for n in TREND_SIZES])
+    staged = with_means(bars.select("symbol", "date", "close"), TREND_SIZES).select(
         "symbol",
         "date",
         "close",

@@ -21,6 +21,8 @@ from auspex.functions.numeric import pct_change
 from auspex.session import ship_for
 
 MOVING_AVERAGE_SIZES = (7, 20, 30, 50, 90, 200)
+#: A mean is put together from at most so many shorter ones.
+MOST_PARTS = 8
 BOLLINGER_SIZE = 20
 RSI_SIZE = 14
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
@@ -55,11 +57,25 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     return bars.select("symbol", "date", "close", pct_change(F.col("close"), prev).alias("return_pct"))
 
 
+def with_means(bars: DataFrame, sizes) -> DataFrame:
+    """Add ``ma<n>``, the mean close over ``n`` bars, for every size.
+
+    A window is summed anew at each bar, which costs its length. Where a few windows of a shorter
+    size fill a longer one, its mean is therefore the mean of theirs."""
+    parts = {n: max((m for m in sizes if m < n <= MOST_PARTS * m and n % m == 0), default=n) for n in sizes}
+    summed = {n for n in sizes if parts[n] == n}
+    parts = {n: m if m in summed else n for n, m in parts.items()}
+    whole = {f"ma{n}": full_window(n, F.avg, F.col("close")) for n in sizes if parts[n] == n}
+    w = series_window()
+
+    def joined(n: int, m: int) -> Column:
+        return sum((F.lag(f"ma{m}", k * m).over(w) for k in range(1, n // m)), F.col(f"ma{m}")) / (n // m)
+
+    return bars.withColumns(whole).withColumns({f"ma{n}": joined(n, m) for n, m in parts.items() if m != n})
+
+
 def moving_averages(bars: DataFrame, sizes=MOVING_AVERAGE_SIZES) -> DataFrame:
-    close = F.col("close")
-    return bars.select(
-        "symbol", "date", *[full_window(n, F.avg, close).alias(f"ma{n}") for n in sizes]
-    )
+    return with_means(bars, sizes).select("symbol", "date", *[f"ma{n}" for n in sizes])
 
 
 def rolling_stddev(bars: DataFrame, n: int = BOLLINGER_SIZE) -> DataFrame:

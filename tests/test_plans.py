@@ -90,3 +90,9 @@ def test_bars_are_not_shuffled_on_currency(spark, small_dir):
     for below in dealt:
         scan = next(line for line in below.splitlines() if "FileScan parquet" in line)
         assert "close#" not in scan and "currency#" in scan
+
+
+def test_no_alert_sums_a_long_window_at_every_bar(spark, small_dir):
+    plan = plan_text(queries.alert_performance(spark, small_dir))
+    assert "-49, currentrow$()" in plan and "-199" not in plan
+    assert "-199" not in plan_text(queries.moving_averages(spark, small_dir))
