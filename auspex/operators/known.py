@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auspex.operators.quotes import counted_rows, left_join_reusing
+from auspex.operators.quotes import counted_rows
 from auspex.session import apply_per_group
 
 VALUES = ("close", "adj_close")
@@ -33,7 +33,8 @@ def with_nearest_time(rows: DataFrame, time: str, marks: DataFrame, name: str, l
     of_day = both.groupBy("symbol", "_day").agg(pick(name).alias("_of_day"))
     beyond = Window.partitionBy("symbol").orderBy(order("_day")).rowsBetween(Window.unboundedPreceding, -1)
     of_day = of_day.select("symbol", "_day", pick("_of_day").over(beyond).alias("_beyond"))
-    found = left_join_reusing(both.withColumn("_near", near).where("_mark IS NULL"), of_day, ["symbol", "_day"])
+    # The window has placed the rows by the columns of this join, so only the days move.
+    found = both.withColumn("_near", near).where("_mark IS NULL").join(of_day, ["symbol", "_day"], "left")
     return found.withColumn(name, F.coalesce("_near", "_beyond")).select(*rows.columns, name)
 
 
@@ -41,8 +42,8 @@ def daily_changes(quotes: DataFrame, asked: DataFrame) -> DataFrame:
     """How the counted rows of every feed and day changed from one request to the next: symbol, source,
     date, asked_at, and changes of the sums and numbers of closes. ``asked`` has distinct pairs of
     symbol and asked_at; quotes that landed after the last of them don't count."""
-    wanted = quotes.join(asked.select("symbol").distinct(), "symbol", "left_semi").where("received_at IS NOT NULL")
-    seen = with_nearest_time(wanted, "received_at", asked, "asked_at", later=True).where("asked_at IS NOT NULL")
+    landed = quotes.where("received_at IS NOT NULL")
+    seen = with_nearest_time(landed, "received_at", asked, "asked_at", later=True).where("asked_at IS NOT NULL")
     sums = [f(c).alias(f"{kind}_{c}") for c in VALUES for kind, f in (("sum", F.sum), ("n", F.count))]
     names = [f"{kind}_{c}" for c in VALUES for kind in ("sum", "n")]
     states = counted_rows(seen, "symbol", ("asked_at",)).groupBy("symbol", "source", "local_ts", "asked_at").agg(*sums)

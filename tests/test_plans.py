@@ -96,3 +96,13 @@ def test_no_alert_sums_a_long_window_at_every_bar(spark, small_dir):
     plan = plan_text(queries.alert_performance(spark, small_dir))
     assert "-49, currentrow$()" in plan and "-199" not in plan
     assert "-199" not in plan_text(queries.moving_averages(spark, small_dir))
+
+
+def test_quotes_are_dated_by_requests_with_one_shuffle(spark, small_dir):
+    from auspex.operators import known
+    from auspex.sources import landed
+
+    raw = landed.read_quotes(spark, small_dir)
+    marks = raw.selectExpr("symbol", "received_at AS asked_at").distinct()
+    plan = plan_text(known.daily_changes(raw, marks))
+    assert "LeftSemi" not in plan and "coalesce(symbol" not in plan
