@@ -7,6 +7,7 @@ is called by Spark once per series; nothing here sees more than one series.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -168,6 +169,17 @@ def _roots_inside(coefs: np.ndarray) -> bool:
     return bool(np.all(np.abs(np.linalg.eigvals(companion)) < 1.0))
 
 
+@functools.lru_cache(maxsize=4)
+def _innovations(series: bytes, order: int, with_mean: bool) -> np.ndarray:
+    """Residuals of a long autoregression. All orders fitted to a series begin with the same ones."""
+    z = np.frombuffer(series)
+    x = _lags(z, order, order)
+    if with_mean:
+        x = np.column_stack([np.ones(len(x)), x])
+    beta, _, _ = _ols(x, z[order:])
+    return z[order:] - x @ beta
+
+
 def fit_arma(z: np.ndarray, p: int, q: int, with_mean: bool) -> dict:
     """Fit ``z[t] = c + sum phi_i z[t-i] + e[t] + sum theta_j e[t-j]`` by conditional least
     squares: Hannan-Rissanen start values refined by damped Gauss-Newton.
@@ -183,12 +195,7 @@ def fit_arma(z: np.ndarray, p: int, q: int, with_mean: bool) -> dict:
     e0 = np.zeros(n)
     if q > 0:
         long_order = min(max(p + q + 5, int(round(math.log(n) ** 2))), n // 3)
-        xa = _lags(z, long_order, long_order)
-        if with_mean:
-            xa = np.column_stack([np.ones(len(xa)), xa])
-        # Start values need no more precision than the normal equations give.
-        ba = np.linalg.lstsq(xa.T @ xa, xa.T @ z[long_order:], rcond=None)[0]
-        e0[long_order:] = z[long_order:] - xa @ ba
+        e0[long_order:] = _innovations(z.tobytes(), long_order, with_mean)
     start = max(p, q)
     cols = []
     if with_mean:
