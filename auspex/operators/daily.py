@@ -23,14 +23,17 @@ def _mean(total: str, count: str):
     return F.try_divide(F.col(total), F.nullif(F.col(count), F.lit(0)))
 
 
-def feed_days(counted: DataFrame, key: str = "symbol", columns=BAR_COLUMNS) -> DataFrame:
-    """Per series, source and local date: sum and number of the non-NULL counted values."""
+def feed_days(counted: DataFrame, key: str = "symbol", columns=BAR_COLUMNS, per: tuple[str, ...] = ()) -> DataFrame:
+    """Per series, source and local date: sum and number of the non-NULL counted values.
+
+    ``per`` names columns that the rows are partitioned by and that are constant within a series and day."""
     needed = sorted(set(columns) | {"close", "adj_close"})
-    return counted.groupBy(key, "source", F.col("local_date").alias("date")).agg(
+    days = counted.groupBy(key, "source", F.col("local_date").alias("date"), *per).agg(
         *[F.sum(c).alias(f"_s_{c}") for c in needed],
         *[F.count(c).alias(f"_n_{c}") for c in needed],
         F.count(F.lit(1)).alias("_rows"),
     )
+    return days.drop(*per)
 
 
 def daily_means(counted: DataFrame, key: str = "symbol", columns=BAR_COLUMNS) -> DataFrame:

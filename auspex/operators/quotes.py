@@ -217,9 +217,10 @@ def drop_missing(quotes: DataFrame) -> DataFrame:
     return merged.where(usable(F.col("close"))).select("symbol", "source", "local_ts", "close")
 
 
-def quote_validation_report(quotes: DataFrame, by_day: bool = False) -> DataFrame:
+def quote_validation_report(quotes: DataFrame, by_day: bool = False, per: tuple[str, ...] = ()) -> DataFrame:
     """Per symbol (and, with ``by_day``, local ``date``), how many landed rows show each data
-    problem. The counts of a symbol's days add up to those of the symbol.
+    problem. The counts of a symbol's days add up to those of the symbol. ``per`` names columns that
+    the rows are partitioned by and that are constant within a group of the result.
 
     Plan: one map-side-combined grouping of identical rows (with their multiplicity) feeds
     every count; the supersession check is a window over distinct rows keyed by the bar key.
@@ -230,7 +231,7 @@ def quote_validation_report(quotes: DataFrame, by_day: bool = False) -> DataFram
     parsed = with_local_time(distinct)
     readable = F.col("local_ts").isNotNull()
     spread = F.when(~readable, F.xxhash64(*raw_cols))
-    bar_key = Window.partitionBy("symbol", "source", "local_ts", spread)
+    bar_key = Window.partitionBy("symbol", "source", "local_ts", spread, *per)
     flagged = parsed.withColumn(
         "_superseded",
         readable & (F.col("received_at") < F.max("received_at").over(bar_key)),
@@ -242,7 +243,7 @@ def quote_validation_report(quotes: DataFrame, by_day: bool = False) -> DataFram
 
     late_limit = F.col("local_date").cast("timestamp_ntz") + F.expr("INTERVAL 8 DAYS")
     keys = ["symbol", F.col("local_date").alias("date")] if by_day else ["symbol"]
-    return flagged.groupBy(*keys).agg(
+    counts = flagged.groupBy(*keys, *per).agg(
         F.sum(mult).cast("long").alias("rows"),
         rows_where(~readable).alias("bad_ts"),
         (F.sum(mult) - F.count(F.lit(1))).cast("long").alias("repeats"),
@@ -254,6 +255,7 @@ def quote_validation_report(quotes: DataFrame, by_day: bool = False) -> DataFram
         ).alias("high_below_low"),
         rows_where(readable & (F.col("received_at") >= late_limit)).alias("late"),
     )
+    return counts.drop(*per)
 
 
 def remerge_curated(curated: DataFrame) -> DataFrame:

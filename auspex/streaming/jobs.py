@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 from auspex.operators import daily, fx, quotes
 from auspex.sources import landed, schemas, storage
 from auspex.streaming.incremental import (
+    SERIES_DAY,
     DailyUpkeep,
     read_output,
     read_quarantine,
@@ -32,6 +33,9 @@ from auspex.streaming.incremental import (
 
 LATE_AFTER_DAYS = 8
 
+#: Summaries of days group by this column too, so they keep the partitioning of the landed rows.
+PER = (SERIES_DAY,)
+
 
 def _folder(spark: SparkSession, data_dir: str, job: str, part: str) -> str:
     return os.path.join(storage.dataset_dir(spark, data_dir), "quarterly-streams", job, part)
@@ -49,7 +53,7 @@ def _run(spark, data_dir, job, table, key, summarise, finish, out_schema, files_
 
 
 def quote_days(landed_quotes: DataFrame) -> DataFrame:
-    return daily.feed_days(quotes.counted_rows(landed_quotes, "symbol"), "symbol")
+    return daily.feed_days(quotes.counted_rows(landed_quotes, "symbol", PER), "symbol", per=PER)
 
 
 def bars_of_days(days: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def bars_of_days(days: DataFrame) -> DataFrame:
 
 
 def rate_days(landed_fx: DataFrame) -> DataFrame:
-    return daily.feed_days(quotes.counted_rows(landed_fx, "pair"), "pair", quotes.FX_BAR_COLUMNS)
+    return daily.feed_days(quotes.counted_rows(landed_fx, "pair", PER), "pair", quotes.FX_BAR_COLUMNS, PER)
 
 
 def rates_of_days(days: DataFrame) -> DataFrame:
@@ -69,14 +73,15 @@ def rates_of_days(days: DataFrame) -> DataFrame:
 def newest_of_days(landed_quotes: DataFrame) -> DataFrame:
     """Per feed and day: the newest local time with a close, its sum and number there, and the
     same for the adjusted close."""
-    times = quotes.counted_rows(landed_quotes, "symbol").groupBy("symbol", "source", "local_date", "local_ts")
+    times = quotes.counted_rows(landed_quotes, "symbol", PER).groupBy("symbol", "source", "local_date", "local_ts", *PER)
     sums = times.agg(*[f(c).alias(f"{name}_{c}") for c in ("close", "adj_close") for name, f in (("n", F.count), ("s", F.sum))])
 
     def newest(c: str):
         found = F.struct("local_ts", F.col(f"s_{c}").alias("total"), F.col(f"n_{c}").alias("n"))
         return F.max(F.when(F.col(f"n_{c}") > 0, found)).alias(c)
 
-    return sums.groupBy("symbol", "source", F.col("local_date").alias("date")).agg(newest("close"), newest("adj_close"))
+    days = sums.groupBy("symbol", "source", F.col("local_date").alias("date"), *PER)
+    return days.agg(newest("close"), newest("adj_close")).drop(*PER)
 
 
 def latest_prices(days: DataFrame) -> DataFrame:
@@ -101,8 +106,9 @@ def on_time_days(landed_quotes: DataFrame) -> DataFrame:
     flagged = parsed.withColumn("_on_time", F.col("received_at") < limit)
     on_time = flagged.where("_on_time").drop("_on_time", "local_ts", "local_date")
     late = flagged.where(~F.col("_on_time")).drop("_on_time", "local_ts").distinct()
-    late_days = late.groupBy("symbol", "source", F.col("local_date").alias("date")).agg(F.count(F.lit(1)).alias("late_rows"))
-    return daily.feed_days(quotes.counted_rows(on_time, "symbol"), "symbol", ("close",)).unionByName(late_days, allowMissingColumns=True)
+    late_days = late.groupBy("symbol", "source", F.col("local_date").alias("date"), *PER).agg(F.count(F.lit(1)).alias("late_rows")).drop(*PER)
+    on_time_days = daily.feed_days(quotes.counted_rows(on_time, "symbol", PER), "symbol", ("close",), PER)
+    return on_time_days.unionByName(late_days, allowMissingColumns=True)
 
 
 def on_time_daily(days: DataFrame) -> DataFrame:
@@ -113,7 +119,7 @@ def on_time_daily(days: DataFrame) -> DataFrame:
 
 
 def validation_days(landed_quotes: DataFrame) -> DataFrame:
-    return quotes.quote_validation_report(landed_quotes, by_day=True)
+    return quotes.quote_validation_report(landed_quotes, by_day=True, per=PER)
 
 
 def validation_totals(days: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from auspex.functions.timeparse import local_timestamp
 from auspex.operators import daily, fx, quotes
 from auspex.sources import landed
 from auspex.streaming import jobs as streams
+from auspex.streaming.incremental import SERIES_DAY
 from tests.compare import differences
 
 
@@ -208,3 +210,33 @@ def test_a_backlog_is_taken_up_in_growing_groups_and_survives_stops(spark, monke
     got = incremental.read_output(spark, base, streams.bars_of_days, streams.BARS_OUT).collect()
     raw = spark.createDataFrame([row for rows in batches for row in rows], schemas.QUOTES)
     assert not differences(got, daily.daily_bars(raw).collect())
+
+
+@pytest.mark.parametrize("summarise", [streams.quote_days, streams.newest_of_days, streams.on_time_days, streams.validation_days])
+def test_summaries_of_days_shuffle_rows_once(spark, small_dir, summarise):
+    raw = landed.read_quotes(spark, small_dir)
+    numbered = raw.withColumn(SERIES_DAY, F.xxhash64("symbol", F.to_date(local_timestamp(F.col("ts")))))
+    days = summarise(numbered.repartition(8, SERIES_DAY))
+    plan = days._jdf.queryExecution().sparkPlan().toString()
+    prepared = days._jdf.queryExecution().executedPlan().toString()
+    assert prepared.count("Exchange hashpartitioning") == plan.count("Exchange hashpartitioning") > 0
+    assert SERIES_DAY not in days.columns
+
+
+def test_days_that_share_a_number_are_summed_up_once(spark, monkeypatch):
+    from auspex.sources import schemas
+    from auspex.streaming import incremental
+
+    # Made-up quotes of two symbols, whose days all get the same number.
+    def quote(symbol, day, close, received):
+        row = dict.fromkeys(schemas.QUOTES.fieldNames())
+        return row | {"symbol": symbol, "source": "a", "ts": f"2024-{day}", "close": close, "received_at": dt.datetime(2024, 9, received)}
+
+    monkeypatch.setattr(incremental.F, "xxhash64", lambda *columns: F.lit(7).cast("long"))
+    handler = incremental.DailyUpkeep(tempfile.mkdtemp(prefix="auspex-numbers-"), "symbol", streams.quote_days, schemas.QUOTES)
+    batches = [[quote(s, day, 1.0, 1) for s in ("X", "Y", None) for day in ("01-02", "01-05", "05-03")], [quote("X", "01-05", 3.0, 2)]]
+    for n, rows in enumerate(batches):
+        handler(spark.createDataFrame(rows, schemas.QUOTES), n)
+    got = incremental.read_output(spark, os.path.dirname(handler.days_dir), streams.bars_of_days, streams.BARS_OUT).collect()
+    raw = spark.createDataFrame([row for rows in batches for row in rows], schemas.QUOTES)
+    assert not differences(got, daily.daily_bars(raw).collect())
