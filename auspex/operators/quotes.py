@@ -24,6 +24,7 @@ from auspex.functions.numeric import nan_to_null, usable
 PRICE_COLUMNS = ("open", "high", "low", "close", "adj_close", "volume")
 BAR_COLUMNS = ("open", "high", "low", "close", "volume")
 FX_BAR_COLUMNS = ("open", "high", "low", "close")
+LOCAL_TIME = ("local_ts", "local_date")
 
 
 def price_columns(df: DataFrame) -> list[str]:
@@ -31,7 +32,9 @@ def price_columns(df: DataFrame) -> list[str]:
 
 
 def with_local_time(df: DataFrame) -> DataFrame:
-    """Add ``local_ts`` (wall clock, NULL if unreadable) and ``local_date``."""
+    """Add ``local_ts`` (wall clock, NULL if unreadable) and ``local_date``, unless the rows carry them."""
+    if set(LOCAL_TIME) <= set(df.columns):
+        return df
     return df.withColumn("local_ts", timeparse.local_timestamp(F.col("ts"))).withColumn(
         "local_date", F.to_date("local_ts")
     )
@@ -74,7 +77,7 @@ def counted_rows(landed: DataFrame, key: str = "symbol", per: tuple[str, ...] =
     partitioned by the fine-grained bar key, not by series.
     """
     prices = price_columns(landed)
-    others = [c for c in landed.columns if c not in (key, "ts", "source", "received_at", *prices)]
+    others = [c for c in landed.columns if c not in (key, "ts", "source", "received_at", *LOCAL_TIME, *prices)]
     parsed = with_local_time(landed).where(F.col("local_ts").isNotNull())
     normalized = parsed.select(
         key,

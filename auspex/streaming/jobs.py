@@ -38,7 +38,7 @@ PER = (SERIES_DAY,)
 
 
 def _folder(spark: SparkSession, data_dir: str, job: str, part: str) -> str:
-    return os.path.join(storage.dataset_dir(spark, data_dir), "quarterly-streams", job, part)
+    return os.path.join(storage.dataset_dir(spark, data_dir), "timed-streams", job, part)
 
 
 def _run(spark, data_dir, job, table, key, summarise, finish, out_schema, files_per_batch):
@@ -104,7 +104,7 @@ def on_time_days(landed_quotes: DataFrame) -> DataFrame:
     parsed = quotes.with_local_time(landed_quotes).where(F.col("local_ts").isNotNull())
     limit = F.col("local_date").cast("timestamp_ntz") + F.make_interval(days=F.lit(LATE_AFTER_DAYS))
     flagged = parsed.withColumn("_on_time", F.col("received_at") < limit)
-    on_time = flagged.where("_on_time").drop("_on_time", "local_ts", "local_date")
+    on_time = flagged.where("_on_time").drop("_on_time")
     late = flagged.where(~F.col("_on_time")).drop("_on_time", "local_ts").distinct()
     late_days = late.groupBy("symbol", "source", F.col("local_date").alias("date"), *PER).agg(F.count(F.lit(1)).alias("late_rows")).drop(*PER)
     on_time_days = daily.feed_days(quotes.counted_rows(on_time, "symbol", PER), "symbol", ("close",), PER)
