request_data_audit: prepare quotes once for known and current bars

Symptom: the audit shuffled over seven times its input and needed over seven times its size on disk.
Evidence: quotes were read, parsed and freed of repeats separately for the known and the current bars; current bars were worked out twice and known bars three times. On 0.10 GB it was ended for want of disk after 706 MB of shuffle written and 745 read.
Fix: quotes are dated by requests after the step that drops repeats, which the daily bars share; a feed's day is then shuffled once for all later steps. The bars found, at most one for each request, are stored before they are joined to requests.
Effect: at 1 GB of input CPU 1809 -> 1032 s, shuffle 9.28 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 1.19 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 7914 -> 5146 s, shuffle 59.57 -> 32.96 GB, spill 0.00 -> 0.00 GB, read 12.94 -> 7.13 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 706 -> 604 MB; with hot keys, at 1 GB of input CPU 1712 -> 1331 s, shuffle 8.92 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 1.19 GB, longest task 19 -> 30 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -14,27 +14,30 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auspex.operators.quotes import counted_rows
+from auspex.operators.quotes import counted_rows, left_join_reusing
 from auspex.session import apply_per_group
+from auspex.sources import storage
 
 VALUES = ("close", "adj_close")
 
 
-def with_nearest_time(rows: DataFrame, time: str, marks: DataFrame, name: str, later: bool) -> DataFrame:
+def with_nearest_time(rows: DataFrame, time: str, marks: DataFrame, name: str, later: bool, times: DataFrame | None = None) -> DataFrame:
     """Add ``name``: the first time of the row's symbol in ``marks`` (columns symbol and ``name``) at or
     after the row's ``time``, or with ``later`` false the last at or before it. NULL if there is none.
 
     Times are ordered within each day, and days by their first or last mark, so that a symbol with
-    very many rows is spread over its days."""
+    very many rows is spread over its days. ``times`` has the symbols and times of all rows, if they are
+    cheaper to read from another table."""
     pick, order = (F.min, F.desc) if later else (F.max, F.asc)
     dated = marks.select("symbol", F.col(name).alias(time), name, F.lit(True).alias("_mark"))
-    both = rows.unionByName(dated, allowMissingColumns=True).withColumn("_day", F.to_date(time))
+    with_marks = lambda table: table.unionByName(dated, allowMissingColumns=True).withColumn("_day", F.to_date(time))
     near = pick(name).over(Window.partitionBy("symbol", "_day").orderBy(order(time)))
-    of_day = both.groupBy("symbol", "_day").agg(pick(name).alias("_of_day"))
+    days = with_marks((rows if times is None else times).select("symbol", time))
+    of_day = days.groupBy("symbol", "_day").agg(pick(name).alias("_of_day"))
     beyond = Window.partitionBy("symbol").orderBy(order("_day")).rowsBetween(Window.unboundedPreceding, -1)
     of_day = of_day.select("symbol", "_day", pick("_of_day").over(beyond).alias("_beyond"))
     # The window has placed the rows by the columns of this join, so only the days move.
-    found = both.withColumn("_near", near).where("_mark IS NULL").join(of_day, ["symbol", "_day"], "left")
+    found = with_marks(rows).withColumn("_near", near).where("_mark IS NULL").join(of_day, ["symbol", "_day"], "left")
     return found.withColumn(name, F.coalesce("_near", "_beyond")).select(*rows.columns, name)
 
 
@@ -42,15 +45,23 @@ def daily_changes(quotes: DataFrame, asked: DataFrame) -> DataFrame:
     """How the counted rows of every feed and day changed from one request to the next: symbol, source,
     date, asked_at, and changes of the sums and numbers of closes. ``asked`` has distinct pairs of
     symbol and asked_at; quotes that landed after the last of them don't count."""
-    landed = quotes.where("received_at IS NOT NULL")
-    seen = with_nearest_time(landed, "received_at", asked, "asked_at", later=True).where("asked_at IS NOT NULL")
-    sums = [f(c).alias(f"{kind}_{c}") for c in VALUES for kind, f in (("sum", F.sum), ("n", F.count))]
-    names = [f"{kind}_{c}" for c in VALUES for kind in ("sum", "n")]
-    states = counted_rows(seen, "symbol", ("asked_at",)).groupBy("symbol", "source", "local_ts", "asked_at").agg(*sums)
-    before = Window.partitionBy("symbol", "source", "local_ts").orderBy("asked_at")
+
+    def seen(rows: DataFrame) -> DataFrame:
+        dated = with_nearest_time(rows, "received_at", asked, "asked_at", later=True, times=quotes)
+        # All steps below work within a feed's day, so the rows move once for all of them.
+        return dated.where("asked_at IS NOT NULL").repartition("symbol", "source", "local_date")
+
+    # Dated only after identical rows are dropped: the daily bars begin with the same step, so Spark runs it once.
+    counted = counted_rows(quotes, "symbol", ("local_date", "asked_at"), seen)
+    bar = ("symbol", "source", "local_ts", "local_date")
+    state, before = Window.partitionBy(*bar, "asked_at"), Window.partitionBy(*bar).orderBy("asked_at")
+    sums = {f"{kind}_{c}": f(c).over(state) for c in VALUES for kind, f in (("sum", F.sum), ("n", F.count))}
+    states = counted.select(*bar, "asked_at", *[total.alias(name) for name, total in sums.items()])
+    # All rows of a state have its sums. The first of them comes right after the state before.
+    first = ~F.lag("asked_at").over(before).eqNullSafe(F.col("asked_at"))
     change = lambda c: F.coalesce(F.col(c), F.lit(0)) - F.coalesce(F.lag(c).over(before), F.lit(0))
-    changes = states.select("symbol", "source", F.to_date("local_ts").alias("date"), "asked_at", *[change(c).alias(c) for c in names])
-    return changes.groupBy("symbol", "source", "date", "asked_at").agg(*[F.sum(c).alias(c) for c in names])
+    changes = states.select(*bar, "asked_at", first.alias("_first"), *[change(c).alias(c) for c in sums]).where("_first")
+    return changes.groupBy("symbol", "source", F.col("local_date").alias("date"), "asked_at").agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def _last_bars(changes: pd.DataFrame) -> pd.DataFrame:
@@ -87,7 +98,10 @@ def request_data_audit(valid: DataFrame, quotes: DataFrame, bars: DataFrame) ->
     asked = requests.select("symbol", F.col("requested_at").alias("asked_at")).where("asked_at IS NOT NULL").distinct()
     schema = "symbol string, asked_at timestamp_ntz, known_date date, known_close double"
     states = apply_per_group(daily_changes(quotes, asked), ["symbol"], _last_bars, schema)
-    states = states.join(bars.select("symbol", F.col("date").alias("known_date"), F.col("close").alias("current_close")), ["symbol", "known_date"], "left")
+    closes = bars.select("symbol", F.col("date").alias("known_date"), F.col("close").alias("current_close"))
+    # Read three times below, and no more rows than requests: stored, so that bars and changes are worked out once.
+    storage.checkpoint_dir(valid.sparkSession)
+    states = left_join_reusing(states, closes, ["symbol", "known_date"]).checkpoint(eager=True)
     dated = with_nearest_time(requests, "requested_at", states.select("symbol", "asked_at"), "asked_at", later=False)
     return dated.join(states, ["symbol", "asked_at"], "left").select(
         "request_id",

@@ -15,6 +15,8 @@ so price and rate feeds share one implementation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,11 +68,17 @@ def unreadable_rows(landed: DataFrame) -> DataFrame:
     )
 
 
-def counted_rows(landed: DataFrame, key: str = "symbol", per: tuple[str, ...] = ()) -> DataFrame:
+def counted_rows(
+    landed: DataFrame,
+    key: str = "symbol",
+    per: tuple[str, ...] = (),
+    extend: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The rows that count: readable, NaN as NULL, identical rows once, latest delivery only.
 
     Output: the landed columns with ``ts`` replaced by ``local_ts`` and ``local_date``. With columns
-    in ``per``, the latest delivery is that among rows with the same values there.
+    in ``per``, the latest delivery is that among rows with the same values there. ``extend`` may add
+    such columns to the distinct rows, or drop rows, before the latest delivery is chosen.
 
     Plan: the distinct step aggregates map-side first, so a hot group of repeated copies
     collapses before any shuffle; the latest-delivery window then runs on distinct rows
@@ -88,6 +96,8 @@ def counted_rows(landed: DataFrame, key: str = "symbol", per: tuple[str, ...] =
         *others,
         "received_at",
     ).distinct()
+    if extend:
+        normalized = extend(normalized)
     bar_key = Window.partitionBy(key, "source", "local_ts", *per)
     return (
         normalized.withColumn("_latest", F.max("received_at").over(bar_key))

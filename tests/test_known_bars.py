@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auspex.operators import daily, known
-from auspex.sources import schemas
+from auspex.sources import landed, schemas
 
 START = dt.datetime(2024, 3, 1)
 
@@ -49,3 +49,33 @@ def test_known_bars_equal_bars_built_at_each_request(spark):
         assert got[n]["known_close"] == (None if close is None else pytest.approx(close))
         assert got[n]["days_old"] == (date and (at.date() - date).days)
         assert got[n]["current_close"] == now.get((symbol, date))
+
+
+def test_odd_quotes_and_requests_keep_their_meaning(spark):
+    """Made-up rows: equal closes count apart if another column differs; rows without symbol or landing time don't count."""
+    def quote(symbol, received, **values):
+        row = dict.fromkeys(schemas.QUOTES.fieldNames())
+        return row | {"symbol": symbol, "source": "a", "ts": "2024-03-01 09:00:00", "received_at": received} | values
+
+    later = START + dt.timedelta(days=1)
+    rows = [quote("A", later, close=4.0, open=1.0), quote("A", later, close=4.0, open=2.0), quote("A", later, close=7.0)] * 2
+    rows += [quote("A", None, close=90.0), quote(None, later, close=50.0), quote("B", None, close=60.0)]
+    rows += [quote("A", START + dt.timedelta(hours=1), close=float("inf"))]  # replaced before anyone asked
+    raw = spark.createDataFrame(rows, schemas.QUOTES)
+    asked = [(1, "A", later), (2, "A", later), (3, "A", None), (4, "B", later), (5, None, later), (6, "A", START)]
+    valid = spark.createDataFrame(asked, "request_id bigint, symbol string, requested_at timestamp_ntz")
+    got = {r["request_id"]: r[2:] for r in known.request_data_audit(valid, raw, daily.daily_bars(raw)).collect()}
+    found, none = (START.date(), 5.0, 1, 5.0), (None,) * 4
+    assert got == {1: found, 2: found, 3: none, 4: none, 5: none, 6: none}
+
+
+def test_quotes_are_prepared_once_for_known_and_current_bars(spark, small_dir, monkeypatch):
+    raw, stored = landed.read_quotes(spark, small_dir), []
+    valid = raw.selectExpr("monotonically_increasing_id() AS request_id", "symbol", "received_at AS requested_at").limit(50)
+    monkeypatch.setattr(type(raw), "checkpoint", lambda df, eager=True: stored.append(df) or df)
+    known.request_data_audit(valid, raw, daily.daily_bars(raw))
+    [states] = stored
+    states.collect()
+    plan = states._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("FileScan parquet" in line and "stock_splits#" in line for line in plan.splitlines()) == 1
+    assert plan.count("FlatMapGroupsInPandas") == 1
