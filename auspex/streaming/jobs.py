@@ -114,8 +114,10 @@ def on_time_days(landed_quotes: DataFrame) -> DataFrame:
 def on_time_daily(days: DataFrame) -> DataFrame:
     """Daily mean close from the rows on time, with the number of late rows, which don't count."""
     kept = daily.means_of_feed_days(days.where(F.col("_rows").isNotNull()), "symbol", ("close",))
-    late = days.groupBy("symbol", "date").agg(F.coalesce(F.sum("late_rows"), F.lit(0)).alias("late_rows"))
-    return quotes.left_join_reusing(kept, late, ["symbol", "date"]).select("symbol", "date", "close", "n_rows", "late_rows")
+    # Few days have late rows, so only those are added up and joined.
+    late = days.where(F.col("late_rows").isNotNull()).groupBy("symbol", "date").agg(F.sum("late_rows").alias("late_rows"))
+    joined = quotes.left_join_reusing(kept, late, ["symbol", "date"])
+    return joined.select("symbol", "date", "close", "n_rows", F.coalesce("late_rows", F.lit(0)).alias("late_rows"))
 
 
 def validation_days(landed_quotes: DataFrame) -> DataFrame:

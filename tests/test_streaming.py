@@ -285,3 +285,16 @@ def test_new_quarters_are_summed_up_without_a_search_for_changed_days(spark):
     assert searched == first * 2 + second * 2
     got = read_output(spark, base, streams.bars_of_days, streams.BARS_OUT).collect()
     assert not differences(got, daily.daily_bars(frames[0].union(frames[1])).collect())
+
+
+def test_late_rows_are_added_up_only_for_days_that_have_some(spark):
+    # Made-up summaries: sums and numbers of closes, rows on time, late rows.
+    schema = "symbol string, source string, date date, _s_close double, _n_close long, _s_adj_close double, _n_adj_close long, _rows long, late_rows long"
+    first, second = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    on_time = lambda symbol, source, day: (symbol, source, day, 6.0, 2, 0.0, 0, 2, None)
+    late = lambda symbol, source, day, n: (symbol, source, day, None, None, None, None, None, n)
+    rows = [on_time("X", "a", first), on_time("X", "a", second), on_time(None, None, first)]
+    rows += [late("X", "a", first, 2), late("X", "b", first, 3), late(None, None, first, 4), late("Y", "a", first, 5)]
+    table = streams.on_time_daily(spark.createDataFrame(rows, schema))
+    assert not differences(table.collect(), [("X", first, 3.0, 2, 5), ("X", second, 3.0, 2, 0), (None, first, 3.0, 2, 4)])
+    assert "isnotnull(late_rows" in table._jdf.queryExecution().optimizedPlan().toString()
